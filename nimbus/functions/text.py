@@ -28,14 +28,24 @@ def is_decimal(value: Column | str, allow_spaces: bool = False) -> Column:
     return col.rlike(f"^{pad}{DECIMAL_PATTERN}{pad}$")
 
 
+# Characters of a decimal number.  Text made only of these characters is a
+# decimal number exactly when Spark's cast to double accepts it, because the
+# cast then follows the same grammar (sign, digits, point, exponent).
+DECIMAL_CHARS = "0123456789.+-eE"
+
+
 def parse_decimal(value: Column | str, allow_spaces: bool = False) -> Column:
     """The nearest double to a decimal text, NULL when it is not a number.
 
-    The pattern check runs first, so values such as ``nan`` or ``Infinity``
-    that Spark's cast would accept are rejected.
+    Values such as ``nan``, ``Infinity``, ``1d`` or hexadecimal floats, which
+    a plain cast would accept, are rejected.  Without ``allow_spaces`` the
+    check is a character filter plus the cast (no regular expression), as
+    this runs once per temperature cell.
     """
     col = F.col(value) if isinstance(value, str) else value
-    pad = r"\s*" if allow_spaces else ""
+    if not allow_spaces:
+        return F.when(F.translate(col, DECIMAL_CHARS, "") == "", col.try_cast("double"))
+    pad = r"\s*"
     number = F.regexp_extract(col, f"^{pad}({DECIMAL_PATTERN}){pad}$", 1)
     return F.when(is_decimal(col, allow_spaces), number.try_cast("double"))
 

@@ -24,14 +24,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.operators.joins import broadcast_if_small
 from nimbus.runtime import checkpoint_root
 from nimbus.functions.geo import EARTH_RADIUS_KM, great_circle_km, planar_distance, unit_vector
 
 # Cell sizes per round.  Planar: degrees; the last (1024) exceeds any
 # latitude/longitude span.  Sphere: chord length on the unit sphere; the last
 # (4.0) exceeds the diameter 2.
-PLANAR_CELLS = (4.0, 16.0, 64.0, 256.0, 1024.0)
-SPHERE_CELLS = (0.004, 0.016, 0.064, 0.256, 4.0)
+PLANAR_CELLS = (16.0, 64.0, 256.0, 1024.0)
+SPHERE_CELLS = (0.01, 0.04, 0.16, 0.64, 4.0)
 
 
 def _offsets(dims: int) -> Column:
@@ -84,7 +85,7 @@ def nearest_neighbour(
     order_type = dict(rhs.dtypes)[order_col]
     checkpoint_root(left.sparkSession)
     settled: list[DataFrame] = []
-    pending = lhs
+    pending = lhs.checkpoint(eager=True)
     for round_no, size in enumerate(sizes):
         final = round_no == len(sizes) - 1
         best = _round(
@@ -93,12 +94,21 @@ def nearest_neighbour(
         # One row per pending left row: small.  Checkpointing it cuts the
         # lineage so later rounds and the final union do not recompute it.
         best = best.checkpoint(eager=True)
-        settled.append(best.filter(F.col("_exact")))
-        if final:
-            break
-        pending = best.filter(~F.col("_exact")).select(lhs.columns)
-        if pending.isEmpty():
+        done = best.filter(F.col("_exact"))
+        settled.append(done)
+        pending = pending.join(done.select("_lk"), "_lk", "left_anti")
+        left_over = not pending.isEmpty()
+        if final or not left_over:
             break
+    # left rows without any right row at all (empty right side)
+    if left_over:
+        empty = pending.select(
+            "*",
+            F.lit(None).cast(settled[0].schema["_best"].dataType).alias("_best"),
+            F.lit(True).alias("_exact"),
+            F.lit(None).cast(f"array<{order_type}>").alias("_tied"),
+        )
+        settled.append(empty)
 
     result = settled[0]
     for part in settled[1:]:
@@ -140,7 +150,10 @@ def _round(
     rcells = rhs.select(
         "*", *[F.floor(F.col(rcoords[i]) / size).alias(cell_names[i]) for i in range(dims)]
     )
-    cand = lcells.join(rcells, cell_names, "left")
+    # The pending left rows times their neighbour cells are few: broadcast
+    # them (after a size check) and stream the right side through the join,
+    # so a large gazetteer is neither shuffled nor broadcast.
+    cand = rcells.join(broadcast_if_small(lcells), cell_names)
     if metric == "planar":
         dist = planar_distance(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
         reach = F.lit(size)
@@ -148,12 +161,9 @@ def _round(
         dist = great_circle_km(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
         # arc length of a chord of length `size` on the sphere
         reach = F.lit(2 * EARTH_RADIUS_KM * math.asin(min(size, 2.0) / 2))
-    # rows of the outer join without a right match carry no distance
-    cand = cand.withColumn("_dist", F.when(F.col("_rlat").isNotNull(), dist))
+    cand = cand.withColumn("_dist", dist)
     hit = F.struct(F.col("_dist").alias("distance"), *[F.col(c) for c in carry])
-    best = cand.groupBy(*pending.columns).agg(
-        F.min(F.when(F.col("_dist").isNotNull(), hit)).alias("_best")
-    )
+    best = cand.groupBy(*pending.columns).agg(F.min(hit).alias("_best"))
     # Settled when the best candidate is strictly closer than anything
     # outside the searched block can be.
     exact = F.lit(True) if final else F.coalesce(F.col("_best.distance") < reach, F.lit(False))

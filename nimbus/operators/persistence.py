@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Defaults: the condition text and thresholds of the clear-sky question.
@@ -67,10 +67,15 @@ def covers_all_months(months: DataFrame, required: Iterable[int]) -> DataFrame:
 
 
 def stations_per_year(station_years: DataFrame) -> DataFrame:
-    """``year, stations``: sorted distinct station list per year."""
+    """``year, stations``: sorted distinct station list per year, by year.
+
+    One row per year: the list holds qualifying stations only, and the sort
+    runs on the (tiny) per-year result.
+    """
     return (
         station_years.groupBy("year")
         .agg(F.array_sort(F.collect_set("station")).alias("stations"))
+        .orderBy("year")
     )
 
 
@@ -129,3 +134,25 @@ def daily_reading_counts(localized: DataFrame, condition: str = CLEAR_SKY) -> Da
         F.count(F.lit(1)).alias("distinct_hours"),
         F.sum("c").alias("clear"),
     )
+
+
+def longest_streaks(days: DataFrame) -> DataFrame:
+    """``station, year, longest_streak, streak_start``: longest run of consecutive days.
+
+    Gaps and islands: within a station-year, a day's date minus its row
+    number is constant along a run of consecutive dates.  The window holds
+    at most 366 days per station-year, whatever the number of readings.
+    Ties between equally long runs go to the earliest.
+    """
+    dated = days.select("station", "year", F.make_date("year", "month", "day").alias("date")).distinct()
+    order = Window.partitionBy("station", "year").orderBy("date")
+    islands = dated.withColumn("island", F.date_sub("date", F.row_number().over(order).cast("int")))
+    runs = islands.groupBy("station", "year", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.min("date").alias("start")
+    )
+    best = runs.groupBy("station", "year").agg(
+        F.max(F.struct("length", F.date_diff(F.lit("9999-12-31").cast("date"), "start").alias("back"), "start")).alias("b")
+    )
+    return best.select(
+        "station", "year", F.col("b.length").alias("longest_streak"), F.col("b.start").alias("streak_start")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
+from nimbus.runtime import checkpoint_root
 
 # Defaults of the seasonal ranking.
 SUMMER = (6, 7, 8, 9)
@@ -163,13 +164,16 @@ def global_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
     Rows are range-partitioned and sorted within partitions; each partition's
     row count is turned into an offset over the small table of partitions.
+    The tagged rows are checkpointed so that counts and rows come from the
+    same partitioning.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_df.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -121,17 +121,28 @@ def station_countries(coords: DataFrame, known: DataFrame, places: DataFrame) ->
 
 
 def station_dimension(
-    attributes: DataFrame, anchors: DataFrame, known: DataFrame, places: DataFrame
+    attributes: DataFrame,
+    anchors: DataFrame,
+    known: DataFrame | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
-    """``station, lat, lon, tz, country``: one row per station with coordinates."""
+    """``station, lat, lon, tz, country``: one row per station with coordinates.
+
+    ``known`` (the country cache) and ``places`` (the gazetteer) are both
+    optional: without the cache every station is reverse-geocoded (as when a
+    header repeats a name), without the gazetteer cache misses stay NULL.
+    """
     coords = station_coordinates(attributes)
     zones = station_zones(coords, anchors).select("station", "tz")
-    countries = station_countries(coords, known, places).select("station", "country")
-    return (
-        coords.select("station", "lat", "lon")
-        .join(zones, "station", "left")
-        .join(countries, "station", "left")
-    )
+    out = coords.select("station", "lat", "lon").join(zones, "station", "left")
+    spark = attributes.sparkSession
+    if known is None:
+        known = spark.createDataFrame([], "city string, country string")
+    if places is None:
+        countries = known.select(F.col("city").alias("station"), "country")
+    else:
+        countries = station_countries(coords, known, places).select("station", "country")
+    return out.join(countries, "station", "left")
 
 
 def geocode_misses(attributes: DataFrame, known: DataFrame) -> DataFrame:

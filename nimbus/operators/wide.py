@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.text import parse_decimal, split_fields
-from nimbus.functions.time import parse_utc
+from nimbus.functions.time import parse_utc, to_local_time
+from nimbus.operators.joins import broadcast_if_small
 
 # Valid Kelvin range for temperatures, inclusive at both ends.
 KELVIN_MIN = 173.15
@@ -62,15 +63,36 @@ def duplicate_header_stations(lines: DataFrame) -> DataFrame:
     )
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
+def zone_arrays(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """``file, tzs``: the zone of every header position (NULL without one).
+
+    ``tzs[i]`` belongs to field ``i + 1``.  This joins header names, not
+    readings, with the zones, so its size follows files times stations.
+    """
+    named = file_headers(lines).join(
+        broadcast_if_small(zones.select("station", "tz")), "station", "left"
+    )
+    return named.groupBy("file").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "tz"))), lambda s: s["tz"]).alias("tzs")
+    )
+
+
+def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Every line of a file that has a header, with parse results.
 
+    The header table has one row per file; it is broadcast after a size
+    check, so the lines are never shuffled to meet their header.
+
     Adds ``fields`` (split line), ``names`` and ``n_fields`` of the header,
     ``is_header`` (the line equals its file's header, wherever it occurs),
     ``ts_utc`` (strictly parsed field 0) and ``reason``: NULL for a clean
     data line, else the first of ``blank``, ``bad_time``, ``short``, ``long``.
+    With ``zones``, also ``tzs`` (see :func:`zone_arrays`).
     """
     hdr = headers(lines).select("file", "header", "names", "n_fields")
+    if zones is not None:
+        hdr = hdr.join(zone_arrays(lines, zones), "file", "left")
+    hdr = broadcast_if_small(hdr)
     fields = split_fields("line")
     joined = lines.join(hdr, "file").withColumn("fields", fields)
     ts = parse_utc(F.get(F.col("fields"), 0))
@@ -81,6 +103,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         .when(n_line < F.col("n_fields"), F.lit("short"))
         .when(n_line > F.col("n_fields"), F.lit("long"))
     )
+    extra = ["tzs"] if zones is not None else []
     return joined.select(
         "file",
         "line_no",
@@ -88,6 +111,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         "fields",
         "names",
         "n_fields",
+        *extra,
         (F.col("line") == F.col("header")).alias("is_header"),
         ts.alias("ts_utc"),
         reason.alias("reason"),
@@ -108,47 +132,95 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cells(lines: DataFrame) -> DataFrame:
-    """Non-empty station cells of data lines with a valid time."""
-    data = classified_lines(lines).filter(~F.col("is_header") & F.col("ts_utc").isNotNull())
+def _cells(lines: DataFrame, zones: DataFrame | None = None, kelvin: bool = False) -> DataFrame:
+    """Non-empty station cells of data lines with a valid time.
+
+    Station and zone come from per-file arrays by field position (plain
+    array lookups), so no join touches the readings.  With ``zones``, cells
+    of stations without a zone are dropped and local time with its calendar
+    parts is added.
+    """
+    data = classified_lines(lines, zones).filter(~F.col("is_header") & F.col("ts_utc").isNotNull())
     # fields 1..n-1 of the header; absent fields are missing, extra ones ignored
     values = F.slice("fields", 2, F.col("n_fields") - 1)
-    return (
-        data.select(
-            "file",
-            "line_no",
-            "ts_utc",
-            "names",
-            F.posexplode(values).alias("i", "value"),
-        )
-        .filter(F.col("value") != "")
-        .select(
-            "file",
-            "line_no",
-            (F.col("i") + 1).cast("int").alias("pos"),
-            F.get(F.col("names"), F.col("i") + 1).alias("station"),
-            "ts_utc",
-            "value",
-        )
+    extra = ["tzs"] if zones is not None else []
+    exploded = data.select(
+        "file", "line_no", "ts_utc", "names", *extra, F.posexplode(values).alias("i", "value")
+    ).filter(F.col("value") != "")
+    cols = [
+        "file",
+        "line_no",
+        (F.col("i") + 1).cast("int").alias("pos"),
+        F.get(F.col("names"), F.col("i") + 1).alias("station"),
+        "ts_utc",
+        "value",
+    ]
+    if kelvin:
+        cols.append(parse_decimal("value").alias("kelvin"))
+    if zones is None:
+        return exploded.select(*cols)
+    tz = F.get(F.col("tzs"), F.col("i"))
+    local = exploded.select(*cols, tz.alias("tz")).filter(F.col("tz").isNotNull())
+    local = local.withColumn("ts_local", to_local_time(F.col("ts_utc"), F.col("tz")))
+    return local.select(
+        "*",
+        F.year("ts_local").alias("year"),
+        F.month("ts_local").alias("month"),
+        F.dayofmonth("ts_local").alias("day"),
+        F.hour("ts_local").alias("hour"),
     )
 
 
-def description_readings(lines: DataFrame) -> DataFrame:
+def fail_on_malformed(lines: DataFrame, numeric: bool = False) -> None:
+    """Raise when any line is malformed (or, with ``numeric``, a cell is not a number).
+
+    The strict mode of ingestion: one small job that stops at the first
+    offending row.
+    """
+    bad = malformed_lines(lines).limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise ValueError(f"malformed line {r['file']}:{r['line_no']} ({r['reason']}): {r['line']!r}")
+    if numeric:
+        cell = temperature_cells(lines).filter(F.col("kelvin").isNull()).limit(1).collect()
+        if cell:
+            c = cell[0]
+            raise ValueError(f"not a number at {c['file']}:{c['line_no']} field {c['pos']}: {c['value']!r}")
+
+
+def _check_mode(on_malformed: str) -> None:
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+
+
+def description_readings(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Long description readings: ``file, line_no, pos, station, ts_utc, value``.
 
     One row per non-empty cell of a data line with a valid time; values are
-    kept byte for byte, repeated lines and names give repeated rows.
+    kept byte for byte, repeated lines and names give repeated rows.  With
+    ``on_malformed="fail"`` a malformed line raises instead of being
+    quarantined.
     """
+    _check_mode(on_malformed)
+    if on_malformed == "fail":
+        fail_on_malformed(lines)
     return _cells(lines).select(*READING_COLUMNS)
 
 
 def temperature_cells(lines: DataFrame) -> DataFrame:
     """Temperature cells with ``kelvin`` parsed (NULL when not a number)."""
-    return _cells(lines).withColumn("kelvin", parse_decimal("value"))
+    return _cells(lines, kelvin=True)
 
 
-def temperature_readings(lines: DataFrame) -> DataFrame:
-    """Long temperature readings: numeric cells only, no range check."""
+def temperature_readings(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """Long temperature readings: numeric cells only, no range check.
+
+    With ``on_malformed="fail"`` a malformed line or a non-numeric cell
+    raises instead of being dropped.
+    """
+    _check_mode(on_malformed)
+    if on_malformed == "fail":
+        fail_on_malformed(lines, numeric=True)
     return (
         temperature_cells(lines)
         .filter(F.col("kelvin").isNotNull())
@@ -156,6 +228,33 @@ def temperature_readings(lines: DataFrame) -> DataFrame:
     )
 
 
+LOCAL_COLUMNS = ["tz", "ts_local", "year", "month", "day", "hour"]
+
+
+def localized_descriptions(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """Description readings with zone, local wall-clock time and its parts.
+
+    Readings of stations without a zone are dropped.  The zone join happens
+    on header names (per file), so the readings are never joined or shuffled.
+    """
+    return _cells(lines, zones).select(
+        "file", "line_no", "pos", "station", "tz", "ts_utc", "ts_local",
+        "year", "month", "day", "hour", "value",
+    )
+
+
+def localized_temperatures(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """Numeric temperature readings with zone, local time and its parts."""
+    return (
+        _cells(lines, zones, kelvin=True)
+        .filter(F.col("kelvin").isNotNull())
+        .select(
+            "file", "line_no", "pos", "station", "tz", "ts_utc", "ts_local",
+            "year", "month", "day", "hour", "kelvin",
+        )
+    )
+
+
 def temperature_rejects(lines: DataFrame, lo: float = KELVIN_MIN, hi: float = KELVIN_MAX) -> DataFrame:
     """Per station: cells, not_number, too_low and too_high counts."""
 

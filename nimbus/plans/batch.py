@@ -15,7 +15,6 @@ from nimbus.operators import persistence as ps
 from nimbus.operators import seasonal as sn
 from nimbus.operators import stations as st
 from nimbus.operators import wide
-from nimbus.operators.localize import localize
 from nimbus.sources.tables import read_table
 
 
@@ -167,20 +166,12 @@ def country_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localized_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description readings with zone, local time and calendar parts."""
-    out = localize(description_readings(spark, data_dir), _zones(spark, data_dir))
-    return out.select(
-        "file", "line_no", "pos", "station", "tz", "ts_utc", "ts_local",
-        "year", "month", "day", "hour", "value",
-    )
+    return wide.localized_descriptions(_lines(spark, data_dir, "description"), _zones(spark, data_dir))
 
 
 def localized_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature readings with zone, local time and calendar parts."""
-    out = localize(temperature_readings(spark, data_dir), _zones(spark, data_dir))
-    return out.select(
-        "file", "line_no", "pos", "station", "tz", "ts_utc", "ts_local",
-        "year", "month", "day", "hour", "kelvin",
-    )
+    return wide.localized_temperatures(_lines(spark, data_dir, "temperature"), _zones(spark, data_dir))
 
 
 # ----------------------------------------------------------- persistence
@@ -229,6 +220,11 @@ def persistent_condition(
     )
 
 
+def clear_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local year, the longest run of consecutive clear days."""
+    return ps.longest_streaks(ps.qualifying_days(localized_descriptions(spark, data_dir)))
+
+
 def daily_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness per station and local day."""
     return ps.daily_reading_counts(localized_descriptions(spark, data_dir))
@@ -283,11 +279,19 @@ def seasonal_contrast(
     hours: tuple[int, int] = sn.HOURS,
     valid: tuple[float, float] = (wide.KELVIN_MIN, wide.KELVIN_MAX),
     k: int = sn.TOP_K,
+    missing_season: str = "drop",
 ) -> DataFrame:
-    """Seasonal contrast ranking with caller parameters."""
+    """Seasonal contrast ranking with caller parameters.
+
+    ``missing_season="nan_first"`` ranks a station-year with only one season
+    first (its difference is NaN) instead of leaving it out.
+    """
+    if missing_season not in ("drop", "nan_first"):
+        raise ValueError("missing_season must be 'drop' or 'nan_first'")
     prev = year - 1 if previous_year is None else previous_year
     ranked = _ranked(
-        spark, data_dir, years=(year, prev), summer=summer, winter=winter, hours=hours, valid=valid
+        spark, data_dir, years=(year, prev), nan_first=missing_season == "nan_first",
+        summer=summer, winter=winter, hours=hours, valid=valid,
     )
     return sn.top_k_with_previous(ranked, year, prev, k)
 
@@ -354,3 +358,44 @@ def feed_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_hours_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and approximate distinct UTC hours per station."""
     return fd.approx_hours_per_station(_feed(spark, data_dir))
+
+
+# ------------------------------------------------------------ data quality
+
+
+def description_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and stations per exact description value.
+
+    Shows the spellings of a condition (case, spaces, Unicode form) that an
+    exact condition match does not count.  Two plain aggregations: per value
+    and station, then per value.
+    """
+    per_station = description_readings(spark, data_dir).groupBy("value", "station").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_station.groupBy("value").agg(
+        F.sum("n").alias("readings"), F.count(F.lit(1)).alias("stations")
+    )
+
+
+def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local month: distinct UTC hours with a description
+    reading and with a numeric temperature reading.
+
+    Gaps between the two series show where one file kind misses hours.
+    """
+    key = ["station", "year", "month"]
+
+    def hours(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.select(*key, "ts_utc").distinct()
+            .groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+        )
+
+    desc = hours(localized_descriptions(spark, data_dir), "description_hours")
+    temp = hours(localized_temperatures(spark, data_dir), "temperature_hours")
+    return desc.join(temp, key, "full_outer").select(
+        *key,
+        F.coalesce("description_hours", F.lit(0)).alias("description_hours"),
+        F.coalesce("temperature_hours", F.lit(0)).alias("temperature_hours"),
+    )

@@ -262,6 +262,15 @@ CLEAR_SPRING_PAIRS_SQL = _q(_PERSIST, "SELECT * FROM spring")
 CLEAR_SPRING_LISTS_SQL = _q(_PERSIST, """
 SELECT year, list_sort(list(DISTINCT station)) AS stations FROM spring GROUP BY year""")
 
+CLEAR_DAY_RUNS_SQL = _q(_PERSIST + """,
+runs AS (
+  SELECT station, year, d - CAST(row_number() OVER (PARTITION BY station, year ORDER BY d) AS INTEGER) AS island, d
+  FROM (SELECT DISTINCT station, year, make_date(year, month, day) AS d FROM days)),
+lens AS (SELECT station, year, island, count(*) AS len, min(d) AS start FROM runs GROUP BY ALL)""", """
+SELECT station, year, len AS longest_streak, start AS streak_start FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, year ORDER BY len DESC, start) AS rn FROM lens)
+WHERE rn = 1""")
+
 DAY_COMPLETENESS_SQL = _q(_PERSIST, """
 SELECT station, year, month, day, count(*) AS readings, count(DISTINCT ts_utc) AS distinct_hours,
        count(*) FILTER (WHERE value = 'sky is clear') AS clear
@@ -362,6 +371,19 @@ WHERE kind = 'temperature' AND regexp_full_match(value, '{_DEC_RE}')
   AND CAST(value AS DOUBLE) BETWEEN 173.15 AND 373.15
 GROUP BY 1, 2""")
 
+# --- data quality --------------------------------------------------------
+
+DESCRIPTION_SPELLINGS_SQL = _q(_DESC, """
+SELECT value, count(*) AS readings, count(DISTINCT station) AS stations FROM d_cells GROUP BY value""")
+
+MONTH_COVERAGE_SQL = _q(_DESC + "," + _TEMP + "," + _COORDS + "," + _LOC_DESC + "," + _LOC_TEMP, """
+SELECT coalesce(d.station, t.station) AS station, coalesce(d.year, t.year) AS year,
+       coalesce(d.month, t.month) AS month,
+       coalesce(d.n, 0) AS description_hours, coalesce(t.n, 0) AS temperature_hours
+FROM (SELECT station, year, month, count(DISTINCT ts_utc) AS n FROM locd GROUP BY ALL) d
+FULL OUTER JOIN (SELECT station, year, month, count(DISTINCT ts_utc) AS n FROM loct GROUP BY ALL) t
+  ON d.station = t.station AND d.year = t.year AND d.month = t.month""")
+
 # job name -> reference statement
 REFERENCE_SQL: dict[str, str] = {
     "file_headers": FILE_HEADER_NAMES_SQL,
@@ -390,6 +412,7 @@ REFERENCE_SQL: dict[str, str] = {
     "persistent_clear_sky": CLEAR_SPRING_LISTS_SQL,
     "persistent_condition": CLEAR_SPRING_LISTS_SQL,
     "daily_reading_counts": DAY_COMPLETENESS_SQL,
+    "clear_day_streaks": CLEAR_DAY_RUNS_SQL,
     "valid_afternoon_temperatures": AFTERNOON_READINGS_SQL,
     "seasonal_means": SEASON_MEANS_SQL,
     "contrast_order": CONTRAST_POSITIONS_SQL,
@@ -404,4 +427,6 @@ REFERENCE_SQL: dict[str, str] = {
     "feed_corrections": CHANGED_OBSERVATIONS_SQL,
     "feed_late_arrivals": FEED_LATENESS_SQL,
     "feed_hourly_temperatures": FEED_HOURLY_MEANS_SQL,
+    "description_value_counts": DESCRIPTION_SPELLINGS_SQL,
+    "station_month_coverage": MONTH_COVERAGE_SQL,
 }

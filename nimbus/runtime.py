@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+# Version of the on-disk layout of job state; a new layout starts afresh
+# instead of resuming from state it cannot read.
+STATE_LAYOUT = "layout-2"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set on the SparkContext as well.
@@ -44,7 +48,7 @@ def state_dir(spark: SparkSession, *parts: str) -> str:
     """
     root = checkpoint_root(spark)
     base = os.path.dirname(root.rstrip("/")) if _is_context_subdir(root) else root
-    return "/".join([base.rstrip("/"), "nimbus-state", *parts])
+    return "/".join([base.rstrip("/"), "nimbus-state", STATE_LAYOUT, *parts])
 
 
 def fresh_name(prefix: str) -> str:
