@@ -85,7 +85,7 @@ def nearest_neighbour(
     order_type = dict(rhs.dtypes)[order_col]
     checkpoint_root(left.sparkSession)
     settled: list[DataFrame] = []
-    pending = lhs.checkpoint(eager=True)
+    pending = lhs
     for round_no, size in enumerate(sizes):
         final = round_no == len(sizes) - 1
         best = _round(

@@ -69,9 +69,9 @@ def zone_arrays(lines: DataFrame, zones: DataFrame) -> DataFrame:
     ``tzs[i]`` belongs to field ``i + 1``.  This joins header names, not
     readings, with the zones, so its size follows files times stations.
     """
-    named = file_headers(lines).join(
-        broadcast_if_small(zones.select("station", "tz")), "station", "left"
-    )
+    # both sides are per station; the result is broadcast (after a size
+    # check) together with the headers in classified_lines
+    named = file_headers(lines).join(zones.select("station", "tz"), "station", "left")
     return named.groupBy("file").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "tz"))), lambda s: s["tz"]).alias("tzs")
     )

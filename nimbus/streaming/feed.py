@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from nimbus.functions.time import calendar_parts, to_local_time, utc_wall_clock
+from nimbus.functions.time import utc_wall_clock
 from nimbus.operators import feed as fd
+from nimbus.operators.localize import localize
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
 from nimbus.sources.tables import TABLE_SCHEMAS
 
@@ -102,12 +103,7 @@ def _read_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _localized_feed(current: DataFrame, zones: DataFrame) -> DataFrame:
-    with_utc = current.withColumn("ts_utc", utc_wall_clock("observed_at"))
-    local = with_utc.join(zones.select("station", "tz"), "station").withColumn(
-        "ts_local", to_local_time(F.col("ts_utc"), F.col("tz"))
-    )
-    parts = calendar_parts("ts_local")
-    return local.select("*", *[c.alias(n) for n, c in parts.items()])
+    return localize(current.withColumn("ts_utc", utc_wall_clock("observed_at")), zones)
 
 
 # ------------------------------------------------------------- upsert
