@@ -51,12 +51,14 @@ def station_coordinates(attributes: DataFrame) -> DataFrame:
     )
 
 
-def station_zones(coords: DataFrame, anchors: DataFrame) -> DataFrame:
+def station_zones(coords: DataFrame, anchors: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """``station, tz, ord, distance``: the nearest anchor in flat degrees.
 
     Longitudes do not wrap; on equal distance the smallest ``ord`` wins.
+    ``overrides`` (``station, tz``) are zones known for certain stations;
+    they take precedence, with NULL ``ord`` and ``distance``.
     """
-    return nearest_neighbour(
+    nearest = nearest_neighbour(
         coords.select("station", "lat", "lon"),
         anchors.select("ord", "tz", "lat", "lon"),
         left_key="station",
@@ -64,6 +66,18 @@ def station_zones(coords: DataFrame, anchors: DataFrame) -> DataFrame:
         order_col="ord",
         right_cols=["tz"],
     ).select("station", "tz", "ord", "distance")
+    if overrides is None:
+        return nearest
+    fixed = overrides.select("station", F.col("tz").alias("_fixed")).dropDuplicates(["station"])
+    return (
+        nearest.join(fixed, "station", "left")
+        .select(
+            "station",
+            F.coalesce("_fixed", "tz").alias("tz"),
+            F.when(F.col("_fixed").isNull(), F.col("ord")).alias("ord"),
+            F.when(F.col("_fixed").isNull(), F.col("distance")).alias("distance"),
+        )
+    )
 
 
 def zone_ties(coords: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -125,15 +139,17 @@ def station_dimension(
     anchors: DataFrame,
     known: DataFrame | None = None,
     places: DataFrame | None = None,
+    zone_overrides: DataFrame | None = None,
 ) -> DataFrame:
     """``station, lat, lon, tz, country``: one row per station with coordinates.
 
     ``known`` (the country cache) and ``places`` (the gazetteer) are both
     optional: without the cache every station is reverse-geocoded (as when a
     header repeats a name), without the gazetteer cache misses stay NULL.
+    ``zone_overrides`` (``station, tz``) take precedence over nearest anchors.
     """
     coords = station_coordinates(attributes)
-    zones = station_zones(coords, anchors).select("station", "tz")
+    zones = station_zones(coords, anchors, zone_overrides).select("station", "tz")
     out = coords.select("station", "lat", "lon").join(zones, "station", "left")
     spark = attributes.sparkSession
     if known is None:

@@ -280,11 +280,14 @@ def seasonal_contrast(
     valid: tuple[float, float] = (wide.KELVIN_MIN, wide.KELVIN_MAX),
     k: int = sn.TOP_K,
     missing_season: str = "drop",
+    countries: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Seasonal contrast ranking with caller parameters.
 
     ``missing_season="nan_first"`` ranks a station-year with only one season
-    first (its difference is NaN) instead of leaving it out.
+    first (its difference is NaN) instead of leaving it out.  ``countries``
+    restricts the report to some countries (ranks are within each country,
+    so they do not change).
     """
     if missing_season not in ("drop", "nan_first"):
         raise ValueError("missing_season must be 'drop' or 'nan_first'")
@@ -293,6 +296,8 @@ def seasonal_contrast(
         spark, data_dir, years=(year, prev), nan_first=missing_season == "nan_first",
         summer=summer, winter=winter, hours=hours, valid=valid,
     )
+    if countries is not None:
+        ranked = ranked.filter(F.col("country").isin(list(countries)))
     return sn.top_k_with_previous(ranked, year, prev, k)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from nimbus.functions.time import parse_utc, to_local_time
 from nimbus.functions.xml import country_from_xml
@@ -77,6 +76,13 @@ def test_zones_first_anchor_wins_ties_and_no_wrap(coords, anchors):
     assert [(r["station"], r["ords"], r["tz"]) for r in ties] == [("St. Elm", [7, 8], "Europe/London")]
 
 
+def test_zone_overrides_take_precedence(spark, coords, anchors):
+    fixed = spark.createDataFrame([("Alder", "America/Chicago")], "station string, tz string")
+    got = {r["station"]: (r["tz"], r["ord"]) for r in st.station_zones(coords, anchors, fixed).collect()}
+    assert got["Alder"] == ("America/Chicago", None)
+    assert got["Cedar"] == ("Asia/Jerusalem", 3)
+
+
 def test_wide_lines_dirt(spark):
     # a made-up wide file: repeated header, a repeated name, short/long/blank lines
     rows = [

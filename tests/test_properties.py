@@ -6,7 +6,6 @@ import math
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from nimbus.functions.text import DECIMAL_PATTERN, is_decimal, parse_decimal
 from nimbus.operators.nearest import nearest_neighbour
