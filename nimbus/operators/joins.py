@@ -35,8 +35,14 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its measured size is under ``limit``, else ``df``."""
-    if measured_bytes(df) <= limit:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES, size: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its size is under ``limit``, else ``df``.
+
+    ``size`` is a bound on the size of ``df`` measured elsewhere (for
+    example on the input it is derived from); without it ``df`` itself is
+    measured.
+    """
+    measured = measured_bytes(df) if size is None else size
+    if measured <= limit:
         return F.broadcast(df)
     return df

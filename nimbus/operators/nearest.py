@@ -10,9 +10,11 @@ are not settled go to the next round with a coarser grid; the last grid is so
 coarse that it covers the whole domain, so every left row is settled and the
 result is exact.
 
-Each round is a plain equi-join on integer cell ids: Spark can hash- or
-sort-merge join it, AQE can split a skewed (dense) cell, and the left rows
-that survive a round are few.
+Each round is a plain equi-join on integer cell ids.  The pending left rows
+times their neighbour cells are few and are broadcast (after a size check),
+so the right side (a gazetteer of any size) is streamed through the join
+without being shuffled; a dense cell only lengthens the task that streams
+it.  Beyond the size bound the join is a shuffle join on the cell ids.
 """
 
 from __future__ import annotations
@@ -24,14 +26,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.operators.joins import broadcast_if_small
+from nimbus.operators.joins import broadcast_if_small, measured_bytes
 from nimbus.runtime import checkpoint_root
 from nimbus.functions.geo import EARTH_RADIUS_KM, great_circle_km, planar_distance, unit_vector
 
-# Cell sizes per round.  Planar: degrees; the last (1024) exceeds any
+# Cell sizes per round.  Planar: degrees; the last (512) exceeds any
 # latitude/longitude span.  Sphere: chord length on the unit sphere; the last
 # (4.0) exceeds the diameter 2.
-PLANAR_CELLS = (16.0, 64.0, 256.0, 1024.0)
+PLANAR_CELLS = (32.0, 128.0, 512.0)
 SPHERE_CELLS = (0.01, 0.04, 0.16, 0.64, 4.0)
 
 
@@ -84,31 +86,46 @@ def nearest_neighbour(
 
     order_type = dict(rhs.dtypes)[order_col]
     checkpoint_root(left.sparkSession)
+    # The left side is checkpointed once; every round reads it (or what is
+    # left of it) without recomputing it.
+    pending = lhs.checkpoint(eager=True)
+    n_pending = pending.count()
+    # Pending left rows only shrink from round to round, so one measurement
+    # of the left side bounds every round's left cells (times the cells).
+    cells_bytes = measured_bytes(pending) * (3 ** dims) * 2
     settled: list[DataFrame] = []
-    pending = lhs
+    left_over = n_pending > 0
     for round_no, size in enumerate(sizes):
+        if not left_over:
+            break
         final = round_no == len(sizes) - 1
         best = _round(
-            pending, rhs, size, dims, lcoords, rcoords, metric, carry, final, with_ties, order_type
+            pending, rhs, size, dims, lcoords, rcoords, metric, carry, final, with_ties, order_type,
+            cells_bytes,
         )
         # One row per pending left row: small.  Checkpointing it cuts the
         # lineage so later rounds and the final union do not recompute it.
         best = best.checkpoint(eager=True)
         done = best.filter(F.col("_exact"))
         settled.append(done)
-        pending = pending.join(done.select("_lk"), "_lk", "left_anti")
-        left_over = not pending.isEmpty()
-        if final or not left_over:
+        n_done = done.count()
+        left_over = n_done < n_pending
+        if left_over:
+            pending = pending.join(done.select("_lk"), "_lk", "left_anti").checkpoint(eager=True)
+            n_pending -= n_done
+        if final:
             break
-    # left rows without any right row at all (empty right side)
-    if left_over:
-        empty = pending.select(
-            "*",
-            F.lit(None).cast(settled[0].schema["_best"].dataType).alias("_best"),
-            F.lit(True).alias("_exact"),
-            F.lit(None).cast(f"array<{order_type}>").alias("_tied"),
+    # left rows without any right row at all (empty right side), or an
+    # empty left side: rows with no match, keeping the result's schema
+    if left_over or not settled:
+        settled.append(
+            pending.select(
+                "*",
+                F.lit(None).cast(_best_type(rhs, carry)).alias("_best"),
+                F.lit(True).alias("_exact"),
+                F.lit(None).cast(f"array<{order_type}>").alias("_tied"),
+            )
         )
-        settled.append(empty)
 
     result = settled[0]
     for part in settled[1:]:
@@ -124,6 +141,12 @@ def nearest_neighbour(
     return out.drop("_tied")
 
 
+def _best_type(rhs: DataFrame, carry: list[str]) -> str:
+    types = dict(rhs.dtypes)
+    fields = ", ".join(f"{c}: {types[c]}" for c in carry)
+    return f"struct<distance: double, {fields}>"
+
+
 def _round(
     pending: DataFrame,
     rhs: DataFrame,
@@ -136,6 +159,7 @@ def _round(
     final: bool,
     with_ties: bool,
     order_type: str,
+    cells_bytes: int,
 ) -> DataFrame:
     cell_names = [f"_c{i}" for i in range(dims)]
     lcells = pending.select(
@@ -153,7 +177,7 @@ def _round(
     # The pending left rows times their neighbour cells are few: broadcast
     # them (after a size check) and stream the right side through the join,
     # so a large gazetteer is neither shuffled nor broadcast.
-    cand = rcells.join(broadcast_if_small(lcells), cell_names)
+    cand = rcells.join(broadcast_if_small(lcells, size=cells_bytes), cell_names)
     if metric == "planar":
         dist = planar_distance(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
         reach = F.lit(size)

@@ -2,9 +2,12 @@
 
 A wide file has a header line ``label,station_1,...,station_n`` and data
 lines ``yyyy-MM-dd HH:mm:ss,value_1,...,value_n``.  Each file is parsed with
-its own header; the work is one broadcast (or, for very many files, sort-merge)
-join of the lines with their file's header followed by a ``posexplode``, so
-there is no per-file loop and no file is collected anywhere.
+its own header: the lines are joined with a per-file header table (broadcast
+after a size check; for very many files a shuffle join on ``file``, where
+adaptive execution splits a huge file) and exploded with ``posexplode``.
+Station names, and for local time the station zones, come from per-file
+arrays by field position, so no join ever touches individual readings, there
+is no per-file loop and no file is collected anywhere.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.text import parse_decimal, split_fields
 from nimbus.functions.time import parse_utc, to_local_time
-from nimbus.operators.joins import broadcast_if_small
+from nimbus.operators.joins import broadcast_if_small, measured_bytes
 
 # Valid Kelvin range for temperatures, inclusive at both ends.
 KELVIN_MIN = 173.15
@@ -92,7 +95,11 @@ def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFr
     hdr = headers(lines).select("file", "header", "names", "n_fields")
     if zones is not None:
         hdr = hdr.join(zone_arrays(lines, zones), "file", "left")
-    hdr = broadcast_if_small(hdr)
+    # The header table holds each header line as text, as a name array and
+    # (with zones) a zone array: a few times the size of the header lines,
+    # which one pushed-down scan of line 1 of every file measures.
+    header_lines = lines.filter(F.col("line_no") == 1).select("file", "line")
+    hdr = broadcast_if_small(hdr, size=4 * measured_bytes(header_lines))
     fields = split_fields("line")
     joined = lines.join(hdr, "file").withColumn("fields", fields)
     ts = parse_utc(F.get(F.col("fields"), 0))

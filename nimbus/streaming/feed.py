@@ -29,6 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from nimbus.functions.time import utc_wall_clock
@@ -50,12 +51,21 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _run(source: DataFrame, state: str, handler: Callable[[DataFrame, int], None], once: bool = True) -> None:
+def _run(
+    source: DataFrame, state: str, handler: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery | None:
+    """Run a stream into ``handler``.
+
+    Without ``every`` the stream processes what is available now and
+    returns when done (a catch-up run); with ``every`` (for example
+    ``"1 minute"``) it keeps running on that trigger and the query is
+    returned.  Progress lives in ``state/checkpoint`` either way.
+    """
     writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state}/checkpoint")
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if once:
-        query.awaitTermination()
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
 
 
 def _append_winners(batch: DataFrame, log_dir: str) -> list[dt.date]:
@@ -109,13 +119,13 @@ def _localized_feed(current: DataFrame, zones: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- upsert
 
 
-def upsert_stream(source: DataFrame, state: str) -> None:
+def upsert_stream(source: DataFrame, state: str, every: str | None = None) -> StreamingQuery | None:
     """Merge every arriving batch into the keyed feed table under ``state``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_winners(batch, f"{state}/feed")
 
-    _run(source, state, handle)
+    return _run(source, state, handle, every)
 
 
 def upserted_feed(spark: SparkSession, state: str) -> DataFrame:
@@ -129,7 +139,9 @@ _DAY_KEY = ["station", "year", "month", "day"]
 _DAYS_SCHEMA = "station string, year int, month int, day int, clear_hours bigint, batch_id bigint"
 
 
-def clear_hours_stream(source: DataFrame, zones: DataFrame, state: str, condition: str = CLEAR_SKY) -> None:
+def clear_hours_stream(
+    source: DataFrame, zones: DataFrame, state: str, condition: str = CLEAR_SKY, every: str | None = None
+) -> StreamingQuery | None:
     """Keep clear-reading counts per station and local day up to date.
 
     A local date spans UTC instants of the day before to the day after, so
@@ -152,7 +164,7 @@ def clear_hours_stream(source: DataFrame, zones: DataFrame, state: str, conditio
             f"{state}/days"
         )
 
-    _run(source, state, handle)
+    return _run(source, state, handle, every)
 
 
 def clear_hours_view(spark: SparkSession, state: str, min_hours: int = 18) -> DataFrame:
@@ -166,7 +178,9 @@ def clear_hours_view(spark: SparkSession, state: str, min_hours: int = 18) -> Da
 _HOUR_SCHEMA = "station string, hour_utc timestamp_ntz, n bigint, mean_kelvin double, batch_id bigint"
 
 
-def on_time_hourly_stream(source: DataFrame, state: str, max_delay_seconds: float = 7200.0) -> None:
+def on_time_hourly_stream(
+    source: DataFrame, state: str, max_delay_seconds: float = 7200.0, every: str | None = None
+) -> StreamingQuery | None:
     """Hourly mean temperatures from rows received at most two hours late.
 
     Late rows are dropped before anything else, so they never act as
@@ -187,7 +201,7 @@ def on_time_hourly_stream(source: DataFrame, state: str, max_delay_seconds: floa
             f"{state}/hours"
         )
 
-    _run(source, state, handle)
+    return _run(source, state, handle, every)
 
 
 def on_time_hourly_view(spark: SparkSession, state: str) -> DataFrame:
@@ -214,7 +228,8 @@ def seasonal_partials_stream(
     winter: tuple[int, ...] = (1, 2, 3, 4),
     hours: tuple[int, int] = (12, 15),
     valid: tuple[float, float] = (KELVIN_MIN, KELVIN_MAX),
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Per station and local day: sums and counts of kept afternoon kelvin.
 
     Daily partial sums add up to the pooled seasonal means, so the ranking is
@@ -246,7 +261,7 @@ def seasonal_partials_stream(
             f"{state}/partials"
         )
 
-    _run(source, state, handle)
+    return _run(source, state, handle, every)
 
 
 def seasonal_means_view(spark: SparkSession, state: str) -> DataFrame:

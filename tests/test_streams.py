@@ -120,3 +120,20 @@ def test_seasonal_partials_match_batch_means(spark, split_feed, sf0001, scratch)
     expected = sn.seasonal_means(sn.afternoon_readings(loc, years=range(1900, 2200)))
     got = sf.seasonal_means_view(spark, state)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_long_running_stream_picks_up_new_files(spark, split_feed, scratch):
+    rows, paths = split_feed
+    state = os.path.join(scratch, "state")
+    feed_dir = os.path.join(scratch, "in")
+    os.makedirs(feed_dir)
+    os.symlink(paths[0], os.path.join(feed_dir, "d0"))
+    query = sf.upsert_stream(sf.feed_stream(spark, os.path.join(feed_dir, "*")), state, every="1 second")
+    try:
+        query.processAllAvailable()
+        for i, p in enumerate(paths[1:], start=1):
+            os.symlink(p, os.path.join(feed_dir, f"d{i}"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(sf.upserted_feed(spark, state).collect(), fd.latest_readings(rows).collect())
