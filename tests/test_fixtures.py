@@ -209,6 +209,7 @@ def test_country_from_xml(spark):
         ('<?xml version="1.0"?>\n<geonames>\n <geoname>\n  <countryName>Ulm</countryName>\n </geoname>\n</geonames>', "Ulm"),
         ("<geonames><geoname><countryName>A</countryName></geoname><geoname><countryName>B</countryName></geoname></geonames>", "A"),
         ("<a", None),
+        ("<geonames><geoname><countryName>A</countryName></geoname><geon", None),
         ("<geonames/>", None),
         ('<geonames><status message="quota" value="19"/></geonames>', None),
         ("<other><geoname><countryName>X</countryName></geoname></other>", None),
