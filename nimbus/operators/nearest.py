@@ -34,7 +34,7 @@ from nimbus.functions.geo import EARTH_RADIUS_KM, great_circle_km, planar_distan
 # latitude/longitude span.  Sphere: chord length on the unit sphere; the last
 # (4.0) exceeds the diameter 2.
 PLANAR_CELLS = (32.0, 128.0, 512.0)
-SPHERE_CELLS = (0.01, 0.04, 0.16, 0.64, 4.0)
+SPHERE_CELLS = (0.01, 0.08, 0.64, 4.0)
 
 
 def _offsets(dims: int) -> Column:
