@@ -248,7 +248,10 @@ def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranked(spark: SparkSession, data_dir: str, years=(2016, 2017), nan_first: bool = False, **kw) -> DataFrame:
     means = sn.seasonal_means(sn.afternoon_readings(localized_temperatures(spark, data_dir), years=years, **kw))
-    countries = _ranking_countries(spark, data_dir, means.select("station"))
+    # Countries depend on the station only: resolve them for the stations
+    # with coordinates (a per-station table) rather than from the readings,
+    # which would scan the readings a second time.
+    countries = _ranking_countries(spark, data_dir, _coords(spark, data_dir))
     return sn.rank_in_country(means, countries, nan_first=nan_first)
 
 

@@ -74,8 +74,9 @@ def stream_seasonal_contrast_top3(spark: SparkSession, data_dir: str) -> DataFra
     state = _state(spark, data_dir, "seasonal")
     sf.seasonal_partials_stream(sf.feed_stream(spark, feed_path(data_dir)), _zones(spark, data_dir), state)
     means = sf.seasonal_means_view(spark, state).filter(F.col("year").isin(2016, 2017))
+    coords = st.station_coordinates(read_table(spark, data_dir, "city_attributes"))
     countries = st.ranking_countries(
-        means.select("station"),
+        coords,
         read_table(spark, data_dir, "known_countries"),
         read_table(spark, data_dir, "geocoder_replies"),
         use_known=True,
