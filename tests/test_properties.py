@@ -86,3 +86,35 @@ def test_decimal_check_matches_grammar(spark):
         assert (r["v"] is not None) == expect, r
         if expect:
             assert r["v"] == float(r["s"])
+
+
+def test_strict_time_parsing_matches_python(spark):
+    import datetime as dt
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from nimbus.functions.time import UTC_TEXT_PATTERN, parse_utc
+
+    texts: list[str] = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(
+        # years Python can represent; Spark also accepts the proleptic year 0
+        st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32),
+        st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+        st.sampled_from(["-", "/"]), st.sampled_from([" ", "T"]),
+    )
+    def collect(y, mo, d, h, mi, s, sep, mid):
+        texts.append(f"{y:04d}{sep}{mo:02d}{sep}{d:02d}{mid}{h:02d}:{mi:02d}:{s:02d}")
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r["s"]: r["t"] for r in df.select("s", parse_utc("s").alias("t")).collect()}
+    pattern = re.compile(UTC_TEXT_PATTERN)
+    for text, value in got.items():
+        try:
+            want = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") if pattern.match(text) else None
+        except ValueError:
+            want = None
+        assert value == want, text
