@@ -14,6 +14,7 @@ from nimbus.functions.time import (
     calendar_parts,
     parse_utc,
     to_local_time,
+    utc_hour,
     utc_wall_clock,
 )
 from nimbus.functions.geo import (
@@ -37,5 +38,6 @@ __all__ = [
     "split_fields",
     "to_local_time",
     "unit_vector",
+    "utc_hour",
     "utc_wall_clock",
 ]

@@ -52,6 +52,19 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch)
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """UTC wall clock of an instant truncated to the hour (``timestamp_ntz``).
+
+    Counts whole hours since the epoch; unlike ``date_trunc`` (which returns
+    a session-zone timestamp) it never merges or splits hours around a
+    daylight-saving change of the session time zone.
+    """
+    col = F.col(instant) if isinstance(instant, str) else instant
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    hours = F.floor(F.unix_micros(col) / F.lit(3_600_000_000))
+    return F.timestamp_add("HOUR", hours, epoch)
+
+
 def calendar_parts(ts_local: Column | str) -> dict[str, Column]:
     """Year, month (1-12), day of month and hour (0-23) of a local time."""
     ts = F.col(ts_local) if isinstance(ts_local, str) else ts_local

@@ -11,11 +11,11 @@ streaming, whatever the order or grouping of arrivals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.text import parse_decimal
-from nimbus.functions.time import utc_wall_clock
+from nimbus.functions.time import utc_hour
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
 
 OBSERVATION_KEY = ["station", "observed_at", "kind"]
@@ -100,7 +100,7 @@ def hourly_temperatures(latest: DataFrame) -> DataFrame:
     """``station, hour_utc, n, mean_kelvin`` from current temperature values."""
     return (
         valid_temperatures(latest)
-        .withColumn("hour_utc", F.date_trunc("hour", utc_wall_clock("observed_at")))
+        .withColumn("hour_utc", utc_hour("observed_at"))
         .groupBy("station", "hour_utc")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("kelvin").alias("mean_kelvin"))
     )
@@ -112,8 +112,34 @@ def approx_hours_per_station(feed: DataFrame, rsd: float = 0.005) -> DataFrame:
     HyperLogLog++ sketches merge map-side; ``rsd=0.005`` keeps the error
     well inside 2% while each sketch stays a few kilobytes.
     """
-    hour = F.date_trunc("hour", utc_wall_clock("observed_at"))
+    hour = utc_hour("observed_at")
     return feed.groupBy("station").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(hour, rsd).alias("hours"),
     )
+
+
+def station_gaps(feed: DataFrame) -> DataFrame:
+    """``station, gap_start, gap_end, missing_hours``: hours without any row.
+
+    Between a station's first and last observed UTC hour, every run of
+    consecutive hours without a feed row (any kind, any value) is a gap;
+    ``gap_start`` and ``gap_end`` are its first and last missing hour.  The
+    rows are first reduced to distinct station-hours (combined map-side), so
+    the window per station holds at most one row per hour of the station's
+    history, however many rows a busy station sends.
+    """
+    # whole hours since the epoch: integer arithmetic, no time zone involved
+    hours = feed.select(
+        "station", F.floor(F.unix_micros("observed_at") / F.lit(3_600_000_000)).alias("h")
+    ).distinct()
+    order = Window.partitionBy("station").orderBy("h")
+    stepped = hours.withColumn("prev", F.lag("h").over(order)).filter(F.col("prev").isNotNull())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    gap_hours = F.col("h") - F.col("prev") - 1
+    return stepped.filter(gap_hours >= 1).select(
+        "station",
+        F.timestamp_add("HOUR", F.col("prev") + 1, epoch).alias("gap_start"),
+        F.timestamp_add("HOUR", F.col("h") - 1, epoch).alias("gap_end"),
+        gap_hours.cast("bigint").alias("missing_hours"),
+    )

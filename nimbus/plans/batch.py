@@ -363,6 +363,11 @@ def feed_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.hourly_temperatures(fd.latest_readings(_feed(spark, data_dir)))
 
 
+def feed_station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of UTC hours without any feed row, per station (outages)."""
+    return fd.station_gaps(_feed(spark, data_dir))
+
+
 def approx_feed_hours_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and approximate distinct UTC hours per station."""
     return fd.approx_hours_per_station(_feed(spark, data_dir))

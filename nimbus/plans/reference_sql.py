@@ -371,6 +371,17 @@ WHERE kind = 'temperature' AND regexp_full_match(value, '{_DEC_RE}')
   AND CAST(value AS DOUBLE) BETWEEN 173.15 AND 373.15
 GROUP BY 1, 2""")
 
+FEED_OUTAGES_SQL = """
+WITH hours AS (
+  SELECT DISTINCT station, date_trunc('hour', timezone('UTC', observed_at)) AS hour FROM station_feed),
+stepped AS (
+  SELECT station, hour, lag(hour) OVER (PARTITION BY station ORDER BY hour) AS prev FROM hours)
+SELECT station, prev + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
+       CAST((epoch_us(hour) - epoch_us(prev)) / 3600000000 - 1 AS BIGINT) AS missing_hours
+FROM stepped
+WHERE prev IS NOT NULL AND (epoch_us(hour) - epoch_us(prev)) / 3600000000 - 1 >= 1
+"""
+
 # --- data quality --------------------------------------------------------
 
 DESCRIPTION_SPELLINGS_SQL = _q(_DESC, """
@@ -427,6 +438,7 @@ REFERENCE_SQL: dict[str, str] = {
     "feed_corrections": CHANGED_OBSERVATIONS_SQL,
     "feed_late_arrivals": FEED_LATENESS_SQL,
     "feed_hourly_temperatures": FEED_HOURLY_MEANS_SQL,
+    "feed_station_gaps": FEED_OUTAGES_SQL,
     "description_value_counts": DESCRIPTION_SPELLINGS_SQL,
     "station_month_coverage": MONTH_COVERAGE_SQL,
 }

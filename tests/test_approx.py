@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from nimbus.functions.time import utc_wall_clock
+from nimbus.functions.time import utc_hour
 from nimbus.plans import batch
 from nimbus.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def test_feed_hours_relative_error(spark, sf001):
     feed = read_table(spark, sf001, "station_feed")
     exact = feed.groupBy("station").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.date_trunc("hour", utc_wall_clock("observed_at"))).alias("hours"),
+        F.count_distinct(utc_hour("observed_at")).alias("hours"),
     ).collect()
     assert len(exact) == len(approx)
     for r in exact:
