@@ -238,20 +238,47 @@ def temperature_readings(lines: DataFrame, on_malformed: str = "drop") -> DataFr
 LOCAL_COLUMNS = ["tz", "ts_local", "year", "month", "day", "hour"]
 
 
-def localized_descriptions(lines: DataFrame, zones: DataFrame) -> DataFrame:
+def fail_on_unplaced(lines: DataFrame, zones: DataFrame) -> None:
+    """Raise when a header names a station that has no zone (no coordinates)."""
+    missing = (
+        file_headers(lines)
+        .join(zones.select("station"), "station", "left_anti")
+        .limit(1)
+        .collect()
+    )
+    if missing:
+        r = missing[0]
+        raise ValueError(f"station {r['station']!r} of {r['file']} has no coordinates")
+
+
+def localized_descriptions(lines: DataFrame, zones: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Description readings with zone, local wall-clock time and its parts.
 
-    Readings of stations without a zone are dropped.  The zone join happens
-    on header names (per file), so the readings are never joined or shuffled.
+    Readings of stations without a zone are dropped (with
+    ``on_malformed="fail"``, such a station or a malformed line raises).
+    The zone join happens on header names (per file), so the readings are
+    never joined or shuffled.
     """
+    _check_mode(on_malformed)
+    if on_malformed == "fail":
+        fail_on_malformed(lines)
+        fail_on_unplaced(lines, zones)
     return _cells(lines, zones).select(
         "file", "line_no", "pos", "station", "tz", "ts_utc", "ts_local",
         "year", "month", "day", "hour", "value",
     )
 
 
-def localized_temperatures(lines: DataFrame, zones: DataFrame) -> DataFrame:
-    """Numeric temperature readings with zone, local time and its parts."""
+def localized_temperatures(lines: DataFrame, zones: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """Numeric temperature readings with zone, local time and its parts.
+
+    With ``on_malformed="fail"``, a malformed line, a non-numeric cell or a
+    station without coordinates raises instead of being dropped.
+    """
+    _check_mode(on_malformed)
+    if on_malformed == "fail":
+        fail_on_malformed(lines, numeric=True)
+        fail_on_unplaced(lines, zones)
     return (
         _cells(lines, zones, kelvin=True)
         .filter(F.col("kelvin").isNotNull())

@@ -76,3 +76,15 @@ def test_strict_mode_raises(spark):
     )
     with pytest.raises(ValueError, match="not a number"):
         wide.temperature_readings(text, on_malformed="fail")
+
+
+def test_strict_mode_raises_for_unplaced_station(spark):
+    # made-up lines naming a station without coordinates
+    lines = spark.createDataFrame(
+        [("f", 1, "datetime,A,B"), ("f", 2, "2017-01-01 00:00:00,sky is clear,rain")],
+        "file string, line_no bigint, line string",
+    )
+    zones = spark.createDataFrame([("A", "Europe/Berlin")], "station string, tz string")
+    assert wide.localized_descriptions(lines, zones).count() == 1
+    with pytest.raises(ValueError, match="no coordinates"):
+        wide.localized_descriptions(lines, zones, on_malformed="fail")
