@@ -132,22 +132,33 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     and long lines still yield readings; lines with an unparsable time yield
     none.
     """
-    return (
-        classified_lines(lines)
-        .filter(~F.col("is_header") & F.col("reason").isNotNull())
-        .select("file", "line_no", "reason", "line")
+    return quarantine_of(classified_lines(lines))
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """Quarantine report from already classified lines."""
+    return classified.filter(~F.col("is_header") & F.col("reason").isNotNull()).select(
+        "file", "line_no", "reason", "line"
     )
 
 
-def _cells(lines: DataFrame, zones: DataFrame | None = None, kelvin: bool = False) -> DataFrame:
+def _cells(
+    lines: DataFrame | None,
+    zones: DataFrame | None = None,
+    kelvin: bool = False,
+    classified: DataFrame | None = None,
+) -> DataFrame:
     """Non-empty station cells of data lines with a valid time.
 
     Station and zone come from per-file arrays by field position (plain
     array lookups), so no join touches the readings.  With ``zones``, cells
     of stations without a zone are dropped and local time with its calendar
-    parts is added.
+    parts is added.  ``classified`` reuses lines already classified (without
+    zones) instead of classifying ``lines`` again.
     """
-    data = classified_lines(lines, zones).filter(~F.col("is_header") & F.col("ts_utc").isNotNull())
+    if classified is None:
+        classified = classified_lines(lines, zones)
+    data = classified.filter(~F.col("is_header") & F.col("ts_utc").isNotNull())
     # fields 1..n-1 of the header; absent fields are missing, extra ones ignored
     values = F.slice("fields", 2, F.col("n_fields") - 1)
     extra = ["tzs"] if zones is not None else []
@@ -219,6 +230,19 @@ def temperature_cells(lines: DataFrame) -> DataFrame:
     return _cells(lines, kelvin=True)
 
 
+def readings_of(classified: DataFrame, kind: str) -> DataFrame:
+    """Readings of already classified lines: ``description`` or ``temperature``.
+
+    Temperature rows keep non-numeric cells with a NULL ``kelvin`` so that
+    the caller can count them; filter on ``kelvin`` for the readings table.
+    """
+    if kind == "description":
+        return _cells(None, classified=classified).select(*READING_COLUMNS)
+    if kind == "temperature":
+        return _cells(None, kelvin=True, classified=classified)
+    raise ValueError(f"unknown kind: {kind}")
+
+
 def temperature_readings(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Long temperature readings: numeric cells only, no range check.
 

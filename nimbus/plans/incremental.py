@@ -7,8 +7,9 @@ completed run has ingested and appends their readings.  A run
 
 1. pins the set of new files (checkpointed, so files arriving during the run
    wait for the next one),
-2. writes their readings, quarantined lines (and, for temperatures, rejected
-   cell counts) into folders named by a fresh run id,
+2. splits and classifies their lines once, then writes their readings,
+   quarantined lines (and, for temperatures, rejected cell counts) into
+   folders named by a fresh run id,
 3. commits by appending the run's file list to the ingestion log, as one
    small file.
 
@@ -28,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -74,19 +76,24 @@ def ingest_new_files(lines: DataFrame, table_dir: str, kind: str) -> str | None:
         return None
     run_id = fresh_name("run")
     batch = lines.join(pinned, "file", "left_semi")
-    if kind == "description":
-        readings = wide.description_readings(batch)
-    else:
-        readings = wide.temperature_readings(batch)
-        (
-            wide.temperature_cells(batch)
-            .filter(F.col("kelvin").isNull())
-            .groupBy("file", "station")
-            .agg(F.count(F.lit(1)).alias("rejected"))
-            .write.parquet(f"{table_dir}/{_REJECTS}/run_id={run_id}")
-        )
-    readings.write.parquet(f"{table_dir}/{_READINGS}/run_id={run_id}")
-    wide.malformed_lines(batch).write.parquet(f"{table_dir}/{_QUARANTINE}/run_id={run_id}")
+    # Lines are split and classified once per run; readings, rejected cells
+    # and the quarantine are all derived from that (kept for the run only).
+    classified = wide.classified_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        readings = wide.readings_of(classified, kind)
+        if kind == "temperature":
+            cells = readings
+            readings = cells.filter(F.col("kelvin").isNotNull()).select(*wide.TEMPERATURE_COLUMNS)
+            (
+                cells.filter(F.col("kelvin").isNull())
+                .groupBy("file", "station")
+                .agg(F.count(F.lit(1)).alias("rejected"))
+                .write.parquet(f"{table_dir}/{_REJECTS}/run_id={run_id}")
+            )
+        readings.write.parquet(f"{table_dir}/{_READINGS}/run_id={run_id}")
+        wide.quarantine_of(classified).write.parquet(f"{table_dir}/{_QUARANTINE}/run_id={run_id}")
+    finally:
+        classified.unpersist()
     # commit: one small file listing the run's files
     pinned.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(
         f"{table_dir}/{_LOG}"
