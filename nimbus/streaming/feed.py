@@ -6,7 +6,8 @@ left off.  Every micro-batch goes through ``foreachBatch`` in two steps:
 
 1. **Upsert into the keyed feed table.**  The batch is reduced to one
    winner per observation ``(station, observed_at, kind)`` and appended to
-   the feed table, partitioned by the UTC month of the observation.  The
+   the feed table, partitioned by the UTC month (or, for large feeds, the
+   UTC date) of the observation.  The
    current value of a key is the maximum ``(received_at, value)`` over all
    its stored rows, so the table is merged on read: re-running a batch after
    a failure only appends rows that change nothing, and batch boundaries or
@@ -19,7 +20,7 @@ left off.  Every micro-batch goes through ``foreachBatch`` in two steps:
    writes the same values again.
 
 No state store and no watermark are needed, because the feed table itself
-holds the state; each refresh reads a few month partitions, not the table.
+holds the state; each refresh reads the partitions around the touched dates, not the table.
 """
 
 from __future__ import annotations
@@ -68,15 +69,23 @@ def _run(
     return writer.trigger(processingTime=every).start()
 
 
-def _append_winners(batch: DataFrame, log_dir: str) -> list[dt.date]:
+# Partition column of the feed table: "obs_month" keeps few files for small
+# feeds; "obs_date" makes each refresh read only the touched days, which is
+# what a large feed needs.  Readers prune on both, so either layout reads.
+PARTITIONS = ("obs_month", "obs_date")
+
+
+def _append_winners(batch: DataFrame, log_dir: str, partition_by: str = "obs_month") -> list[dt.date]:
     """Upsert step; returns the UTC dates the batch touched (bounded by the calendar)."""
+    if partition_by not in PARTITIONS:
+        raise ValueError(f"partition_by must be one of {PARTITIONS}")
     winners = (
         fd.latest_readings(batch)
         .withColumn("obs_date", F.to_date(utc_wall_clock("observed_at")))
         .withColumn("obs_month", F.trunc("obs_date", "month"))
     )
     winners = winners.checkpoint(eager=True)
-    winners.write.mode("append").partitionBy("obs_month").parquet(log_dir)
+    winners.write.mode("append").partitionBy(partition_by).parquet(log_dir)
     return sorted(r["obs_date"] for r in winners.select("obs_date").distinct().collect())
 
 
@@ -119,11 +128,13 @@ def _localized_feed(current: DataFrame, zones: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- upsert
 
 
-def upsert_stream(source: DataFrame, state: str, every: str | None = None) -> StreamingQuery | None:
+def upsert_stream(
+    source: DataFrame, state: str, every: str | None = None, partition_by: str = "obs_month"
+) -> StreamingQuery | None:
     """Merge every arriving batch into the keyed feed table under ``state``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_winners(batch, f"{state}/feed")
+        _append_winners(batch, f"{state}/feed", partition_by)
 
     return _run(source, state, handle, every)
 
@@ -140,7 +151,12 @@ _DAYS_SCHEMA = "station string, year int, month int, day int, clear_hours bigint
 
 
 def clear_hours_stream(
-    source: DataFrame, zones: DataFrame, state: str, condition: str = CLEAR_SKY, every: str | None = None
+    source: DataFrame,
+    zones: DataFrame,
+    state: str,
+    condition: str = CLEAR_SKY,
+    every: str | None = None,
+    partition_by: str = "obs_month",
 ) -> StreamingQuery | None:
     """Keep clear-reading counts per station and local day up to date.
 
@@ -151,7 +167,7 @@ def clear_hours_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = _append_winners(batch.filter(F.col("kind") == "description"), f"{state}/feed")
+        touched = _append_winners(batch.filter(F.col("kind") == "description"), f"{state}/feed", partition_by)
         if not touched:
             return
         local_days = _around(touched, 1)
@@ -179,7 +195,11 @@ _HOUR_SCHEMA = "station string, hour_utc timestamp_ntz, n bigint, mean_kelvin do
 
 
 def on_time_hourly_stream(
-    source: DataFrame, state: str, max_delay_seconds: float = 7200.0, every: str | None = None
+    source: DataFrame,
+    state: str,
+    max_delay_seconds: float = 7200.0,
+    every: str | None = None,
+    partition_by: str = "obs_month",
 ) -> StreamingQuery | None:
     """Hourly mean temperatures from rows received at most two hours late.
 
@@ -192,7 +212,7 @@ def on_time_hourly_stream(
         on_time = batch.filter(F.col("kind") == "temperature").filter(
             fd.delay_seconds(batch) <= max_delay_seconds
         )
-        touched = _append_winners(on_time, f"{state}/feed")
+        touched = _append_winners(on_time, f"{state}/feed", partition_by)
         if not touched:
             return
         current = current_feed(spark, f"{state}/feed", set(touched))
@@ -229,6 +249,7 @@ def seasonal_partials_stream(
     hours: tuple[int, int] = (12, 15),
     valid: tuple[float, float] = (KELVIN_MIN, KELVIN_MAX),
     every: str | None = None,
+    partition_by: str = "obs_month",
 ) -> StreamingQuery | None:
     """Per station and local day: sums and counts of kept afternoon kelvin.
 
@@ -239,7 +260,7 @@ def seasonal_partials_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         temps = batch.filter(F.col("kind") == "temperature")
-        touched = _append_winners(temps, f"{state}/feed")
+        touched = _append_winners(temps, f"{state}/feed", partition_by)
         if not touched:
             return
         local_days = _around(touched, 1)

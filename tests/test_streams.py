@@ -83,12 +83,14 @@ def test_upsert_equals_latest_readings(spark, split_feed, scratch):
     assert_same_rows(sf.upserted_feed(spark, state).collect(), fd.latest_readings(rows).collect())
 
 
-def test_clear_hours_per_day_matches_batch(spark, split_feed, sf0001, scratch):
+@pytest.mark.parametrize("partition_by", ["obs_month", "obs_date"])
+def test_clear_hours_per_day_matches_batch(spark, split_feed, sf0001, scratch, partition_by):
     rows, paths = split_feed
     zones = _zones(spark, sf0001)
     state = os.path.join(scratch, "state")
     _stream_in_two_runs(
-        spark, paths, os.path.join(scratch, "in"), lambda src: sf.clear_hours_stream(src, zones, state)
+        spark, paths, os.path.join(scratch, "in"),
+        lambda src: sf.clear_hours_stream(src, zones, state, partition_by=partition_by),
     )
     latest = fd.latest_readings(rows).filter(F.col("kind") == "description")
     loc = localize(latest.withColumn("ts_utc", utc_wall_clock("observed_at")), zones)
