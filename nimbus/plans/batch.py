@@ -405,8 +405,9 @@ def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(*key).agg(F.count(F.lit(1)).alias(name))
         )
 
-    desc = hours(localized_descriptions(spark, data_dir), "description_hours")
-    temp = hours(localized_temperatures(spark, data_dir), "temperature_hours")
+    zones = _zones(spark, data_dir)
+    desc = hours(wide.localized_descriptions(_lines(spark, data_dir, "description"), zones), "description_hours")
+    temp = hours(wide.localized_temperatures(_lines(spark, data_dir, "temperature"), zones), "temperature_hours")
     return desc.join(temp, key, "full_outer").select(
         *key,
         F.coalesce("description_hours", F.lit(0)).alias("description_hours"),
