@@ -232,3 +232,18 @@ def test_country_resolution_prefers_cache(spark, coords):
     assert got["Birch"] == ("West", "place")
     assert got["Cedar"] == ("East", "place")
     assert got["Fir"] == ("South", "place")  # great circle wraps at +-180
+
+
+def test_station_dimension_optional_inputs(spark, anchors):
+    attrs = spark.createDataFrame(ATTRIBUTES, "row_no bigint, city string, latitude string, longitude string")
+    known = spark.createDataFrame([("Alder", "Known")], "city string, country string")
+    places = spark.createDataFrame(
+        [(1, "p1", 40.0, -75.0, "West"), (2, "p2", 31.0, 35.0, "East")],
+        "place_id bigint, name string, lat double, lon double, country string",
+    )
+    cache_only = {r["station"]: r["country"] for r in st.station_dimension(attrs, anchors, known).collect()}
+    assert cache_only["Alder"] == "Known" and cache_only["Cedar"] is None
+    places_only = {r["station"]: r["country"] for r in st.station_dimension(attrs, anchors, places=places).collect()}
+    assert places_only["Alder"] == "West" and places_only["Cedar"] == "East"
+    bare = {r["station"]: (r["tz"], r["country"]) for r in st.station_dimension(attrs, anchors).collect()}
+    assert bare["Cedar"] == ("Asia/Jerusalem", None) and len(bare) == 5
