@@ -139,3 +139,10 @@ def test_long_running_stream_picks_up_new_files(spark, split_feed, scratch):
     finally:
         query.stop()
     assert_same_rows(sf.upserted_feed(spark, state).collect(), fd.latest_readings(rows).collect())
+
+
+def test_upsert_on_odd_tables(spark, odd, scratch):
+    rows, paths = _split_feed(spark, odd, os.path.join(scratch, "parts"))
+    state = os.path.join(scratch, "state")
+    _stream_in_two_runs(spark, paths, os.path.join(scratch, "in"), lambda src: sf.upsert_stream(src, state))
+    assert_same_rows(sf.upserted_feed(spark, state).collect(), fd.latest_readings(rows).collect())
