@@ -44,7 +44,9 @@ def test_description_ingest_survives_a_stopped_run(spark, sf0001, scratch, monke
     )
 
 
-def test_temperature_ingest_counts_rejects(spark, sf0001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_temperature_ingest_counts_rejects(spark, scratch, folder):
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lines = read_table(spark, sf0001, "temperature_lines")
     table = os.path.join(scratch, "temps")
     for f in [r["file"] for r in lines.select("file").distinct().collect()]:
