@@ -58,7 +58,9 @@ def test_temperature_ingest_counts_rejects(spark, scratch, folder):
     assert_same_rows(rejects.collect(), expected.select("station", "not_number").collect())
 
 
-def test_dimension_merge_tracks_new_attribute_rows(spark, sf0001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dimension_merge_tracks_new_attribute_rows(spark, scratch, folder):
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     attrs = read_table(spark, sf0001, "city_attributes")
     anchors = read_table(spark, sf0001, "zone_anchors")
     known = read_table(spark, sf0001, "known_countries")
