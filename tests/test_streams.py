@@ -146,3 +146,16 @@ def test_upsert_on_odd_tables(spark, odd, scratch):
     state = os.path.join(scratch, "state")
     _stream_in_two_runs(spark, paths, os.path.join(scratch, "in"), lambda src: sf.upsert_stream(src, state))
     assert_same_rows(sf.upserted_feed(spark, state).collect(), fd.latest_readings(rows).collect())
+
+
+def test_clear_hours_on_odd_tables(spark, odd, scratch):
+    rows, paths = _split_feed(spark, odd, os.path.join(scratch, "parts"))
+    zones = _zones(spark, odd)
+    state = os.path.join(scratch, "state")
+    _stream_in_two_runs(
+        spark, paths, os.path.join(scratch, "in"), lambda src: sf.clear_hours_stream(src, zones, state)
+    )
+    latest = fd.latest_readings(rows).filter(F.col("kind") == "description")
+    loc = localize(latest.withColumn("ts_utc", utc_wall_clock("observed_at")), zones)
+    expected = ps.qualifying_days(loc).select(*ps.DAY_KEY, F.col("hours").alias("clear_hours"))
+    assert_same_rows(sf.clear_hours_view(spark, state).collect(), expected.collect())
