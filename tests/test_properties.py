@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
 
 from nimbus.functions.text import DECIMAL_PATTERN, is_decimal, parse_decimal
 from nimbus.operators.nearest import nearest_neighbour
@@ -118,3 +119,16 @@ def test_strict_time_parsing_matches_python(spark):
         except ValueError:
             want = None
         assert value == want, text
+
+
+def test_global_position_equals_sorted_order(spark):
+    from nimbus.operators.seasonal import global_position
+
+    rng = random.Random(3)
+    rows = [(f"s{rng.randint(0, 50)}", rng.randint(2000, 2020), float(rng.randint(-20, 20))) for _ in range(3000)]
+    rows = list({(s, y): (s, y, d) for s, y, d in rows}.values())  # one row per station-year
+    df = spark.createDataFrame(rows, "station string, year int, diff double").repartition(11)
+    order = [F.col("diff").desc(), F.col("station").asc(), F.col("year").asc()]
+    got = [(r["pos"], r["station"], r["year"]) for r in global_position(df, order, "pos").collect()]
+    want = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))
+    assert sorted(got) == [(i + 1, s, y) for i, (s, y, _) in enumerate(want)]
