@@ -95,10 +95,11 @@ def split_words(texts: pa.Array, separators: frozenset[int] = BLANKS, lower: boo
     last = bounds[1:][bounds[1:] > 0] - 1
     closes[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    return Words(_hash(data, starts, ends, lower), starts, ends, np.searchsorted(starts, bounds), data)
+    return Words(hash_ranges(data, starts, ends, lower), starts, ends, np.searchsorted(starts, bounds), data)
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of the bytes of each range; the ranges are in order and don't overlap."""
     values = _byte_values.copy()
     if lower:
         values[65:91] = values[97:123]
