@@ -58,7 +58,7 @@ _forward = _powers(_BASE, _PIECE)
 _backward = _powers(pow(_BASE, -1, 1 << 64), _PIECE)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch with at most ``max_bytes`` of text each, or one row."""
     texts = batch.column(column)
     at = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))])
