@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nimbus.llm.batches import map_batches
 from nimbus.llm.words import NOT_ALPHANUMERIC, Words, as_strings, covered, slices, split_words, text_bytes, whole, widen, without_words
 from nimbus.sources.tables import read_table
 
@@ -137,7 +138,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, text: str
     for part in range(parts):
         own = items.where(part_of == part).collect()
         words = split_words(pa.array([r["text"] for r in own], pa.string()), NOT_ALPHANUMERIC, lower=True)
-        marked = marked.mapInArrow(_marker(words, [r["item_id"] for r in own], window, text, out), schema)
+        marked = marked.transform(map_batches, _marker(words, [r["item_id"] for r in own], window, text, out), schema)
     return marked
 
 
@@ -239,7 +240,7 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, m
                     rows = rows.set_column(at, rows.schema.field(at), pc.if_else(texts.is_valid(), clean, None).cast(rows.schema.field(at).type))
                 yield rows
 
-    return kept.mapInArrow(cut, docs.schema)
+    return kept.transform(map_batches, cut, docs.schema)
 
 
 def benchmark_overlap(spark, data_dir: str) -> DataFrame:

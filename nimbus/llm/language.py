@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nimbus.llm.batches import map_batches
 from nimbus.llm.words import Words, hash_ranges, mix, slices, split_words, whole, window_hashes
 from nimbus.sources.tables import read_table
 
@@ -86,7 +87,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, least:
                         same = pa.array([lang] * len(keys), pa.string())
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), same, pa.array(counts)], names=["length", "key", "lang", "times"])
 
-    counted = sample.mapInArrow(count, "length int, key bigint, lang string, times bigint").groupBy("length", "key", "lang").agg(F.sum("times").alias("times"))
+    counted = sample.transform(map_batches, count, "length int, key bigint, lang string, times bigint").groupBy("length", "key", "lang").agg(F.sum("times").alias("times"))
     table = counted.where(F.col("times") >= least).toArrow()
     languages = sorted(set(table.column("lang").to_pylist()))
     keys, row = np.unique(table.column("key").to_numpy().view(np.uint64), return_inverse=True)
@@ -150,7 +151,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lan
                     sure[lettered] = (scaled[np.arange(len(rows)), best] / scaled.sum(axis=1))[lettered]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(names, pa.string()), pa.array(sure)], names=schema.names)
 
-    return docs.mapInArrow(predict, schema)
+    return docs.transform(map_batches, predict, schema)
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:

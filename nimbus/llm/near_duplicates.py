@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.batches import map_batches
 from nimbus.llm.components import connected_components
 from nimbus.llm.shingles import min_hashes, pair_halves, shingle_sets
 from nimbus.llm.storage import stored
@@ -23,6 +24,8 @@ from nimbus.llm.words import slices
 from nimbus.operators.joins import broadcast_if_small
 from nimbus.sources.tables import read_table
 
+# Table keys that one task makes.
+TASK_KEYS = 1_000_000
 # Members that one task compares with their pivot, and shingles on either side of a block of comparisons.
 STAR_MEMBERS = 512
 LEFT_SHINGLES, RIGHT_SHINGLES = 250_000, 2_000_000
@@ -45,12 +48,12 @@ def near_duplicates(
     minimum hashes.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    signed = stored(texts.mapInArrow(_signer(shingle, groups, minima), "doc bigint, n bigint, digest binary, left array<bigint>, right array<bigint>"), "signatures")
+    signed = stored(texts.transform(map_batches, _signer(shingle, groups, minima), "doc bigint, n bigint, digest binary, left array<bigint>, right array<bigint>"), "signatures")
 
     # equal sets are one node from here on
     same = signed.where("n > 0 and doc is not null").groupBy("digest").agg(F.min("doc").alias("first"))
     nodes = signed.join(same.select(F.col("first").alias("doc")).distinct(), "doc").dropDuplicates(["doc"])
-    candidates = stored(_candidates(nodes), "candidates")
+    candidates = stored(_candidates(nodes, groups * groups), "candidates")
 
     texts = texts.where("doc is not null")
     links = stored(_confirm_stars(texts, candidates, shingle, percent), "confirmed").where("linked").select("a", "b")
@@ -88,10 +91,12 @@ def _signer(shingle: int, groups: int, minima: int):
     return sign
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+def _candidates(nodes: DataFrame, n_tables: int) -> DataFrame:
     """Each node of a table's bucket with the bucket's smallest node (a > b), once."""
     tables = F.expr("flatten(transform(left, x -> transform(right, y -> xxhash64(x, y))))")
-    keys = nodes.select("doc", F.explode(tables).alias("key"))
+    # the few bytes of a node become a row in every table, so tasks are sized by those rows
+    tasks = 1 + nodes.count() * n_tables // TASK_KEYS
+    keys = nodes.repartition(tasks).select("doc", F.explode(tables).alias("key"))
     buckets = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("b"), F.max("doc").alias("a")).where("n > 1")
     # two members are their smallest and largest; only larger buckets have to find the others
     large = stored(buckets.where("n > 2").select("key", "b"), "buckets")

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.batches import map_batches
 from nimbus.llm.words import (
     Words, as_strings, covered, joined_words, mix, slices, sliding_first_min, split_words, text_bytes, whole, widen,
     window_hashes, without_words,
@@ -91,7 +92,7 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                 columns = [pa.array(hashes[at].view(np.int64)), wanted.field("stretch").take(pa.array(row)), pa.array(bit.astype(np.int32)), wanted.field("copies").take(pa.array(row))]
                 yield pa.RecordBatch.from_arrays(columns, names=["window", "stretch", "bit", "copies"])
 
-    every = texts.mapInArrow(stretches, "anchor bigint, doc bigint, first int, n int, stretch bigint")
+    every = texts.transform(map_batches, stretches, "anchor bigint, doc bigint, first int, n int, stretch bigint")
     repeated = (
         every.groupBy("anchor")
         .agg(F.count("*").alias("places"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
@@ -104,7 +105,7 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     unsettled = candidates.where("open").groupBy("stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "n")).alias("at"))
     wanted = unsettled.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(F.struct("stretch", "at.first", "at.n", "copies")).alias("wanted"))
     # a left join, like that of the caller, so that both read one shuffle of the texts
-    single = texts.join(wanted, "doc", "left").mapInArrow(windows, "window bigint, stretch bigint, bit int, copies bigint")
+    single = texts.join(wanted, "doc", "left").transform(map_batches, windows, "window bigint, stretch bigint, bit int, copies bigint")
     again = single.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
     bits = single.join(again, "window").groupBy("stretch").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     resolved = candidates.where("open").join(bits, "stretch").select("doc", "first", "bits")
@@ -157,7 +158,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
                 yield rows
 
     marked = _with_found(docs, size, doc_id, text)
-    return marked.select(*docs.columns, "__doc", "__found").mapInArrow(cut, docs.schema)
+    return marked.select(*docs.columns, "__doc", "__found").transform(map_batches, cut, docs.schema)
 
 
 def repeated_text(spark, data_dir: str) -> DataFrame:
@@ -179,4 +180,4 @@ def repeated_text(spark, data_dir: str) -> DataFrame:
                 )
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return _with_found(docs, size, "doc_id", "text").mapInArrow(report, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
+    return _with_found(docs, size, "doc_id", "text").transform(map_batches, report, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nimbus.llm.batches import map_batches
 from nimbus.llm.files import open_fs
 from nimbus.llm.storage import stored
 
@@ -54,7 +55,7 @@ def document_lengths(spark: SparkSession, files: Sequence[str], separator: int,
                 ends = np.flatnonzero(ids == separator) + start
                 yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([start]), pa.array([size]), pa.array([ends], pa.list_(pa.int64()))], names=["file", "start", "size", "ends"])
 
-    found = listed.mapInArrow(blocks, "file string, start bigint, size bigint").repartition("file", "start").mapInArrow(scan, schema)
+    found = listed.transform(map_batches, blocks, "file string, start bigint, size bigint").repartition("file", "start").mapInArrow(scan, schema)
     found = stored(found, "separators")
 
     summary = found.select("file", "start", "size", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.llm.batches import map_batches
 from nimbus.llm.files import new_file, open_fs
 from nimbus.llm.storage import shared_path, stored
 from nimbus.operators.joins import broadcast_if_small
@@ -57,7 +58,7 @@ def write_archives(records: DataFrame, folder: str, least_bytes: int = 100, when
                     stream.write(gzip.compress(_record(record, date), 6, mtime=0))
         yield pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
 
-    return [r["path"] for r in resolved.mapInArrow(write, "path string").collect()]
+    return [r["path"] for r in resolved.transform(map_batches, write, "path string").collect()]
 
 
 def _uri(text: str | None) -> str:
@@ -121,7 +122,7 @@ def read_archives(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=["id", "record_type", "url", "refers_to", "payload"])
 
     listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths), "path")
-    return listed.mapInArrow(read, schema)
+    return listed.transform(map_batches, read, schema)
 
 
 def stored_payloads(records: DataFrame) -> DataFrame:
