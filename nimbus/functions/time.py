@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted time layout, yyyy-MM-dd HH:mm:ss, written exactly.
-UTC_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
+# The only accepted time layout, yyyy-MM-dd HH:mm:ss, written exactly.  Nothing
+# may follow; "$" alone would still let a final line break pass.
+UTC_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])(?![\s\S])"
 
 
 def parse_utc(text: Column | str) -> Column:

@@ -23,6 +23,14 @@ HOURS = (12, 15)
 YEAR = 2017
 TOP_K = 3
 
+# Holds every digit of a reading; sums of it have ten digits more.
+EXACT_KELVIN = "decimal(22,14)"
+
+
+def exact_mean(total: str, n: str) -> Column:
+    """Mean from a decimal sum and a count; NULL for a count of 0."""
+    return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
+
 
 def _months(values: Iterable[int], name: str) -> list[int]:
     out = sorted(set(int(m) for m in values))
@@ -72,19 +80,22 @@ def seasonal_means(kept: DataFrame) -> DataFrame:
     """Per station and year: both seasons' means and counts, and the difference.
 
     One pass with conditional aggregates; means pool all readings.  ``diff``
-    is NULL when a season has no reading.
+    is NULL when a season has no reading.  Readings are added as decimals, so
+    equal readings give equal means in whatever order they come.
     """
-    k = F.col("kelvin")
+    k = F.col("kelvin").cast(EXACT_KELVIN)
     summer = F.col("season") == "summer"
     winter = F.col("season") == "winter"
     return (
         kept.groupBy("station", "year")
         .agg(
-            F.avg(F.when(summer, k)).alias("summer_mean"),
+            F.sum(F.when(summer, k)).alias("summer_sum"),
             F.count(F.when(summer, k)).alias("summer_n"),
-            F.avg(F.when(winter, k)).alias("winter_mean"),
+            F.sum(F.when(winter, k)).alias("winter_sum"),
             F.count(F.when(winter, k)).alias("winter_n"),
         )
+        .withColumn("summer_mean", exact_mean("summer_sum", "summer_n"))
+        .withColumn("winter_mean", exact_mean("winter_sum", "winter_n"))
         .withColumn("diff", F.col("summer_mean") - F.col("winter_mean"))
         .select("station", "year", "summer_mean", "summer_n", "winter_mean", "winter_n", "diff")
     )

@@ -81,7 +81,10 @@ def zone_arrays(lines: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """Every line of a file that has a header, with parse results.
+    """Every line, with parse results.
+
+    Lines of a file without line 1 have no header: they yield no readings,
+    and blank lines and bad times among them are malformed as anywhere.
 
     The header table has one row per file; it is broadcast after a size
     check, so the lines are never shuffled to meet their header.
@@ -101,7 +104,7 @@ def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFr
     header_lines = lines.filter(F.col("line_no") == 1).select("file", "line")
     hdr = broadcast_if_small(hdr, size=4 * measured_bytes(header_lines))
     fields = split_fields("line")
-    joined = lines.join(hdr, "file").withColumn("fields", fields)
+    joined = lines.join(hdr, "file", "left").withColumn("fields", fields)
     ts = parse_utc(F.get(F.col("fields"), 0))
     n_line = F.size("fields")
     reason = (
@@ -119,7 +122,7 @@ def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFr
         "names",
         "n_fields",
         *extra,
-        (F.col("line") == F.col("header")).alias("is_header"),
+        F.coalesce(F.col("line") == F.col("header"), F.lit(False)).alias("is_header"),
         ts.alias("ts_utc"),
         reason.alias("reason"),
     )

@@ -68,14 +68,17 @@ def ingest_new_files(lines: DataFrame, table_dir: str, kind: str) -> str | None:
     spark = lines.sparkSession
     checkpoint_root(spark)
     done = _committed_runs(spark, table_dir)
-    files = lines.select("file").distinct()
+    files = lines.groupBy("file").agg(F.min("line_no").alias("first_line"))
     if done is not None:
         files = files.join(done.select("file"), "file", "left_anti")
-    pinned = files.checkpoint(eager=True)
+    new = files.checkpoint(eager=True)
+    # a file without its header line can't be read yet: it stays new, and
+    # only its malformed lines are quarantined
+    pinned = new.filter(F.col("first_line") == 1).select("file")
     if pinned.isEmpty():
         return None
     run_id = fresh_name("run")
-    batch = lines.join(pinned, "file", "left_semi")
+    batch = lines.join(new, "file", "left_semi")
     # Lines are split and classified once per run; readings, rejected cells
     # and the quarantine are all derived from that (kept for the run only).
     classified = wide.classified_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -122,10 +125,12 @@ def ingested_readings(spark: SparkSession, table_dir: str, kind: str) -> DataFra
 
 def ingested_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantined lines of committed runs."""
-    return _committed(
+    rows = _committed(
         spark, table_dir, _QUARANTINE, ["file", "line_no", "reason", "line"],
         "file string, line_no bigint, reason string, line string",
     )
+    # lines of a file without a header come again with every run
+    return rows.distinct()
 
 
 def ingested_rejects(spark: SparkSession, table_dir: str) -> DataFrame:

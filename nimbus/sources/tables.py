@@ -35,36 +35,17 @@ TABLE_SCHEMAS: dict[str, str] = {
 }
 
 
-# Tables whose rows carry the per-row work (parsing, exploding, grouping).
-_FACT_TABLES = {"description_lines", "temperature_lines", "station_feed", "places"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use at least the session's default parallelism for per-row work.
-
-    A large table split into many files or row groups already scans in many
-    tasks and is returned unchanged.  A table stored as a few large row
-    groups would otherwise be parsed by a few tasks only, so it is
-    round-robin repartitioned once, right after the scan (filters and
-    column pruning still reach the scan).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, tasks: int | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
-    Fact tables (lines, feed, places) are spread over the cluster when their
-    scan would use fewer tasks than the default parallelism.
+    ``tasks`` deals the rows to that many tasks right after the scan, for a
+    table that is stored as a few large row groups.
     """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
-    return spread(df) if name in _FACT_TABLES else df
+    return df if tasks is None else df.repartition(tasks)

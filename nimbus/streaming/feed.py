@@ -33,9 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from nimbus.functions.time import utc_wall_clock
+from nimbus.functions.text import parse_decimal
+from nimbus.functions.time import utc_hour, utc_wall_clock
 from nimbus.operators import feed as fd
 from nimbus.operators.localize import localize
+from nimbus.operators.seasonal import EXACT_KELVIN, exact_mean
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
 from nimbus.sources.tables import TABLE_SCHEMAS
 
@@ -216,7 +218,9 @@ def on_time_hourly_stream(
         if not touched:
             return
         current = current_feed(spark, f"{state}/feed", set(touched))
-        hourly = fd.hourly_temperatures(current)
+        # hours without a valid value any more get a row as well: it replaces the former one
+        hours = current.select("station", utc_hour("observed_at").alias("hour_utc")).distinct()
+        hourly = hours.join(fd.hourly_temperatures(current), ["station", "hour_utc"], "left").fillna(0, ["n"])
         hourly.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
             f"{state}/hours"
         )
@@ -226,16 +230,17 @@ def on_time_hourly_stream(
 
 def on_time_hourly_view(spark: SparkSession, state: str) -> DataFrame:
     """Current ``station, hour_utc, n, mean_kelvin``."""
-    return _latest_version(
+    hours = _latest_version(
         _read_results(spark, f"{state}/hours", _HOUR_SCHEMA), ["station", "hour_utc"], ["n", "mean_kelvin"]
     )
+    return hours.filter(F.col("n") > 0)
 
 
 # ------------------------------------------------- seasonal partial sums
 
 _PARTIAL_SCHEMA = (
-    "station string, year int, month int, day int, summer_sum double, summer_n bigint, "
-    "winter_sum double, winter_n bigint, batch_id bigint"
+    "station string, year int, month int, day int, summer_sum decimal(32,14), summer_n bigint, "
+    "winter_sum decimal(32,14), winter_n bigint, batch_id bigint"
 )
 _PARTIALS = ["summer_sum", "summer_n", "winter_sum", "winter_n"]
 
@@ -265,10 +270,10 @@ def seasonal_partials_stream(
             return
         local_days = _around(touched, 1)
         current = current_feed(spark, f"{state}/feed", _around(touched, 2))
-        local = _localized_feed(fd.valid_temperatures(current, *valid), zones).filter(
-            F.to_date("ts_local").isin(sorted(local_days))
-        )
-        k = F.col("kelvin")
+        # values that are not valid (any more) count for nothing, but their days get a new row
+        local = _localized_feed(current, zones).filter(F.to_date("ts_local").isin(sorted(local_days)))
+        kelvin = parse_decimal("value")
+        k = F.when(kelvin.between(*valid), kelvin).cast(EXACT_KELVIN)
         afternoon = F.col("hour").between(hours[0], hours[1])
         is_summer = afternoon & F.col("month").isin(list(summer))
         is_winter = afternoon & F.col("month").isin(list(winter))
@@ -291,8 +296,7 @@ def seasonal_means_view(spark: SparkSession, state: str) -> DataFrame:
     sums = days.groupBy("station", "year").agg(
         *[F.sum(c).alias(c) for c in _PARTIALS]
     ).filter((F.col("summer_n") + F.col("winter_n")) > 0)
-    summer_mean = F.when(F.col("summer_n") > 0, F.col("summer_sum") / F.col("summer_n"))
-    winter_mean = F.when(F.col("winter_n") > 0, F.col("winter_sum") / F.col("winter_n"))
+    summer_mean, winter_mean = exact_mean("summer_sum", "summer_n"), exact_mean("winter_sum", "winter_n")
     return sums.select(
         "station",
         "year",
