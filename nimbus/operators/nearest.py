@@ -1,20 +1,23 @@
 """Exact nearest-neighbour join through a grid equi-join.
 
 For each left row, find the right row at the smallest distance (ties to the
-smallest ``order_col``).  Instead of pairing every left row with every right
-row, both sides are bucketed into grid cells of size ``c`` and each left row
-is joined with the right rows of its own and the adjacent cells (a 3x3 block
-in the plane, 3x3x3 on the unit sphere).  Any right row outside that block is
-at least ``c`` away, so a best distance below ``c`` is exact.  Left rows that
-are not settled go to the next round with a coarser grid; the last grid is so
-coarse that it covers the whole domain, so every left row is settled and the
-result is exact.
-
-Each round is a plain equi-join on integer cell ids.  The pending left rows
-times their neighbour cells are few and are broadcast (after a size check),
-so the right side (a gazetteer of any size) is streamed through the join
-without being shuffled; a dense cell only lengthens the task that streams
-it.  Beyond the size bound the join is a shuffle join on the cell ids.
+smallest ``order_col``).  Both sides are bucketed into grid cells of size
+``c``.
+
+1. Each left row is joined with the right rows of its own and the adjacent
+   cells (a 3x3 block in the plane, 3x3x3 on the unit sphere).  Any right row
+   outside that block is at least ``c`` away, so a best distance below ``c``
+   is exact.
+2. Left rows far from everything are first compared with the occupied cells,
+   a table bounded by the grid whatever the number of right rows.  The
+   nearest cell limits how far the nearest right row can be; only the right
+   rows of cells within that limit are joined.
+
+Each step is a plain equi-join on integer cell ids.  The pending left rows
+times their cells are few and are broadcast (after a size check), so the
+right side (a gazetteer of any size) is streamed through the join without
+being shuffled; a dense cell only lengthens the task that streams it.  Beyond
+the size bound the join is a shuffle join on the cell ids.
 """
 
 from __future__ import annotations
@@ -26,11 +29,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.operators.joins import broadcast_if_small, measured_bytes
+from nimbus.operators.joins import broadcast_if_small
 from nimbus.runtime import checkpoint_root
 from nimbus.functions.geo import EARTH_RADIUS_KM, great_circle_km, planar_distance, unit_vector
 
-# Cell sizes per round.  Planar: degrees; the last (512) exceeds any
+# Size of the grid's cells, then of the ever larger blocks in which occupied
+# cells are searched.  Planar: degrees; the last (512) exceeds any
 # latitude/longitude span.  Sphere: chord length on the unit sphere; the last
 # (4.0) exceeds the diameter 2.
 PLANAR_CELLS = (32.0, 128.0, 512.0)
@@ -86,35 +90,26 @@ def nearest_neighbour(
 
     order_type = dict(rhs.dtypes)[order_col]
     checkpoint_root(left.sparkSession)
-    # The left side is checkpointed once; every round reads it (or what is
-    # left of it) without recomputing it.
+    grid = [f"_c{i}" for i in range(dims)]
+    rcells = rhs.select("*", *[F.floor(F.col(c) / sizes[0]).alias(g) for c, g in zip(rcoords, grid)])
     pending = lhs.checkpoint(eager=True)
-    n_pending = pending.count()
-    # Pending left rows only shrink from round to round, so one measurement
-    # of the left side bounds every round's left cells (times the cells).
-    cells_bytes = measured_bytes(pending) * (3 ** dims) * 2
     settled: list[DataFrame] = []
-    left_over = n_pending > 0
-    for round_no, size in enumerate(sizes):
+    left_over = not pending.isEmpty()
+    for near in (True, False):
         if not left_over:
             break
-        final = round_no == len(sizes) - 1
-        best = _round(
-            pending, rhs, size, dims, lcoords, rcoords, metric, carry, final, with_ties, order_type,
-            cells_bytes,
-        )
+        if near:
+            lcells = _block(pending, lcoords, sizes[0], grid)
+        else:
+            occupied = rcells.select(*grid).distinct().checkpoint(eager=True)
+            lcells = cells_in_reach(pending, occupied, lcoords, sizes).checkpoint(eager=True)
+        best = _nearest_in_cells(pending, rcells, lcells, grid, metric, carry, sizes[0] if near else None, with_ties, order_type)
         # One row per pending left row: small.  Checkpointing it cuts the
-        # lineage so later rounds and the final union do not recompute it.
-        best = best.checkpoint(eager=True)
-        done = best.filter(F.col("_exact"))
+        # lineage so the second step and the final union do not recompute it.
+        done = best.checkpoint(eager=True).filter(F.col("_exact"))
         settled.append(done)
-        n_done = done.count()
-        left_over = n_done < n_pending
-        if left_over:
-            pending = pending.join(done.select("_lk"), "_lk", "left_anti").checkpoint(eager=True)
-            n_pending -= n_done
-        if final:
-            break
+        pending = pending.join(done.select("_lk"), "_lk", "left_anti").checkpoint(eager=True)
+        left_over = not pending.isEmpty()
     # left rows without any right row at all (empty right side), or an
     # empty left side: rows with no match, keeping the result's schema
     if left_over or not settled:
@@ -147,50 +142,69 @@ def _best_type(rhs: DataFrame, carry: list[str]) -> str:
     return f"struct<distance: double, {fields}>"
 
 
-def _round(
+def _block(rows: DataFrame, coords: list[str], size: float, names: list[str]) -> DataFrame:
+    """Every row with the ids of its own and the adjacent cells."""
+    ids = [(F.floor(F.col(c) / size) + F.col("_off")[i]).alias(names[i]) for i, c in enumerate(coords)]
+    return rows.select("*", F.explode(_offsets(len(coords))).alias("_off")).select(*rows.columns, *ids)
+
+
+def cells_in_reach(pending: DataFrame, occupied: DataFrame, coords: list[str], sizes: Sequence[float]) -> DataFrame:
+    """Left rows with the occupied cells that can hold their nearest right row.
+
+    A right row is at most half a cell diagonal from its cell's centre.  So
+    the nearest one lies in a cell whose centre is at most a whole diagonal
+    farther than the nearest centre.  Centres are searched in blocks of
+    growing size; the last size covers the whole domain.
+    """
+    grid = occupied.columns
+    diagonal = sizes[0] * math.sqrt(len(coords))
+    blocks = [f"_b{i}" for i in range(len(coords))]
+    centres = [(F.col(g) + 0.5) * sizes[0] for g in grid]
+    found = None
+    for size in sizes[1:]:
+        cells = occupied.select("*", *[F.floor(c / size).alias(b) for c, b in zip(centres, blocks)])
+        away = F.sqrt(sum((F.col(x) - c) * (F.col(x) - c) for x, c in zip(coords, centres)))
+        pairs = cells.join(broadcast_if_small(_block(pending, coords, size, blocks)), blocks).withColumn("_away", away)
+        limit = pairs.groupBy("_lk").agg((F.min("_away") + diagonal * (1 + 1e-9)).alias("_limit"))
+        if size != sizes[-1]:
+            limit = limit.filter(F.col("_limit") < size)
+        limit = limit.checkpoint(eager=True)
+        part = pairs.join(limit, "_lk").filter(F.col("_away") <= F.col("_limit")).select(*pending.columns, *grid)
+        found = part if found is None else found.unionByName(part)
+        pending = pending.join(limit.select("_lk"), "_lk", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+    return found
+
+
+def _nearest_in_cells(
     pending: DataFrame,
-    rhs: DataFrame,
-    size: float,
-    dims: int,
-    lcoords: list[str],
-    rcoords: list[str],
+    rcells: DataFrame,
+    lcells: DataFrame,
+    grid: list[str],
     metric: str,
     carry: list[str],
-    final: bool,
+    size: float | None,
     with_ties: bool,
     order_type: str,
-    cells_bytes: int,
 ) -> DataFrame:
-    cell_names = [f"_c{i}" for i in range(dims)]
-    lcells = pending.select(
-        "*", F.explode(_offsets(dims)).alias("_off")
-    ).select(
-        *pending.columns,
-        *[
-            (F.floor(F.col(lcoords[i]) / size) + F.col("_off")[i]).alias(cell_names[i])
-            for i in range(dims)
-        ],
-    )
-    rcells = rhs.select(
-        "*", *[F.floor(F.col(rcoords[i]) / size).alias(cell_names[i]) for i in range(dims)]
-    )
-    # The pending left rows times their neighbour cells are few: broadcast
-    # them (after a size check) and stream the right side through the join,
-    # so a large gazetteer is neither shuffled nor broadcast.
-    cand = rcells.join(broadcast_if_small(lcells, size=cells_bytes), cell_names)
+    """Best right row in the given cells of every left row.
+
+    With ``size``, the cells are the block around the left row, and the
+    answer is exact only when nothing outside that block can be closer.
+    """
+    cand = rcells.join(broadcast_if_small(lcells), grid)
     if metric == "planar":
         dist = planar_distance(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
-        reach = F.lit(size)
+        reach = size
     else:
         dist = great_circle_km(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
         # arc length of a chord of length `size` on the sphere
-        reach = F.lit(2 * EARTH_RADIUS_KM * math.asin(min(size, 2.0) / 2))
+        reach = size and 2 * EARTH_RADIUS_KM * math.asin(min(size, 2.0) / 2)
     cand = cand.withColumn("_dist", dist)
     hit = F.struct(F.col("_dist").alias("distance"), *[F.col(c) for c in carry])
     best = cand.groupBy(*pending.columns).agg(F.min(hit).alias("_best"))
-    # Settled when the best candidate is strictly closer than anything
-    # outside the searched block can be.
-    exact = F.lit(True) if final else F.coalesce(F.col("_best.distance") < reach, F.lit(False))
+    exact = F.lit(True) if size is None else F.coalesce(F.col("_best.distance") < reach, F.lit(False))
     best = best.withColumn("_exact", exact)
     if not with_ties:
         return best.withColumn("_tied", F.lit(None).cast(f"array<{order_type}>"))

@@ -97,7 +97,8 @@ def persistent_condition(
         raise ValueError("months must be a non-empty set of 1..12")
     if min_hours < 1 or min_days < 1:
         raise ValueError("min_hours and min_days must be at least 1")
-    kept = localized.filter(F.col("month").isin(req))
+    # the value test comes first: local time is only worked out for matches
+    kept = localized.filter(F.col("value") == condition).filter(F.col("month").isin(req))
     days = qualifying_days(kept, condition, min_hours)
     station_years = covers_all_months(qualifying_months(days, min_days), req)
     return stations_per_year(station_years)

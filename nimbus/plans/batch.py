@@ -15,6 +15,8 @@ from nimbus.operators import persistence as ps
 from nimbus.operators import seasonal as sn
 from nimbus.operators import stations as st
 from nimbus.operators import wide
+from nimbus.runtime import folder_key, fresh_name, state_dir
+from nimbus.sources.sinks import write_result
 from nimbus.sources.tables import read_table
 
 
@@ -57,6 +59,23 @@ def _ranking_countries(spark: SparkSession, data_dir: str, stations: DataFrame)
     )
 
 
+def _written(df: DataFrame, data_dir: str, name: str, output: str | None, month_of: str | None = None) -> DataFrame:
+    """Write a result table and return the stored rows.
+
+    ``output`` is a new folder for the table; without it the table gets one
+    below the session's checkpoint folder.  ``month_of`` names a time column:
+    the table is then partitioned by its month (column ``utc_month``), so
+    later readers can skip months.
+    """
+    spark = df.sparkSession
+    path = output or state_dir(spark, "results", folder_key(data_dir), name, fresh_name("run"))
+    if month_of is None:
+        write_result(df, path)
+    else:
+        df.withColumn("utc_month", F.date_format(month_of, "yyyy-MM")).write.partitionBy("utc_month").parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ------------------------------------------------------------ ingestion
 
 
@@ -70,19 +89,40 @@ def duplicate_header_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.duplicate_header_stations(_all_lines(spark, data_dir))
 
 
-def description_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long table of description readings, one row per non-empty cell."""
+def _description_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.description_readings(_lines(spark, data_dir, "description"))
 
 
-def temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long table of numeric Kelvin readings."""
-    return wide.temperature_readings(_lines(spark, data_dir, "temperature"))
+def _without_time(lines: DataFrame) -> DataFrame:
+    return wide.malformed_lines(lines).filter(F.col("reason").isin("blank", "bad_time"))
+
+
+def description_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the long table of description readings, one row per non-empty cell.
+
+    Lines without a valid time go to a quarantine table beside it.
+    """
+    quarantine = _without_time(_lines(spark, data_dir, "description"))
+    _written(quarantine, data_dir, "description_quarantine", output and f"{output}_quarantine")
+    return _written(_description_readings(spark, data_dir), data_dir, "description_readings", output)
+
+
+def temperature_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the long table of numeric Kelvin readings.
+
+    Lines without a valid time and the counts of rejected cells per station
+    go to two tables beside it.
+    """
+    lines = _lines(spark, data_dir, "temperature")
+    _written(_without_time(lines), data_dir, "temperature_quarantine", output and f"{output}_quarantine")
+    rejects = wide.temperature_rejects(lines).filter(F.col("not_number") > 0).select("station", "not_number")
+    _written(rejects, data_dir, "temperature_rejects", output and f"{output}_rejects")
+    return _written(wide.temperature_readings(lines), data_dir, "temperature_readings", output)
 
 
-def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report of both file kinds: blank, bad_time, short, long."""
-    return wide.malformed_lines(_all_lines(spark, data_dir))
+def malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the quarantine report of both file kinds: blank, bad_time, short, long."""
+    return _written(wide.malformed_lines(_all_lines(spark, data_dir)), data_dir, "malformed_lines", output)
 
 
 def temperature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +132,7 @@ def temperature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hours carrying more than one description reading."""
-    return wide.repeated_readings(description_readings(spark, data_dir))
+    return wide.repeated_readings(_description_readings(spark, data_dir))
 
 
 # ------------------------------------------------------------- stations
@@ -132,14 +172,15 @@ def station_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station dimension: coordinates, zone and country."""
-    return st.station_dimension(
+def station_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the station dimension: coordinates, zone and country."""
+    stations = st.station_dimension(
         read_table(spark, data_dir, "city_attributes"),
         read_table(spark, data_dir, "zone_anchors"),
         read_table(spark, data_dir, "known_countries"),
         read_table(spark, data_dir, "places"),
     )
+    return _written(stations, data_dir, "station_dimension", output)
 
 
 def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,46 +205,55 @@ def country_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ localized
 
 
-def localized_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Description readings with zone, local time and calendar parts."""
+def _localized_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.localized_descriptions(_lines(spark, data_dir, "description"), _zones(spark, data_dir))
 
 
-def localized_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature readings with zone, local time and calendar parts."""
+def localized_descriptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write description readings with zone, local time and calendar parts, by UTC month."""
+    return _written(_localized_descriptions(spark, data_dir), data_dir, "localized_descriptions", output, month_of="ts_utc")
+
+
+def _localized_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.localized_temperatures(_lines(spark, data_dir, "temperature"), _zones(spark, data_dir))
 
 
+def localized_temperatures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write temperature readings with zone, local time and calendar parts, by UTC month."""
+    return _written(_localized_temperatures(spark, data_dir), data_dir, "localized_temperatures", output, month_of="ts_utc")
+
+
 # ----------------------------------------------------------- persistence
 
 
 def clear_hours_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days with at least 18 clear-sky readings."""
-    days = ps.qualifying_days(localized_descriptions(spark, data_dir))
+    days = ps.qualifying_days(_localized_descriptions(spark, data_dir))
     return days.select(*ps.DAY_KEY, F.col("hours").alias("clear_hours"))
 
 
 def clear_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-months with at least 15 clear days, any month of the year."""
-    days = ps.qualifying_days(localized_descriptions(spark, data_dir))
+    days = ps.qualifying_days(_localized_descriptions(spark, data_dir))
     return ps.qualifying_months(days).select(*ps.MONTH_KEY, F.col("days").alias("clear_days"))
 
 
 def monthly_clear_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear-day calendar of every station-month with readings."""
-    return ps.monthly_condition_days(localized_descriptions(spark, data_dir))
+    return ps.monthly_condition_days(_localized_descriptions(spark, data_dir))
 
 
 def clear_spring_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-years whose March, April and May each have 15 clear days."""
-    loc = localized_descriptions(spark, data_dir).filter(F.col("month").isin(list(ps.SPRING_MONTHS)))
+    loc = _localized_descriptions(spark, data_dir).filter(F.col("month").isin(list(ps.SPRING_MONTHS)))
     months = ps.qualifying_months(ps.qualifying_days(loc))
     return ps.covers_all_months(months, ps.SPRING_MONTHS)
 
 
-def persistent_clear_sky(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, stations with 15 clear days in each of March, April and May."""
-    return ps.persistent_condition(localized_descriptions(spark, data_dir))
+def persistent_clear_sky(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write, per year, the stations with 15 clear days in each of March, April and May."""
+    years = ps.persistent_condition(_localized_descriptions(spark, data_dir))
+    return _written(years, data_dir, "persistent_clear_sky", output).orderBy("year")
 
 
 def persistent_condition(
@@ -216,18 +266,18 @@ def persistent_condition(
 ) -> DataFrame:
     """Persistent-condition search with caller parameters."""
     return ps.persistent_condition(
-        localized_descriptions(spark, data_dir), condition, min_hours, min_days, months
+        _localized_descriptions(spark, data_dir), condition, min_hours, min_days, months
     )
 
 
 def clear_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local year, the longest run of consecutive clear days."""
-    return ps.longest_streaks(ps.qualifying_days(localized_descriptions(spark, data_dir)))
+    return ps.longest_streaks(ps.qualifying_days(_localized_descriptions(spark, data_dir)))
 
 
 def daily_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness per station and local day."""
-    return ps.daily_reading_counts(localized_descriptions(spark, data_dir))
+    return ps.daily_reading_counts(_localized_descriptions(spark, data_dir))
 
 
 # -------------------------------------------------------------- seasonal
@@ -235,7 +285,7 @@ def daily_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_afternoon_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the seasonal ranking uses, with their season."""
-    kept = sn.afternoon_readings(localized_temperatures(spark, data_dir))
+    kept = sn.afternoon_readings(_localized_temperatures(spark, data_dir))
     return kept.select(
         "file", "line_no", "pos", "station", "ts_local", "year", "month", "hour", "season", "kelvin"
     )
@@ -243,11 +293,11 @@ def valid_afternoon_temperatures(spark: SparkSession, data_dir: str) -> DataFram
 
 def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean summer and winter afternoon temperature per station-year."""
-    return sn.seasonal_means(sn.afternoon_readings(localized_temperatures(spark, data_dir)))
+    return sn.seasonal_means(sn.afternoon_readings(_localized_temperatures(spark, data_dir)))
 
 
 def _ranked(spark: SparkSession, data_dir: str, years=(2016, 2017), nan_first: bool = False, **kw) -> DataFrame:
-    means = sn.seasonal_means(sn.afternoon_readings(localized_temperatures(spark, data_dir), years=years, **kw))
+    means = sn.seasonal_means(sn.afternoon_readings(_localized_temperatures(spark, data_dir), years=years, **kw))
     # Countries depend on the station only: resolve them for the stations
     # with coordinates (a per-station table) rather than from the readings,
     # which would scan the readings a second time.
@@ -304,19 +354,21 @@ def seasonal_contrast(
     return sn.top_k_with_previous(ranked, year, prev, k)
 
 
-def seasonal_contrast_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, the three largest 2017 contrasts with their 2016 rank."""
-    return sn.top_k_with_previous(_ranked(spark, data_dir), 2017, 2016, 3)
+def seasonal_contrast_top3(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write, per country, the three largest 2017 contrasts with their 2016 rank."""
+    top = sn.top_k_with_previous(_ranked(spark, data_dir), 2017, 2016, 3)
+    return _written(top, data_dir, "seasonal_contrast_top3", output)
 
 
-def seasonal_contrast_nan_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking where a station lacking one season ranks first (as NaN)."""
-    return sn.top_k_with_previous(_ranked(spark, data_dir, nan_first=True), 2017, 2016, 3)
+def seasonal_contrast_nan_first(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the ranking where a station lacking one season ranks first (as NaN)."""
+    top = sn.top_k_with_previous(_ranked(spark, data_dir, nan_first=True), 2017, 2016, 3)
+    return _written(top, data_dir, "seasonal_contrast_nan_first", output)
 
 
 def approx_afternoon_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median afternoon temperature per station, year and season."""
-    return sn.approx_medians(sn.afternoon_readings(localized_temperatures(spark, data_dir)))
+    return sn.approx_medians(sn.afternoon_readings(_localized_temperatures(spark, data_dir)))
 
 
 def report_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +435,7 @@ def description_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     exact condition match does not count.  Two plain aggregations: per value
     and station, then per value.
     """
-    per_station = description_readings(spark, data_dir).groupBy("value", "station").agg(
+    per_station = _description_readings(spark, data_dir).groupBy("value", "station").agg(
         F.count(F.lit(1)).alias("n")
     )
     return per_station.groupBy("value").agg(

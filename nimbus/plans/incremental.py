@@ -7,9 +7,9 @@ completed run has ingested and appends their readings.  A run
 
 1. pins the set of new files (checkpointed, so files arriving during the run
    wait for the next one),
-2. splits and classifies their lines once, then writes their readings,
-   quarantined lines (and, for temperatures, rejected cell counts) into
-   folders named by a fresh run id,
+2. reads only their lines and writes their readings, quarantined lines (and,
+   for temperatures, rejected cell counts) into folders named by a fresh run
+   id,
 3. commits by appending the run's file list to the ingestion log, as one
    small file.
 
@@ -21,22 +21,21 @@ Station dimension merge
 -----------------------
 The dimension is recomputed from its inputs and compared with the stored
 version; when a station was inserted, changed or removed, a new snapshot is
-written and then committed together with the merged input positions.  The
-stored table is the latest committed snapshot.
+written and then committed together with the merged input positions.  New
+input rows that change nothing are committed as well, on the former snapshot.
+The stored table is the snapshot of the highest merge number.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from nimbus.operators import stations as st
 from nimbus.operators import wide
-from nimbus.runtime import checkpoint_root, fresh_name, state_dir
+from nimbus.runtime import checkpoint_root, folder_key, fresh_name, state_dir
+from nimbus.sources.files import read_wide_csv_lines
 from nimbus.sources.tables import read_table
 
 _LOG = "_ingested"
@@ -61,7 +60,9 @@ def ingest_new_files(lines: DataFrame, table_dir: str, kind: str) -> str | None:
     """Ingest the files of ``lines`` not yet in ``table_dir``; return the run id.
 
     ``kind`` is ``"description"`` or ``"temperature"``.  Returns ``None`` when
-    there is no new file.
+    there is no new file.  The file list comes from two narrow columns; the
+    lines are filtered by file name inside the scan, which skips the row
+    groups of files ingested before.
     """
     if kind not in ("description", "temperature"):
         raise ValueError(f"unknown kind: {kind}")
@@ -78,25 +79,21 @@ def ingest_new_files(lines: DataFrame, table_dir: str, kind: str) -> str | None:
     if pinned.isEmpty():
         return None
     run_id = fresh_name("run")
-    batch = lines.join(new, "file", "left_semi")
-    # Lines are split and classified once per run; readings, rejected cells
-    # and the quarantine are all derived from that (kept for the run only).
-    classified = wide.classified_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        readings = wide.readings_of(classified, kind)
-        if kind == "temperature":
-            cells = readings
-            readings = cells.filter(F.col("kelvin").isNotNull()).select(*wide.TEMPERATURE_COLUMNS)
-            (
-                cells.filter(F.col("kelvin").isNull())
-                .groupBy("file", "station")
-                .agg(F.count(F.lit(1)).alias("rejected"))
-                .write.parquet(f"{table_dir}/{_REJECTS}/run_id={run_id}")
-            )
-        readings.write.parquet(f"{table_dir}/{_READINGS}/run_id={run_id}")
-        wide.quarantine_of(classified).write.parquet(f"{table_dir}/{_QUARANTINE}/run_id={run_id}")
-    finally:
-        classified.unpersist()
+    # names of arrived files only, as many as Spark's driver lists for a scan
+    names = [r["file"] for r in new.select("file").collect()]
+    classified = wide.classified_lines(lines.filter(F.col("file").isin(names)))
+    readings = wide.readings_of(classified, kind)
+    if kind == "temperature":
+        cells = readings
+        readings = cells.filter(F.col("kelvin").isNotNull()).select(*wide.TEMPERATURE_COLUMNS)
+        (
+            cells.filter(F.col("kelvin").isNull())
+            .groupBy("file", "station")
+            .agg(F.count(F.lit(1)).alias("rejected"))
+            .write.parquet(f"{table_dir}/{_REJECTS}/run_id={run_id}")
+        )
+    readings.write.parquet(f"{table_dir}/{_READINGS}/run_id={run_id}")
+    wide.quarantine_of(classified).write.parquet(f"{table_dir}/{_QUARANTINE}/run_id={run_id}")
     # commit: one small file listing the run's files
     pinned.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(
         f"{table_dir}/{_LOG}"
@@ -104,6 +101,20 @@ def ingest_new_files(lines: DataFrame, table_dir: str, kind: str) -> str | None:
     return run_id
 
 
+def ingest_new_csv_files(spark: SparkSession, path: str | list[str], table_dir: str, kind: str) -> str | None:
+    """Like :func:`ingest_new_files`, for raw wide files at ``path``.
+
+    The folder listing is compared with the log first (no file is opened for
+    that), so only new files are read.
+    """
+    listed = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("file"))
+    done = _committed_runs(spark, table_dir)
+    if done is not None:
+        listed = listed.join(done.select("file"), "file", "left_anti")
+    paths = [r["path"] for r in listed.select("path").collect()]
+    return ingest_new_files(read_wide_csv_lines(spark, paths), table_dir, kind) if paths else None
+
+
 def _committed(spark: SparkSession, table_dir: str, part: str, columns: list[str], schema: str) -> DataFrame:
     runs = _committed_runs(spark, table_dir)
     data = _read_or_none(spark, f"{table_dir}/{part}")
@@ -142,20 +153,16 @@ def ingested_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     return per_file.groupBy("station").agg(F.sum("rejected").alias("rejected"))
 
 
-def _folder_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def incremental_description_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest newly arrived description files; return the readings table."""
-    table_dir = state_dir(spark, "ingest", _folder_key(data_dir), "description")
+    table_dir = state_dir(spark, "ingest", folder_key(data_dir), "description")
     ingest_new_files(read_table(spark, data_dir, "description_lines"), table_dir, "description")
     return ingested_readings(spark, table_dir, "description")
 
 
 def incremental_temperature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest newly arrived temperature files; return the temperature table."""
-    table_dir = state_dir(spark, "ingest", _folder_key(data_dir), "temperature")
+    table_dir = state_dir(spark, "ingest", folder_key(data_dir), "temperature")
     ingest_new_files(read_table(spark, data_dir, "temperature_lines"), table_dir, "temperature")
     return ingested_readings(spark, table_dir, "temperature")
 
@@ -165,22 +172,24 @@ def incremental_temperature_ingest(spark: SparkSession, data_dir: str) -> DataFr
 _DIM_COLUMNS = ["station", "lat", "lon", "tz", "country"]
 _DIM_SCHEMA = "station string, lat double, lon double, tz string, country string"
 _COMMITS = "_commits"
+_POSITIONS = ["max_attribute_row", "attribute_rows", "known_rows", "place_rows", "anchor_rows"]
 _COMMIT_SCHEMA = (
-    "version string, inserted bigint, updated bigint, removed bigint, "
-    "max_attribute_row bigint, attribute_rows bigint, known_rows bigint, place_rows bigint, "
-    "anchor_rows bigint, committed_at timestamp"
+    "merge_no bigint, version string, inserted bigint, updated bigint, removed bigint, "
+    + ", ".join(f"{c} bigint" for c in _POSITIONS)
 )
 
 
+def _last_merge(spark: SparkSession, table_dir: str) -> Row | None:
+    commits = _read_or_none(spark, f"{table_dir}/{_COMMITS}", _COMMIT_SCHEMA)
+    return None if commits is None else commits.orderBy(F.col("merge_no").desc(), "version").first()
+
+
 def stored_dimension(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed snapshot of the station dimension."""
-    commits = _read_or_none(spark, f"{table_dir}/{_COMMITS}", _COMMIT_SCHEMA)
-    if commits is None:
+    last = _last_merge(spark, table_dir)
+    if last is None:
         return spark.createDataFrame([], _DIM_SCHEMA)
-    latest = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
-    if not latest:
-        return spark.createDataFrame([], _DIM_SCHEMA)
-    return spark.read.schema(_DIM_SCHEMA).parquet(f"{table_dir}/snapshots/{latest[0]['version']}")
+    return spark.read.schema(_DIM_SCHEMA).parquet(f"{table_dir}/snapshots/{last['version']}")
 
 
 def merge_station_dimension(
@@ -192,8 +201,8 @@ def merge_station_dimension(
 ) -> dict[str, int] | None:
     """Merge the current inputs into the stored dimension.
 
-    Returns the change counts of a committed merge, or ``None`` when nothing
-    changed (no new version is written then).
+    Returns the change counts of a committed merge (all 0 when new input rows
+    changed no station), or ``None`` when there was nothing new to merge.
     """
     spark = attributes.sparkSession
     checkpoint_root(spark)
@@ -211,29 +220,24 @@ def merge_station_dimension(
         F.count(F.when(F.col("station").isNull(), 1)).alias("removed"),
     ).first()
     changes = {k: int(counts[k]) for k in ("inserted", "updated", "removed")}
-    if not any(changes.values()):
+    rows = attributes.agg(F.max("row_no"), F.count(F.lit(1))).first()
+    positions = [rows[0], rows[1], known.count(), places.count(), anchors.count()]
+    last = _last_merge(spark, table_dir)
+    changed = last is None or any(changes.values())
+    if not changed and positions == [last[c] for c in _POSITIONS]:
         return None
-    version = fresh_name("v")
-    fresh.write.parquet(f"{table_dir}/snapshots/{version}")
-    positions = attributes.agg(
-        F.max("row_no").alias("max_attribute_row"), F.count(F.lit(1)).alias("attribute_rows")
-    ).first()
-    commit = spark.createDataFrame(
-        [(
-            version, changes["inserted"], changes["updated"], changes["removed"],
-            positions["max_attribute_row"], positions["attribute_rows"],
-            known.count(), places.count(), anchors.count(),
-        )],
-        "version string, inserted bigint, updated bigint, removed bigint, max_attribute_row bigint, "
-        "attribute_rows bigint, known_rows bigint, place_rows bigint, anchor_rows bigint",
-    ).withColumn("committed_at", F.current_timestamp())
+    version = fresh_name("v") if changed else last["version"]
+    if changed:
+        fresh.write.parquet(f"{table_dir}/snapshots/{version}")
+    merge_no = 1 if last is None else last["merge_no"] + 1
+    commit = spark.createDataFrame([(merge_no, version, *changes.values(), *positions)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/{_COMMITS}")
     return changes
 
 
 def station_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the data folder's inputs into the stored dimension; return it."""
-    table_dir = state_dir(spark, "dimension", _folder_key(data_dir))
+    table_dir = state_dir(spark, "dimension", folder_key(data_dir))
     merge_station_dimension(
         read_table(spark, data_dir, "city_attributes"),
         read_table(spark, data_dir, "zone_anchors"),

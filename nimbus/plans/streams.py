@@ -8,7 +8,6 @@ folder, so running again resumes instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,13 @@ from pyspark.sql import functions as F
 from nimbus.operators import persistence as ps
 from nimbus.operators import seasonal as sn
 from nimbus.operators import stations as st
-from nimbus.runtime import state_dir
+from nimbus.runtime import folder_key, state_dir
 from nimbus.sources.tables import read_table
 from nimbus.streaming import feed as sf
 
 
 def _state(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return state_dir(spark, "stream", key, name)
+    return state_dir(spark, "stream", folder_key(data_dir), name)
 
 
 def feed_path(data_dir: str) -> str:

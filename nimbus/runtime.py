@@ -8,6 +8,7 @@ folder, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -18,7 +19,7 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 # Version of the on-disk layout of job state; a new layout starts afresh
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,6 +52,11 @@ def state_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "nimbus-state", STATE_LAYOUT, *parts])
 
 
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, for state kept about it."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def fresh_name(prefix: str) -> str:
     """A unique name for files written by one run."""
     return f"{prefix}-{uuid.uuid4().hex}"

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nimbus.operators.joins import broadcast_if_small
+from nimbus.runtime import checkpoint_root
+
 
 def read_wide_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read wide CSV files as ``(file, line_no, line)`` without parsing them.
@@ -17,8 +20,11 @@ def read_wide_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     Line numbers are 1-based within each file.  They are computed like
     ``zipWithIndex``: rows are counted per file split, the counts are turned
     into running offsets over the (small) table of splits, and each row adds
-    its position inside its split.  No file is ever pulled into one task.
+    its position inside its split.  No file is ever pulled into one task, and
+    the text is not shuffled: the offsets (one row per split, counted when
+    this function is called) are broadcast after a size check.
     """
+    checkpoint_root(spark)
     raw = (
         spark.read.text(path)
         .select(
@@ -36,7 +42,7 @@ def read_wide_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     )
     offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
     return (
-        raw.join(offsets, ["file", "block"])
+        raw.join(broadcast_if_small(offsets.checkpoint(eager=True)), ["file", "block"])
         .select(
             "file",
             (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),

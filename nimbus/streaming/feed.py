@@ -19,6 +19,10 @@ left off.  Every micro-batch goes through ``foreachBatch`` in two steps:
    current version is the one of the largest batch id; a replayed batch
    writes the same values again.
 
+A run first compares the station zones with those of the last run: the days
+of every station that gained, changed or lost its zone are recomputed from
+the whole feed table, and outrank all rows written before.
+
 No state store and no watermark are needed, because the feed table itself
 holds the state; each refresh reads the partitions around the touched dates, not the table.
 """
@@ -39,6 +43,7 @@ from nimbus.operators import feed as fd
 from nimbus.operators.localize import localize
 from nimbus.operators.seasonal import EXACT_KELVIN, exact_mean
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
+from nimbus.runtime import checkpoint_root
 from nimbus.sources.tables import TABLE_SCHEMAS
 
 FEED_SCHEMA = TABLE_SCHEMAS["station_feed"]
@@ -123,6 +128,46 @@ def _read_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+# Rows written after a change of zones outrank all earlier batches.
+_ZONE_VERSION = 1 << 40
+
+
+def _follow_zones(
+    zones: DataFrame, state: str, table: str, schema: str, summarise: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Recompute the days of stations whose zone changed since the last run.
+
+    ``summarise`` turns localized readings into rows of ``table``.  Days that
+    no longer hold any reading get a row of zero counts.  The zones used are
+    stored last, so a stopped run repeats the comparison.  Returns the first
+    batch number of the current zones.
+    """
+    spark = zones.sparkSession
+    checkpoint_root(spark)
+    used = _read_results(spark, f"{state}/zones", "station string, old_tz string, version bigint")
+    last = used.agg(F.max("version")).first()[0]
+    old = used.filter(F.col("version") == F.lit(last)).drop("version")
+    both = zones.select("station", "tz").join(old, "station", "full_outer").checkpoint(eager=True)
+    changed = both.filter(~F.col("tz").eqNullSafe(F.col("old_tz"))).select("station", "tz")
+    if changed.isEmpty():
+        return (last or 0) * _ZONE_VERSION
+    version = (last or 0) + 1
+    feed = current_feed(spark, f"{state}/feed")
+    fresh = summarise(_localized_feed(feed, changed.filter(F.col("tz").isNotNull())))
+    former = _read_results(spark, f"{state}/{table}", schema).join(changed, "station", "left_semi")
+    days = former.select(*_DAY_KEY).distinct().join(fresh, _DAY_KEY, "full_outer")
+    counts = [c for c, kind in fresh.dtypes if kind == "bigint"]
+    _append_version(days.fillna(0, counts), version * _ZONE_VERSION, f"{state}/{table}")
+    both.select("station", F.col("tz").alias("old_tz"), F.lit(version).cast("bigint").alias("version")).coalesce(
+        1
+    ).write.mode("append").parquet(f"{state}/zones")
+    return version * _ZONE_VERSION
+
+
+def _append_version(rows: DataFrame, number: int, path: str) -> None:
+    rows.withColumn("batch_id", F.lit(number).cast("bigint")).write.mode("append").parquet(path)
+
+
 def _localized_feed(current: DataFrame, zones: DataFrame) -> DataFrame:
     return localize(current.withColumn("ts_utc", utc_wall_clock("observed_at")), zones)
 
@@ -167,6 +212,13 @@ def clear_hours_stream(
     and keeps the local days one day around them, which it sees completely.
     """
 
+    def count(local: DataFrame) -> DataFrame:
+        return local.groupBy(*_DAY_KEY).agg(
+            F.count(F.when(F.col("value") == condition, F.lit(1))).alias("clear_hours")
+        )
+
+    first = _follow_zones(zones, state, "days", _DAYS_SCHEMA, count)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched = _append_winners(batch.filter(F.col("kind") == "description"), f"{state}/feed", partition_by)
@@ -175,12 +227,7 @@ def clear_hours_stream(
         local_days = _around(touched, 1)
         current = current_feed(spark, f"{state}/feed", _around(touched, 2))
         local = _localized_feed(current, zones).filter(F.to_date("ts_local").isin(sorted(local_days)))
-        counts = local.groupBy(*_DAY_KEY).agg(
-            F.count(F.when(F.col("value") == condition, F.lit(1))).alias("clear_hours")
-        )
-        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{state}/days"
-        )
+        _append_version(count(local), first + batch_id, f"{state}/days")
 
     return _run(source, state, handle, every)
 
@@ -221,9 +268,7 @@ def on_time_hourly_stream(
         # hours without a valid value any more get a row as well: it replaces the former one
         hours = current.select("station", utc_hour("observed_at").alias("hour_utc")).distinct()
         hourly = hours.join(fd.hourly_temperatures(current), ["station", "hour_utc"], "left").fillna(0, ["n"])
-        hourly.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{state}/hours"
-        )
+        _append_version(hourly, batch_id, f"{state}/hours")
 
     return _run(source, state, handle, every)
 
@@ -262,30 +307,32 @@ def seasonal_partials_stream(
     a small aggregation over this table.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        temps = batch.filter(F.col("kind") == "temperature")
-        touched = _append_winners(temps, f"{state}/feed", partition_by)
-        if not touched:
-            return
-        local_days = _around(touched, 1)
-        current = current_feed(spark, f"{state}/feed", _around(touched, 2))
-        # values that are not valid (any more) count for nothing, but their days get a new row
-        local = _localized_feed(current, zones).filter(F.to_date("ts_local").isin(sorted(local_days)))
+    def sums(local: DataFrame) -> DataFrame:
         kelvin = parse_decimal("value")
         k = F.when(kelvin.between(*valid), kelvin).cast(EXACT_KELVIN)
         afternoon = F.col("hour").between(hours[0], hours[1])
         is_summer = afternoon & F.col("month").isin(list(summer))
         is_winter = afternoon & F.col("month").isin(list(winter))
-        partial = local.groupBy(*_DAY_KEY).agg(
+        return local.groupBy(*_DAY_KEY).agg(
             F.sum(F.when(is_summer, k)).alias("summer_sum"),
             F.count(F.when(is_summer, k)).alias("summer_n"),
             F.sum(F.when(is_winter, k)).alias("winter_sum"),
             F.count(F.when(is_winter, k)).alias("winter_n"),
         )
-        partial.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{state}/partials"
-        )
+
+    first = _follow_zones(zones, state, "partials", _PARTIAL_SCHEMA, sums)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        temps = batch.filter(F.col("kind") == "temperature")
+        touched = _append_winners(temps, f"{state}/feed", partition_by)
+        if not touched:
+            return
+        local_days = _around(touched, 1)
+        current = current_feed(spark, f"{state}/feed", _around(touched, 2))
+        # values that are not valid (any more) count for nothing, but their days get a new row
+        local = _localized_feed(current, zones).filter(F.to_date("ts_local").isin(sorted(local_days)))
+        _append_version(sums(local), first + batch_id, f"{state}/partials")
 
     return _run(source, state, handle, every)
 
