@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus.operators.joins import broadcast_if_small
-from nimbus.runtime import checkpoint_root
+
+# Spark cuts no smaller splits from a file by default (its cost of opening one).
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_OFFSET_BYTES = 300
 
 
 def read_wide_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -21,10 +24,10 @@ def read_wide_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     ``zipWithIndex``: rows are counted per file split, the counts are turned
     into running offsets over the (small) table of splits, and each row adds
     its position inside its split.  No file is ever pulled into one task, and
-    the text is not shuffled: the offsets (one row per split, counted when
-    this function is called) are broadcast after a size check.
+    the text is not shuffled: the offsets (one row per split) are broadcast
+    after a size check on the folder listing.  They are counted by the same
+    query that reads the lines, so both see the same splits.
     """
-    checkpoint_root(spark)
     raw = (
         spark.read.text(path)
         .select(
@@ -41,8 +44,10 @@ def read_wide_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
+    listing = spark.read.format("binaryFile").load(path).agg(F.count("path"), F.sum("length")).first()
+    n_splits = listing[0] + (listing[1] or 0) // _SMALLEST_SPLIT
     return (
-        raw.join(broadcast_if_small(offsets.checkpoint(eager=True)), ["file", "block"])
+        raw.join(broadcast_if_small(offsets, size=n_splits * _OFFSET_BYTES), ["file", "block"])
         .select(
             "file",
             (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
