@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.operators import climate as cl
 from nimbus.operators import feed as fd
 from nimbus.operators import persistence as ps
 from nimbus.operators import seasonal as sn
 from nimbus.operators import stations as st
 from nimbus.operators import wide
+from nimbus.operators.names import name_repairs
 from nimbus.runtime import folder_key, fresh_name, state_dir
 from nimbus.sources.sinks import write_result
 from nimbus.sources.tables import read_table
@@ -465,3 +467,36 @@ def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("description_hours", F.lit(0)).alias("description_hours"),
         F.coalesce("temperature_hours", F.lit(0)).alias("temperature_hours"),
     )
+
+
+def station_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known stations that unplaced header names probably mean, with the readings at stake."""
+    readings = _description_readings(spark, data_dir).select("station").unionAll(
+        wide.temperature_readings(_lines(spark, data_dir, "temperature")).select("station")
+    )
+    return name_repairs(unplaced_header_stations(spark, data_dir), _coords(spark, data_dir), readings)
+
+
+# --------------------------------------------------------------- climate
+
+
+def heat_waves(spark: SparkSession, data_dir: str, excess: float = 5.0, min_days: int = 3) -> DataFrame:
+    """Runs of days far warmer than is normal at the station in that month."""
+    return cl.heat_waves(_localized_temperatures(spark, data_dir), excess, min_days)
+
+
+def station_condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the description from hour to hour, per station and local month."""
+    return cl.condition_transitions(_localized_descriptions(spark, data_dir))
+
+
+def condition_temperature_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder than usual it is under each description."""
+    return cl.condition_temperature_effect(_localized_descriptions(spark, data_dir), _localized_temperatures(spark, data_dir))
+
+
+def complete_hourly_temperatures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write one hourly temperature series per station from files, feed and short interpolations."""
+    temperatures = wide.temperature_readings(_lines(spark, data_dir, "temperature"))
+    hours = cl.complete_hourly(temperatures, feed_hourly_temperatures(spark, data_dir))
+    return _written(hours, data_dir, "complete_hourly_temperatures", output)

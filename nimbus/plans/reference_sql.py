@@ -396,6 +396,79 @@ FULL OUTER JOIN (SELECT station, year, month, count(DISTINCT ts_utc) AS n FROM l
   ON d.station = t.station AND d.year = t.year AND d.month = t.month""")
 
 # job name -> reference statement
+
+# --- climate -------------------------------------------------------------
+
+HEAT_WAVES_SQL = _q(_TEMP + "," + _COORDS + "," + _LOC_TEMP + """,
+peaks AS (
+  SELECT station, CAST(ts_local AS DATE) AS date, max(kelvin) AS peak FROM loct
+  WHERE kelvin BETWEEN 173.15 AND 373.15 GROUP BY 1, 2),
+normals AS (SELECT station, month(date) AS m, avg(peak) AS normal FROM peaks GROUP BY 1, 2),
+hot AS (
+  SELECT p.station, date, peak, peak - normal AS above
+  FROM peaks p JOIN normals n ON n.station = p.station AND n.m = month(date) WHERE peak - normal >= 5),
+firsts AS (
+  SELECT * FROM hot h WHERE NOT EXISTS (SELECT 1 FROM hot b WHERE b.station = h.station AND b.date = h.date - 1)),
+runs AS (
+  SELECT h.*, (SELECT max(f.date) FROM firsts f WHERE f.station = h.station AND f.date <= h.date) AS first_date FROM hot h)""", """
+SELECT station, first_date, max(date) AS last_date, count(*) AS n_days, max(peak) AS peak_kelvin, avg(above) AS mean_excess
+FROM runs GROUP BY station, first_date HAVING count(*) >= 3""")
+
+_LAST_DESC = """
+ldesc AS (
+  SELECT * FROM locd QUALIFY row_number() OVER (PARTITION BY station, ts_utc ORDER BY file DESC, line_no DESC, pos DESC) = 1)"""
+
+CONDITION_CHANGES_SQL = _q(_DESC + "," + _COORDS + "," + _LOC_DESC + "," + _LAST_DESC, """
+SELECT b.station, b.year, b.month, count(*) AS pairs, count(*) FILTER (WHERE a.value <> b.value) AS changes,
+       count(*) FILTER (WHERE a.value <> b.value) / count(*) AS change_rate
+FROM ldesc a JOIN ldesc b ON b.station = a.station AND b.ts_utc = a.ts_utc + INTERVAL 1 HOUR
+GROUP BY b.station, b.year, b.month""")
+
+CONDITION_WARMTH_SQL = _q(_DESC + "," + _TEMP + "," + _COORDS + "," + _LOC_DESC + "," + _LOC_TEMP + "," + _LAST_DESC + """,
+ltemp AS (
+  SELECT * FROM loct WHERE kelvin BETWEEN 173.15 AND 373.15
+  QUALIFY row_number() OVER (PARTITION BY station, ts_utc ORDER BY file DESC, line_no DESC, pos DESC) = 1),
+pairs AS (
+  SELECT d.value, d.station, t.kelvin - avg(t.kelvin) OVER (PARTITION BY d.station, d.month, d.hour) AS departure
+  FROM ldesc d JOIN ltemp t ON t.station = d.station AND t.ts_utc = d.ts_utc)""", """
+SELECT value AS description, count(*) AS hours, count(DISTINCT station) AS stations, avg(departure) AS mean_departure
+FROM pairs GROUP BY value""")
+
+COMPLETE_HOURS_SQL = _q(_TEMP + "," + _LATEST + f""",
+fileh AS (
+  SELECT station, date_trunc('hour', ts_utc) AS hour_utc, kelvin FROM t_num WHERE kelvin BETWEEN 173.15 AND 373.15
+  QUALIFY row_number() OVER (PARTITION BY station, date_trunc('hour', ts_utc) ORDER BY file DESC, line_no DESC, pos DESC) = 1),
+feedh AS (
+  SELECT station, date_trunc('hour', timezone('UTC', observed_at)) AS hour_utc, avg(CAST(value AS DOUBLE)) AS mean_kelvin
+  FROM latest WHERE kind = 'temperature' AND regexp_full_match(value, '{_DEC_RE}')
+    AND CAST(value AS DOUBLE) BETWEEN 173.15 AND 373.15
+  GROUP BY 1, 2),
+known AS (
+  SELECT station, hour_utc, coalesce(kelvin, mean_kelvin) AS kelvin, CASE WHEN kelvin IS NULL THEN 'feed' ELSE 'file' END AS source
+  FROM fileh FULL JOIN feedh USING (station, hour_utc)),
+gaps AS (
+  SELECT *, lead(kelvin) OVER w AS later, date_diff('hour', hour_utc, lead(hour_utc) OVER w) AS step
+  FROM known WINDOW w AS (PARTITION BY station ORDER BY hour_utc))""", """
+SELECT station, hour_utc, kelvin, source FROM known
+UNION ALL
+SELECT station, hour_utc + to_hours(CAST(k AS INTEGER)), kelvin + (later - kelvin) * k / step, 'interpolated'
+FROM gaps, range(1, 4) AS r(k) WHERE step BETWEEN 2 AND 4 AND k < step""")
+
+NAME_REPAIRS_SQL = _q(_DESC + "," + _TEMP + "," + _COORDS + """,
+names AS (
+  SELECT DISTINCT unnest(names[2:]) AS header_name FROM (SELECT names FROM d_hdr UNION ALL SELECT names FROM t_hdr)),
+lost AS (SELECT header_name FROM names WHERE header_name NOT IN (SELECT station FROM coords)),
+matches AS (
+  SELECT header_name, station FROM lost JOIN coords
+    ON regexp_replace(trim(lower(nfc_normalize(header_name)), ' '), ' +', ' ', 'g')
+     = regexp_replace(trim(lower(nfc_normalize(station)), ' '), ' +', ' ', 'g')),
+cells AS (
+  SELECT station AS header_name FROM d_cells UNION ALL SELECT station FROM t_num WHERE kelvin IS NOT NULL)""", """
+SELECT header_name, station, count(*) OVER (PARTITION BY header_name) AS candidates,
+       (SELECT count(*) FROM cells c WHERE c.header_name = m.header_name) AS readings
+FROM matches m""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "file_headers": FILE_HEADER_NAMES_SQL,
     "duplicate_header_stations": REPEATED_HEADER_NAMES_SQL,
@@ -441,4 +514,9 @@ REFERENCE_SQL: dict[str, str] = {
     "feed_station_gaps": FEED_OUTAGES_SQL,
     "description_value_counts": DESCRIPTION_SPELLINGS_SQL,
     "station_month_coverage": MONTH_COVERAGE_SQL,
+    "heat_waves": HEAT_WAVES_SQL,
+    "station_condition_transitions": CONDITION_CHANGES_SQL,
+    "condition_temperature_effect": CONDITION_WARMTH_SQL,
+    "complete_hourly_temperatures": COMPLETE_HOURS_SQL,
+    "station_name_repairs": NAME_REPAIRS_SQL,
 }
