@@ -24,6 +24,9 @@ version; when a station was inserted, changed or removed, a new snapshot is
 written and then committed together with the merged input positions.  New
 input rows that change nothing are committed as well, on the former snapshot.
 The stored table is the snapshot of the highest merge number.
+
+The jobs over a data folder keep their tables below the session's checkpoint
+folder, or in ``state`` if given.
 """
 
 from __future__ import annotations
@@ -153,16 +156,16 @@ def ingested_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     return per_file.groupBy("station").agg(F.sum("rejected").alias("rejected"))
 
 
-def incremental_description_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_description_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Ingest newly arrived description files; return the readings table."""
-    table_dir = state_dir(spark, "ingest", folder_key(data_dir), "description")
+    table_dir = state or state_dir(spark, "ingest", folder_key(data_dir), "description")
     ingest_new_files(read_table(spark, data_dir, "description_lines"), table_dir, "description")
     return ingested_readings(spark, table_dir, "description")
 
 
-def incremental_temperature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_temperature_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Ingest newly arrived temperature files; return the temperature table."""
-    table_dir = state_dir(spark, "ingest", folder_key(data_dir), "temperature")
+    table_dir = state or state_dir(spark, "ingest", folder_key(data_dir), "temperature")
     ingest_new_files(read_table(spark, data_dir, "temperature_lines"), table_dir, "temperature")
     return ingested_readings(spark, table_dir, "temperature")
 
@@ -235,9 +238,9 @@ def merge_station_dimension(
     return changes
 
 
-def station_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_dimension_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Merge the data folder's inputs into the stored dimension; return it."""
-    table_dir = state_dir(spark, "dimension", folder_key(data_dir))
+    table_dir = state or state_dir(spark, "dimension", folder_key(data_dir))
     merge_station_dimension(
         read_table(spark, data_dir, "city_attributes"),
         read_table(spark, data_dir, "zone_anchors"),

@@ -6,16 +6,15 @@ left off.  Every micro-batch goes through ``foreachBatch`` in two steps:
 
 1. **Upsert into the keyed feed table.**  The batch is reduced to one
    winner per observation ``(station, observed_at, kind)`` and appended to
-   the feed table, partitioned by the UTC month (or, for large feeds, the
-   UTC date) of the observation.  The
-   current value of a key is the maximum ``(received_at, value)`` over all
+   the feed table, partitioned by the UTC date (or, for small feeds, the
+   UTC month) of the observation.  The current value of a key is the maximum ``(received_at, value)`` over all
    its stored rows, so the table is merged on read: re-running a batch after
    a failure only appends rows that change nothing, and batch boundaries or
    arrival order never change the answer.  Late rows of any delay are kept.
 
 2. **Refresh the derived view for what the batch touched.**  Only the days
-   (or hours) that received rows are recomputed, from the feed table's
-   partitions around them, and appended with the batch id.  A view row's
+   (or hours) around received rows are recomputed, for the stations of the
+   batch alone, from the feed table's partitions around them, and appended with the batch id.  A view row's
    current version is the one of the largest batch id; a replayed batch
    writes the same values again.
 
@@ -25,6 +24,7 @@ the whole feed table, and outrank all rows written before.
 
 No state store and no watermark are needed, because the feed table itself
 holds the state; each refresh reads the partitions around the touched dates, not the table.
+:func:`compact` writes the tables anew with their current rows only.
 """
 
 from __future__ import annotations
@@ -40,10 +40,11 @@ from pyspark.sql.utils import AnalysisException
 from nimbus.functions.text import parse_decimal
 from nimbus.functions.time import utc_hour, utc_wall_clock
 from nimbus.operators import feed as fd
+from nimbus.operators.joins import broadcast_if_small
 from nimbus.operators.localize import localize
 from nimbus.operators.seasonal import EXACT_KELVIN, exact_mean
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
-from nimbus.runtime import checkpoint_root
+from nimbus.runtime import checkpoint_root, fresh_name
 from nimbus.sources.tables import TABLE_SCHEMAS
 
 FEED_SCHEMA = TABLE_SCHEMAS["station_feed"]
@@ -76,24 +77,40 @@ def _run(
     return writer.trigger(processingTime=every).start()
 
 
-# Partition column of the feed table: "obs_month" keeps few files for small
-# feeds; "obs_date" makes each refresh read only the touched days, which is
-# what a large feed needs.  Readers prune on both, so either layout reads.
-PARTITIONS = ("obs_month", "obs_date")
+# Partition column of the feed table: "obs_date" makes each refresh read only
+# the touched days; "obs_month" keeps few files for small feeds.  Readers
+# prune on both, so either layout reads.
+PARTITIONS = ("obs_date", "obs_month")
 
+_COMPACTED_SCHEMA = "name string, number bigint, folder string"
 
-def _append_winners(batch: DataFrame, log_dir: str, partition_by: str = "obs_month") -> list[dt.date]:
-    """Upsert step; returns the UTC dates the batch touched (bounded by the calendar)."""
+
+def _table(spark: SparkSession, state: str, name: str) -> str:
+    """The folder that holds table ``name``: that of its last compaction, if any."""
+    done = _read_results(spark, f"{state}/compactions", _COMPACTED_SCHEMA).filter(F.col("name") == name)
+    last = done.orderBy(F.col("number").desc(), "folder").first()
+    return f"{state}/{last['folder'] if last else name}"
+
+
+def _write_winners(winners: DataFrame, log_dir: str, partition_by: str) -> None:
+    """Append with few files per partition; a busy date is split."""
+    winners.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(log_dir)
+
+
+def _append_winners(batch: DataFrame, log_dir: str, partition_by: str) -> tuple[list[dt.date], DataFrame]:
+    """Upsert step; returns the UTC dates (bounded by the calendar) and the stations the batch touched."""
     if partition_by not in PARTITIONS:
         raise ValueError(f"partition_by must be one of {PARTITIONS}")
-    winners = (
-        fd.latest_readings(batch)
-        .withColumn("obs_date", F.to_date(utc_wall_clock("observed_at")))
-        .withColumn("obs_month", F.trunc("obs_date", "month"))
+    winners = _dated(fd.latest_readings(batch)).checkpoint(eager=True)
+    _write_winners(winners, log_dir, partition_by)
+    dates = sorted(r["obs_date"] for r in winners.select("obs_date").distinct().collect())
+    return dates, winners.select("station").distinct()
+
+
+def _dated(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("obs_date", F.to_date(utc_wall_clock("observed_at"))).withColumn(
+        "obs_month", F.trunc("obs_date", "month")
     )
-    winners = winners.checkpoint(eager=True)
-    winners.write.mode("append").partitionBy(partition_by).parquet(log_dir)
-    return sorted(r["obs_date"] for r in winners.select("obs_date").distinct().collect())
 
 
 def _log_rows(spark: SparkSession, log_dir: str, dates: set[dt.date] | None = None) -> DataFrame:
@@ -107,18 +124,24 @@ def _log_rows(spark: SparkSession, log_dir: str, dates: set[dt.date] | None = No
     return log
 
 
-def current_feed(spark: SparkSession, log_dir: str, dates: set[dt.date] | None = None) -> DataFrame:
-    """The keyed feed table: current value per observation."""
-    return fd.latest_readings(_log_rows(spark, log_dir, dates).drop("obs_date", "obs_month"))
+def current_feed(
+    spark: SparkSession, log_dir: str, dates: set[dt.date] | None = None, stations: DataFrame | None = None
+) -> DataFrame:
+    """The keyed feed table: current value per observation, of some dates and stations if given."""
+    rows = _log_rows(spark, log_dir, dates).drop("obs_date", "obs_month")
+    if stations is not None:
+        rows = rows.join(broadcast_if_small(stations), "station", "left_semi")
+    return fd.latest_readings(rows)
 
 
 def _around(days: list[dt.date], margin: int) -> set[dt.date]:
     return {d + dt.timedelta(days=k) for d in days for k in range(-margin, margin + 1)}
 
 
-def _latest_version(results: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    best = F.max(F.struct("batch_id", *values)).alias("v")
-    return results.groupBy(*key).agg(best).select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
+def _latest_version(results: DataFrame, key: list[str]) -> DataFrame:
+    """The row of the largest batch id for each key."""
+    values = [c for c in results.columns if c not in key and c != "batch_id"]
+    return results.groupBy(*key).agg(F.max(F.struct("batch_id", *values)).alias("v")).select(*key, *[f"v.{c}" for c in values], "v.batch_id")
 
 
 def _read_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -152,12 +175,12 @@ def _follow_zones(
     if changed.isEmpty():
         return (last or 0) * _ZONE_VERSION
     version = (last or 0) + 1
-    feed = current_feed(spark, f"{state}/feed")
+    feed = current_feed(spark, _table(spark, state, "feed"))
     fresh = summarise(_localized_feed(feed, changed.filter(F.col("tz").isNotNull())))
-    former = _read_results(spark, f"{state}/{table}", schema).join(changed, "station", "left_semi")
+    former = _read_results(spark, _table(spark, state, table), schema).join(changed, "station", "left_semi")
     days = former.select(*_DAY_KEY).distinct().join(fresh, _DAY_KEY, "full_outer")
     counts = [c for c, kind in fresh.dtypes if kind == "bigint"]
-    _append_version(days.fillna(0, counts), version * _ZONE_VERSION, f"{state}/{table}")
+    _append_version(days.fillna(0, counts), version * _ZONE_VERSION, _table(spark, state, table))
     both.select("station", F.col("tz").alias("old_tz"), F.lit(version).cast("bigint").alias("version")).coalesce(
         1
     ).write.mode("append").parquet(f"{state}/zones")
@@ -176,19 +199,19 @@ def _localized_feed(current: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def upsert_stream(
-    source: DataFrame, state: str, every: str | None = None, partition_by: str = "obs_month"
+    source: DataFrame, state: str, every: str | None = None, partition_by: str = "obs_date"
 ) -> StreamingQuery | None:
     """Merge every arriving batch into the keyed feed table under ``state``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_winners(batch, f"{state}/feed", partition_by)
+        _append_winners(batch, _table(batch.sparkSession, state, "feed"), partition_by)
 
     return _run(source, state, handle, every)
 
 
 def upserted_feed(spark: SparkSession, state: str) -> DataFrame:
     """The keyed table of current observation values."""
-    return current_feed(spark, f"{state}/feed")
+    return current_feed(spark, _table(spark, state, "feed"))
 
 
 # ----------------------------------------------------- clear hours per day
@@ -203,7 +226,7 @@ def clear_hours_stream(
     state: str,
     condition: str = CLEAR_SKY,
     every: str | None = None,
-    partition_by: str = "obs_month",
+    partition_by: str = "obs_date",
 ) -> StreamingQuery | None:
     """Keep clear-reading counts per station and local day up to date.
 
@@ -221,25 +244,27 @@ def clear_hours_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = _append_winners(batch.filter(F.col("kind") == "description"), f"{state}/feed", partition_by)
+        log_dir = _table(spark, state, "feed")
+        touched, stations = _append_winners(batch.filter(F.col("kind") == "description"), log_dir, partition_by)
         if not touched:
             return
         local_days = _around(touched, 1)
-        current = current_feed(spark, f"{state}/feed", _around(touched, 2))
+        current = current_feed(spark, log_dir, _around(touched, 2), stations)
         local = _localized_feed(current, zones).filter(F.to_date("ts_local").isin(sorted(local_days)))
-        _append_version(count(local), first + batch_id, f"{state}/days")
+        _append_version(count(local), first + batch_id, _table(spark, state, "days"))
 
     return _run(source, state, handle, every)
 
 
 def clear_hours_view(spark: SparkSession, state: str, min_hours: int = 18) -> DataFrame:
     """Current ``station, year, month, day, clear_hours`` with at least ``min_hours``."""
-    days = _latest_version(_read_results(spark, f"{state}/days", _DAYS_SCHEMA), _DAY_KEY, ["clear_hours"])
+    days = _latest_version(_read_results(spark, _table(spark, state, "days"), _DAYS_SCHEMA), _DAY_KEY).drop("batch_id")
     return days.filter(F.col("clear_hours") >= min_hours)
 
 
 # ---------------------------------------------- on-time hourly temperatures
 
+_HOUR_KEY = ["station", "hour_utc"]
 _HOUR_SCHEMA = "station string, hour_utc timestamp_ntz, n bigint, mean_kelvin double, batch_id bigint"
 
 
@@ -248,7 +273,7 @@ def on_time_hourly_stream(
     state: str,
     max_delay_seconds: float = 7200.0,
     every: str | None = None,
-    partition_by: str = "obs_month",
+    partition_by: str = "obs_date",
 ) -> StreamingQuery | None:
     """Hourly mean temperatures from rows received at most two hours late.
 
@@ -261,24 +286,23 @@ def on_time_hourly_stream(
         on_time = batch.filter(F.col("kind") == "temperature").filter(
             fd.delay_seconds(batch) <= max_delay_seconds
         )
-        touched = _append_winners(on_time, f"{state}/feed", partition_by)
+        log_dir = _table(spark, state, "feed")
+        touched, stations = _append_winners(on_time, log_dir, partition_by)
         if not touched:
             return
-        current = current_feed(spark, f"{state}/feed", set(touched))
+        current = current_feed(spark, log_dir, set(touched), stations)
         # hours without a valid value any more get a row as well: it replaces the former one
         hours = current.select("station", utc_hour("observed_at").alias("hour_utc")).distinct()
         hourly = hours.join(fd.hourly_temperatures(current), ["station", "hour_utc"], "left").fillna(0, ["n"])
-        _append_version(hourly, batch_id, f"{state}/hours")
+        _append_version(hourly, batch_id, _table(spark, state, "hours"))
 
     return _run(source, state, handle, every)
 
 
 def on_time_hourly_view(spark: SparkSession, state: str) -> DataFrame:
     """Current ``station, hour_utc, n, mean_kelvin``."""
-    hours = _latest_version(
-        _read_results(spark, f"{state}/hours", _HOUR_SCHEMA), ["station", "hour_utc"], ["n", "mean_kelvin"]
-    )
-    return hours.filter(F.col("n") > 0)
+    hours = _latest_version(_read_results(spark, _table(spark, state, "hours"), _HOUR_SCHEMA), _HOUR_KEY)
+    return hours.filter(F.col("n") > 0).drop("batch_id")
 
 
 # ------------------------------------------------- seasonal partial sums
@@ -299,7 +323,7 @@ def seasonal_partials_stream(
     hours: tuple[int, int] = (12, 15),
     valid: tuple[float, float] = (KELVIN_MIN, KELVIN_MAX),
     every: str | None = None,
-    partition_by: str = "obs_month",
+    partition_by: str = "obs_date",
 ) -> StreamingQuery | None:
     """Per station and local day: sums and counts of kept afternoon kelvin.
 
@@ -325,21 +349,22 @@ def seasonal_partials_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         temps = batch.filter(F.col("kind") == "temperature")
-        touched = _append_winners(temps, f"{state}/feed", partition_by)
+        log_dir = _table(spark, state, "feed")
+        touched, stations = _append_winners(temps, log_dir, partition_by)
         if not touched:
             return
         local_days = _around(touched, 1)
-        current = current_feed(spark, f"{state}/feed", _around(touched, 2))
+        current = current_feed(spark, log_dir, _around(touched, 2), stations)
         # values that are not valid (any more) count for nothing, but their days get a new row
         local = _localized_feed(current, zones).filter(F.to_date("ts_local").isin(sorted(local_days)))
-        _append_version(sums(local), first + batch_id, f"{state}/partials")
+        _append_version(sums(local), first + batch_id, _table(spark, state, "partials"))
 
     return _run(source, state, handle, every)
 
 
 def seasonal_means_view(spark: SparkSession, state: str) -> DataFrame:
     """``station, year, summer_mean, summer_n, winter_mean, winter_n, diff``."""
-    days = _latest_version(_read_results(spark, f"{state}/partials", _PARTIAL_SCHEMA), _DAY_KEY, _PARTIALS)
+    days = _latest_version(_read_results(spark, _table(spark, state, "partials"), _PARTIAL_SCHEMA), _DAY_KEY)
     sums = days.groupBy("station", "year").agg(
         *[F.sum(c).alias(c) for c in _PARTIALS]
     ).filter((F.col("summer_n") + F.col("winter_n")) > 0)
@@ -353,3 +378,32 @@ def seasonal_means_view(spark: SparkSession, state: str) -> DataFrame:
         "winter_n",
         (summer_mean - winter_mean).alias("diff"),
     )
+
+
+# ----------------------------------------------------------- compaction
+
+
+def compact(spark: SparkSession, state: str, partition_by: str = "obs_date") -> None:
+    """Write the tables under ``state`` anew, with their current rows in few files.
+
+    To be run while no stream uses ``state``.  Each table moves to a new
+    folder once that is complete; the former folder stays, for a lifecycle
+    rule to remove.  ``partition_by`` is that of the later runs.
+    """
+    views = {"days": (_DAYS_SCHEMA, _DAY_KEY), "hours": (_HOUR_SCHEMA, _HOUR_KEY), "partials": (_PARTIAL_SCHEMA, _DAY_KEY)}
+    for name in ("feed", *views):
+        folder = fresh_name(name)
+        if name == "feed":
+            rows = current_feed(spark, _table(spark, state, name))
+        else:
+            schema, key = views[name]
+            rows = _latest_version(_read_results(spark, _table(spark, state, name), schema), key)
+        if rows.isEmpty():
+            continue
+        if name == "feed":
+            _write_winners(_dated(rows), f"{state}/{folder}", partition_by)
+        else:
+            rows.write.parquet(f"{state}/{folder}")
+        number = _read_results(spark, f"{state}/compactions", _COMPACTED_SCHEMA).count() + 1
+        log = spark.createDataFrame([(name, number, folder)], _COMPACTED_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{state}/compactions")

@@ -159,3 +159,29 @@ def test_clear_hours_on_odd_tables(spark, odd, scratch):
     loc = localize(latest.withColumn("ts_utc", utc_wall_clock("observed_at")), zones)
     expected = ps.qualifying_days(loc).select(*ps.DAY_KEY, F.col("hours").alias("clear_hours"))
     assert_same_rows(sf.clear_hours_view(spark, state).collect(), expected.collect())
+
+
+def test_compacted_state_gives_the_same_views_and_goes_on(spark, scratch):
+    # made-up deliveries: station A is corrected after the compaction, B is not touched again
+    at = dt.datetime(2017, 7, 1, 12)
+    zones = spark.createDataFrame([("A", "UTC"), ("B", "UTC")], "station string, tz string")
+
+    def deliver(k, rows):
+        rows = [(s, at, "temperature", v, at + dt.timedelta(minutes=k)) for s, v in rows]
+        spark.createDataFrame(rows, TABLE_SCHEMAS["station_feed"]).coalesce(1).write.parquet(f"{scratch}/in/d{k}")
+        sf.on_time_hourly_stream(sf.feed_stream(spark, f"{scratch}/in/*"), f"{scratch}/hours")
+        sf.seasonal_partials_stream(sf.feed_stream(spark, f"{scratch}/in/*"), zones, f"{scratch}/days")
+
+    def views():
+        hours = {r["station"]: r["mean_kelvin"] for r in sf.on_time_hourly_view(spark, f"{scratch}/hours").collect()}
+        assert hours == {r["station"]: r["summer_mean"] for r in sf.seasonal_means_view(spark, f"{scratch}/days").collect()}
+        return hours
+
+    deliver(0, [("A", "300"), ("B", "290")])
+    deliver(1, [("A", "301")])
+    for state in ("hours", "days"):
+        sf.compact(spark, f"{scratch}/{state}")
+        assert sf.upserted_feed(spark, f"{scratch}/{state}").count() == 2
+    assert views() == {"A": 301.0, "B": 290.0}
+    deliver(2, [("A", "302")])
+    assert views() == {"A": 302.0, "B": 290.0}
