@@ -7,7 +7,7 @@ rules, the most specific first.  Built-in column expressions only.
 
 from __future__ import annotations
 
-from re import sub
+from re import escape, finditer, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +61,22 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 
+def _unbroken(forms: list[str]) -> str:
+    """Pattern for the blanks inside a known sentence that would otherwise end it, as after ``SPDX-License-Identifier:``."""
+    inside = [f"(?<={escape(s[:m.start()])})\\s+{escape(s[m.end():])}" for s in forms for m in finditer(r"(?<=[.:;!?])\s+", s)]
+    return f"(?i:{'|'.join(['(?!)', *inside])})(?=[.:;!?]\\s|[^\\p{{L}}\\p{{N}}\\n]*(?:\\n|\\z))"
+
+
 def with_licences(docs: DataFrame, text: str = "text", sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """``docs`` with the licence notices found in each text.
 
     A sentence ends at a full stop, colon, semicolon, exclamation or question
-    mark before a blank, at an empty line or at the end.  A sentence may run
-    over several lines; each of its lines counts as well where the whole
-    isn't known.  Adds ``sentence_ids`` (known sentences in order),
-    ``licences`` (one per match of a rule, by the order of the rules) and
-    ``unmatched`` (known sentences that no rule used).  All are empty for
-    null, empty and other texts.
+    mark before a blank, at an empty line or at the end, but not inside a
+    known sentence.  A sentence may run over several lines; each of its lines
+    counts as well where the whole isn't known.  Adds ``sentence_ids`` (known
+    sentences in order), ``licences`` (one per match of a rule, by the order
+    of the rules) and ``unmatched`` (known sentences that no rule used).  All
+    are empty for null, empty and other texts.
     """
     known = {sub("[^a-z0-9]+", " ", s.lower()).strip(): name for name, forms in sentences.items() for s in forms}
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
@@ -84,7 +90,8 @@ def with_licences(docs: DataFrame, text: str = "text", sentences: dict[str, list
         whole = F.when(in_reach(sentence), found(sentence))
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
-    parts = F.split(F.col(text), r"(?<=[.:;!?])\s+|\n\s*\n")
+    unbroken = _unbroken([s for forms in sentences.values() for s in forms])
+    parts = F.split(F.col(text), rf"(?<=[.:;!?])(?!{unbroken})\s+|\n\s*\n")
     names = F.array_compact(F.flatten(F.transform(parts, ids)))
     sequence = F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(","))
     patterns = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit("".join(f",{s}," for s in used)).alias("used")) for licence, used in rules])

@@ -18,6 +18,18 @@ def test_every_rule_over_wrapped_lines(spark):
         assert got == (used, [licence], [])
 
 
+def test_every_form_of_every_sentence(spark):
+    forms = [(name, form) for name, known in SENTENCES.items() for form in known]
+    for text in ("{}", "{}.", "Some code\n// {}\nint x;", "/* {} */\n\nAnd after.", "Some words. {}. And after."):
+        got = found(spark, [text.format(form) for _, form in forms])
+        assert [ids for ids, _, _ in got] == [[name] for name, _ in forms]
+
+
+def test_identifier_before_other_words(spark):
+    got = found(spark, ["SPDX-License-Identifier: MIT License", "SPDX-License-Identifier: MIT-0", "spdx-license-identifier:  mit"])
+    assert [licences for _, licences, _ in got] == [["MIT"], [], ["MIT"]]
+
+
 def test_order_repeats_and_odd_texts(spark):
     name = lambda s: SENTENCES[s][0]
     got = found(spark, [
