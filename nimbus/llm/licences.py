@@ -61,6 +61,10 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 
+# Lines without letters and digits, except between "at" and the web address that it announces.
+SEPARATOR = r"\n(?!(?=[^\p{L}\p{N}]{0,200}https?://)(?<=\bat[^\p{L}\p{N}]{1,40}))[^\p{L}\p{N}]*\n"
+
+
 def _unbroken(forms: list[str]) -> str:
     """Pattern for the blanks inside a known sentence that would otherwise end it, as after ``SPDX-License-Identifier:``."""
     inside = [f"(?<={escape(s[:m.start()])})\\s+{escape(s[m.end():])}" for s in forms for m in finditer(r"(?<=[.:;!?])\s+", s)]
@@ -71,8 +75,8 @@ def with_licences(docs: DataFrame, text: str = "text", sentences: dict[str, list
     """``docs`` with the licence notices found in each text.
 
     A sentence ends at a full stop, colon, semicolon, exclamation or question
-    mark before a blank, at an empty line or at the end, but not inside a
-    known sentence.  A sentence may run over several lines; each of its lines
+    mark before a blank, at a line without letters and digits (empty, or only
+    comment marks) or at the end, but not inside a known sentence.  A sentence may run over several lines; each of its lines
     counts as well where the whole isn't known.  Adds ``sentence_ids`` (known
     sentences in order), ``licences`` (one per match of a rule, by the order
     of the rules) and ``unmatched`` (known sentences that no rule used).  All
@@ -91,7 +95,7 @@ def with_licences(docs: DataFrame, text: str = "text", sentences: dict[str, list
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
     unbroken = _unbroken([s for forms in sentences.values() for s in forms])
-    parts = F.split(F.col(text), rf"(?<=[.:;!?])(?!{unbroken})\s+|\n\s*\n")
+    parts = F.split(F.col(text), rf"(?<=[.:;!?])(?!{unbroken})\s+|{SEPARATOR}")
     names = F.array_compact(F.flatten(F.transform(parts, ids)))
     sequence = F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(","))
     patterns = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit("".join(f",{s}," for s in used)).alias("used")) for licence, used in rules])

@@ -30,6 +30,21 @@ def test_identifier_before_other_words(spark):
     assert [licences for _, licences, _ in got] == [["MIT"], [], ["MIT"]]
 
 
+def test_headers_in_comment_blocks(spark):
+    # made-up owner
+    name = lambda s: SENTENCES[s][0].replace(" ", "\n", 3)
+    mit = ["mit-grant", "mit-notice", "no-warranty"]
+    apache = ["apache-named", "apache-comply", "apache-copy", "apache-warranty"]
+    address = SENTENCES["apache-copy"][0].replace(" http", "\n\n    http")
+    notices = [
+        f"Copyright (c) 2015 Foo Bar\n\n{name('mit-grant')}:\n\n{name('mit-notice')}.\n\n{name('no-warranty')}.",
+        f"Copyright 2015 Foo Bar\n\n{SENTENCES['apache-named'][1]};\n{name('apache-comply')}.\n{address}\n\n{name('apache-warranty')}.",
+    ]
+    for mark in ("", " * ", "# ", "//", "-- "):
+        got = found(spark, ["\n".join((mark + line).rstrip() for line in notice.split("\n")) for notice in notices])
+        assert got == [(mit, ["MIT"], []), (apache, ["Apache-2.0"], [])]
+
+
 def test_order_repeats_and_odd_texts(spark):
     name = lambda s: SENTENCES[s][0]
     got = found(spark, [
