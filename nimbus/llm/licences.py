@@ -84,14 +84,11 @@ def with_licences(docs: DataFrame, text: str = "text", sentences: dict[str, list
     """
     known = {sub("[^a-z0-9]+", " ", s.lower()).strip(): name for name, forms in sentences.items() for s in forms}
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    longest = max(map(len, known))
     found = lambda s: F.try_element_at(table, normalised(s))
-    # far longer than any notice with its line breaks and comment marks: not worth normalising
-    in_reach = lambda s: F.length(s) <= 4 * longest
 
     def ids(sentence: Column) -> Column:
         lines = F.when(F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), found)).otherwise(F.array(F.lit(None).cast("string")))
-        whole = F.when(in_reach(sentence), found(sentence))
+        whole = found(sentence)
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
     unbroken = _unbroken([s for forms in sentences.values() for s in forms])

@@ -45,6 +45,11 @@ def test_headers_in_comment_blocks(spark):
         assert got == [(mit, ["MIT"], []), (apache, ["Apache-2.0"], [])]
 
 
+def test_notice_with_wide_margins(spark):
+    grant, notice, warranty = (SENTENCES[s][0].replace(" ", "\n" + " " * 200 + "* ") for s in ("mit-grant", "mit-notice", "no-warranty"))
+    assert found(spark, [f"{grant}:\n{notice}.\n{warranty}."]) == [(["mit-grant", "mit-notice", "no-warranty"], ["MIT"], [])]
+
+
 def test_order_repeats_and_odd_texts(spark):
     name = lambda s: SENTENCES[s][0]
     got = found(spark, [
