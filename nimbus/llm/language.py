@@ -19,6 +19,8 @@ from nimbus.sources.tables import read_table
 NOT_LETTERS = frozenset(b for b in range(128) if not chr(b).isalpha())
 LONGEST = 5
 UNKNOWN = "und"
+# A letter is common where at least one in 10,000 letters is the same.
+COMMON = np.log(1e-4)
 
 
 class LanguageModel(NamedTuple):
@@ -45,8 +47,8 @@ def _key(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(hashes + np.uint64(length + 1) * np.uint64(0xA24BAED4963EE407))
 
 
-def _sequences(words: Words, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For lengths from ``LONGEST`` to 1: keys of the character sequences of the chosen words, and each one's word."""
+def _sequences(words: Words, chosen: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For lengths from ``longest`` to 1: keys of the character sequences of the chosen words, and each one's word."""
     sizes = words.ends[chosen] - words.starts[chosen]
     cuts = np.concatenate([[0], np.cumsum(sizes)])
     data = words.data[np.repeat(words.starts[chosen] - cuts[:-1], sizes) + np.arange(cuts[-1])]
@@ -54,7 +56,7 @@ def _sequences(words: Words, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarr
     chars = hash_ranges(data, begins, np.append(begins[1:], len(data)))
     offsets = np.searchsorted(begins, cuts)
     owner = np.repeat(np.arange(len(chosen)), np.diff(offsets))
-    for n in range(LONGEST, 0, -1):
+    for n in range(longest, 0, -1):
         inside = np.flatnonzero(whole(offsets, n))
         yield n, _key(window_hashes(Words(chars, begins, begins, offsets, data), n)[inside], n), owner[inside]
 
@@ -118,6 +120,20 @@ def _word_scores(model: LanguageModel, words: Words, first: np.ndarray) -> np.nd
     return scores
 
 
+def _common_letters(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Per text: the share of its letters that are common in a learned language."""
+    words = _letters(pc.replace_substring_regex(texts, r"[^\pL\pM]+", " "))
+    _, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+    if not len(first) or not model.languages:
+        return np.zeros(len(texts))
+    [(_, keys, owner)] = _sequences(words, first, 1)
+    at, known = model.find(keys)
+    common = known & (model.weights[at].max(axis=1) >= COMMON)
+    counts = np.stack([np.bincount(owner, x, len(first))[place] for x in (common, np.ones(len(owner)))])
+    sums = np.diff(np.concatenate([np.zeros((2, 1)), counts.cumsum(axis=1)], axis=1)[:, words.offsets])
+    return sums[0] / np.maximum(sums[1], 1)
+
+
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the most likely language of each text and a score from 0 to 1.
 
@@ -157,10 +173,19 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lan
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` (text, lang, ...) whose language can be told, with ``lang`` set to it.
 
-    The labels that ``docs`` has teach the model.  Texts without any letter go.
+    The labels that ``docs`` has teach the model.  Texts without any letter
+    go, and so do texts in a script that no learned language uses: those of
+    which fewer than half the letters are common in one.  Other languages in
+    a learned script are not told apart from the learned ones.
     """
     model = learn_languages(docs)
-    found = with_language(docs, model, lang="__lang", score="__score")
+
+    def familiar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                yield rows.filter(pa.array(_common_letters(model, rows.column("text")) >= 0.5))
+
+    found = with_language(docs.transform(map_batches, familiar, docs.schema), model, lang="__lang", score="__score")
     return found.where(F.col("__lang") != UNKNOWN).select(*[F.col("__lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 

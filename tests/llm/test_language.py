@@ -34,6 +34,21 @@ def test_odd_texts(spark):
     assert got[3] == ("und", 0.0) and got[6] == ("de", 0.5)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_documents_in_learned_languages_stay(spark, request, folder):
+    docs = read_table(spark, request.getfixturevalue(folder), "documents")
+    assert keep_known_languages(docs).count() == docs.where(r"text rlike '\\p{L}'").count()
+
+
+def test_texts_in_unknown_scripts_go(spark):
+    # made-up sentences
+    taught = [(k, text, lang) for k, (text, lang) in enumerate([("the cat — and “the dog”", "en"), ("der Hund — und die Katze", "de")] * 2)]
+    kept = [(10, "the end 😀😀😀😀😀😀😀😀😀😀", None), (11, "the cat and 東京", None)]
+    gone = [(20, "東京", None), (21, "Это — “кот” и собака", None), (22, "今日は東京で“晴れ”です。the を見る", None), (23, "12 %", None), (24, None, None)]
+    docs = spark.createDataFrame(taught + kept + gone, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in keep_known_languages(docs).collect()) == [0, 1, 2, 3, 10, 11]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert learn_languages(docs).languages == []
