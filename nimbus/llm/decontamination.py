@@ -213,22 +213,30 @@ def span_words(spans: str) -> F.Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
 
 
-def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, max_span: int = 9, max_coverage: float = 0.5, text: str = "text") -> DataFrame:
+def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, max_span: int = 9, max_coverage: float = 0.5, text: str = "text", least_item: int = 5) -> DataFrame:
     """``docs`` without text from test items.
 
-    Covered spans of more than ``max_span`` words are cut out of the text; a
-    document goes as a whole where spans cover more than ``max_coverage`` of
-    its words.  All other documents stay as they are, in all columns.
+    Covered spans of more than ``max_span`` words are cut out of the text, and
+    so are whole items that are shorter than a window but have ``least_item``
+    words; a document goes as a whole where spans cover more than
+    ``max_coverage`` of its words.  All other documents stay as they are, in
+    all columns.
     """
     marked = mark_overlap(docs, items, window, text, "__overlap")
+    n_words = F.size(F.array_remove(F.split("text", r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"), ""))
+    short = items.where(n_words.between(least_item, window - 1))
+    if short.isEmpty():
+        marked = marked.withColumn("__short", F.lit(None).cast(OVERLAP))
+    else:
+        marked = mark_overlap(marked, short, window, text, "__short")
     kept = marked.where(span_words("__overlap.spans") <= max_coverage * F.col("__overlap.n_words"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, text):
-                marks = rows.column("__overlap").to_pylist()
-                spans = [[s for s in m["spans"] if s["last"] - s["first"] > max_span] for m in marks]
-                rows = rows.drop_columns(["__overlap"])
+                marks = zip(rows.column("__overlap").to_pylist(), rows.column("__short").to_pylist(), strict=True)
+                spans = [[s for s in m["spans"] if s["last"] - s["first"] > max_span] + (x["spans"] if x else []) for m, x in marks]
+                rows = rows.drop_columns(["__overlap", "__short"])
                 hit = [k for k, s in enumerate(spans) if s]
                 if hit:
                     texts = rows.column(text)

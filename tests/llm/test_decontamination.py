@@ -83,3 +83,12 @@ def test_cut_and_drop(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     got = {r["doc_id"]: tuple(r)[1:] for r in remove_benchmark_text(frame, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
     assert got == {1: (f"{own}, The end", "en"), 3: (own, None), 4: (None, "en"), 5: ("", None)}
+
+
+def test_short_items_are_cut_whole(spark):
+    # made-up items and text
+    own = " ".join(f"w{k}" for k in range(30))
+    items = spark.createDataFrame([(1, "Who wrote this long book?"), (2, "yes or no"), (3, "or not")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{own} who wrote this long book {own}"), (2, f"{own} yes or no or not {own}"), (3, f"{own} wrote this long book"), (4, "Yes or no")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_benchmark_text(docs, items).collect()}
+    assert got == {1: f"{own} {own}", 2: f"{own} yes or no or not {own}", 3: f"{own} wrote this long book"}
