@@ -64,14 +64,16 @@ def _sequences(words: Words, chosen: np.ndarray, longest: int = LONGEST) -> Iter
 def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, least: int = 2) -> LanguageModel:
     """Learn from ``labelled`` (text, lang); rows without a text or language teach nothing.
 
-    About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of their content, which bounds the model whatever the corpus holds.
+    About ``texts_per_language`` different texts of each language are used,
+    each once, chosen by a hash of their content, which bounds the model
+    whatever the corpus holds.
     Words and sequences seen fewer than ``least`` times are left out.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.join(F.broadcast(sizes), "lang").where(share < texts_per_language / F.col("n")).select("text", "lang")
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(share < texts_per_language / F.col("n"))
+    sample = drawn.dropDuplicates(["lang", "hash"]).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

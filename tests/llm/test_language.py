@@ -49,6 +49,13 @@ def test_texts_in_unknown_scripts_go(spark):
     assert sorted(r["doc_id"] for r in keep_known_languages(docs).collect()) == [0, 1, 2, 3, 10, 11]
 
 
+def test_copies_teach_once(spark):
+    # made-up sentences
+    texts = [(f"the cat number {'abcdefghij'[k]} and the dog", "en") for k in range(10)]
+    once, often = (learn_languages(spark.createDataFrame(texts + texts[:1] * n, "text string, lang string"), texts_per_language=10) for n in (0, 50))
+    assert once.keys.tolist() == often.keys.tolist() and once.weights.tolist() == often.weights.tolist()
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert learn_languages(docs).languages == []
