@@ -27,6 +27,7 @@ from nimbus.llm.words import (
     window_hashes, without_words,
 )
 from nimbus.llm.storage import stored
+from nimbus.operators.joins import broadcast_if_small
 from nimbus.sources.tables import read_table
 
 
@@ -93,13 +94,15 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["window", "stretch", "bit", "copies"])
 
     every = texts.transform(map_batches, stretches, "anchor bigint, doc bigint, first int, n int, stretch bigint")
-    repeated = (
+    repeated = stored(
         every.groupBy("anchor")
         .agg(F.count("*").alias("places"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
         .where("places > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("open"))
+        .select("anchor", (F.col("low") != F.col("high")).alias("open")),
+        "repeated-anchors",
     )
-    candidates = stored(every.join(repeated, "anchor").drop("anchor"), "repeated-stretches")
+    # most anchors are unique: where the others are few enough, no stretch is shuffled again
+    candidates = stored(every.join(broadcast_if_small(repeated), "anchor").drop("anchor"), "repeated-stretches")
 
     # one place stands for all copies of a stretch
     unsettled = candidates.where("open").groupBy("stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "n")).alias("at"))

@@ -20,6 +20,7 @@ from nimbus.llm.files import open_fs
 from nimbus.llm.storage import stored
 
 BLOCK_TOKENS = 4 << 20
+OUTPUT_ROWS = 1 << 16
 
 
 def document_lengths(spark: SparkSession, files: Sequence[str], separator: int, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -66,14 +67,19 @@ def document_lengths(spark: SparkSession, files: Sequence[str], separator: int,
         (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"),
         F.lead("start").over(Window.partitionBy("file").orderBy("start")).isNull().alias("is_last"),
     )
-    end = F.col("start") + F.col("size")
-    tail = F.when(F.col("is_last") & (F.coalesce(F.try_element_at("ends", F.lit(-1)) + 1, F.col("open")) < end), F.array(end)).otherwise(F.array().cast("array<bigint>"))
-    rows = found.join(carried, ["file", "start"]).withColumn("all", F.concat("ends", tail))
-    begins = F.concat(F.array("open"), F.transform("ends", lambda e: e + 1))
-    return rows.select("file", "number", begins.alias("begins"), F.size("ends").alias("n"), F.posexplode("all").alias("k", "end")).select(
-        "file",
-        (F.col("number") + F.col("k")).alias("document"),
-        F.get("begins", F.col("k")).alias("first"),
-        (F.col("end") - F.get("begins", F.col("k"))).alias("n_tokens"),
-        (F.col("k") < F.col("n")).alias("closed"),
-    )
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                file, start, size, number, first, is_last = (batch.column(c)[row].as_py() for c in ("file", "start", "size", "number", "open", "is_last"))
+                ends = batch.column("ends")[row].values.to_numpy()
+                begins, closed = np.append(first, ends + 1), len(ends)
+                if is_last and begins[-1] < start + size:
+                    ends = np.append(ends, start + size)
+                for a in range(0, len(ends), OUTPUT_ROWS):
+                    b = min(len(ends), a + OUTPUT_ROWS)
+                    place = np.arange(a, b)
+                    columns = [pa.array([file] * (b - a)), pa.array(number + place), pa.array(begins[a:b]), pa.array(ends[a:b] - begins[a:b]), pa.array(place < closed)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["file", "document", "first", "n_tokens", "closed"])
+
+    rows = found.join(carried, ["file", "start"])
+    return rows.transform(map_batches, documents, "file string, document bigint, first bigint, n_tokens bigint, closed boolean")

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Vectors hold small integers.  An index block keeps, for each dimension, the
-vectors in segments of equal quantised value (their impact).  A query takes
-the segments of all dimensions in descending order of what they can add to a
-score, and stops once no vector outside its candidates can reach its k-th
-best score any more.  The candidates are then scored exactly.
+Vectors hold integers.  An index block keeps, for each dimension, the vectors
+in segments of nearly equal value.  A query takes the segments of all
+dimensions by how much they can add to or take from a score, the largest first,
+and stops once what is left can change the k best no more, but for a few
+vectors.  These are then scored exactly.
 """
 
 from __future__ import annotations
@@ -12,71 +12,82 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.batches import map_batches
 from nimbus.sources.tables import read_table
 
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 256
+BLOCK_VECTORS = 8192
+_LARGEST = (1 << 63) - 1
 
 
 class ImpactIndex:
     """Segments of one block of vectors (rows of ``values``)."""
 
-    def __init__(self, values: np.ndarray, width: int = 8):
+    def __init__(self, values: np.ndarray, segments: int = 64):
         self.values = values
-        levels = values // width
-        self.members, self.low, self.high, self.dimension = [], [], [], []
+        self.largest = max(map(abs, (int(values.max(initial=0)), int(values.min(initial=0)))))
+        self.members, low, high, dimension = [], [], [], []
+        width = max(1, 2 * self.largest // segments)
         for d in range(values.shape[1]):
-            order = np.argsort(levels[:, d], kind="stable")
-            cuts = np.flatnonzero(np.diff(levels[order, d])) + 1
+            order = np.argsort(values[:, d], kind="stable")
+            cuts = np.flatnonzero(np.diff(values[order, d] // width)) + 1
             for rows in np.split(order, cuts):
-                own = values[rows, d]
                 self.members.append(rows)
-                self.low.append(own.min())
-                self.high.append(own.max())
-                self.dimension.append(d)
-        self.low, self.high, self.dimension = np.array(self.low), np.array(self.high), np.array(self.dimension)
-
-    def search(self, query: np.ndarray, k: int, without: np.ndarray) -> np.ndarray:
-        """Rows that may be among the ``k`` best for ``query``, all ties included; ``without`` are no candidates."""
+                low.append(values[rows[0], d])
+                high.append(values[rows[-1], d])
+                dimension.append(d)
+        self.low, self.high, self.dimension = (np.array(x, dtype=np.int64) for x in (low, high, dimension))
+
+    def best(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> list[tuple[int, int]]:
+        """The ``k`` best (id, score) but for ``own``, ties to smaller ids."""
+        open_ones = np.flatnonzero(ids != own)
+        reach = self.largest * max(map(abs, (int(query.max(initial=0)), int(query.min(initial=0))))) * len(query)
+        if reach > _LARGEST // 4:
+            # too large for an index of longs: exact scores for all, cut to the range of a long
+            scores = np.clip(self.values[open_ones].astype(object) @ query.astype(object), -_LARGEST - 1, _LARGEST).astype(np.int64)
+            rows = open_ones
+        else:
+            rows = self.possible(query, k, open_ones)
+            scores = self.values[rows] @ query
+        first = np.lexsort((ids[rows], -np.maximum(scores, -_LARGEST)))[:k]
+        return list(zip(ids[rows[first]].tolist(), scores[first].tolist()))
+
+    def possible(self, query: np.ndarray, k: int, rows: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` that may be among the ``k`` best for ``query``, all ties included."""
+        if len(rows) <= k or not len(query):
+            return rows
         weight = query[self.dimension]
         most = np.maximum(weight * self.low, weight * self.high)
-        order = np.argsort(-most, kind="stable")
-        upper = np.zeros(len(self.values), dtype=np.int64)
-        checks = set(np.linspace(len(order) * 0.3, len(order), 12).astype(int).tolist()[:-1])
-        for step, segment in enumerate(order.tolist(), 1):
-            # only gains are added: a vector can't end above the sum of those
-            if most[segment] <= 0:
-                break
-            upper[self.members[segment]] += most[segment]
+        impact = np.maximum(np.abs(weight * self.low), np.abs(weight * self.high))
+        order = np.argsort(-impact, kind="stable")
+        upper, unread = np.zeros(len(self.values), dtype=np.int64), np.full(len(self.values), len(query))
+        checks = {int(len(order) * share) for share in (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)}
+        for step, (segment, gain) in enumerate(zip(order.tolist(), most[order].tolist())):
             if step in checks:
-                rest = most[order[step]] if step < len(order) else 0
-                bound = upper + max(0, rest) * len(query)
-                found = self._proven(query, k, without, upper, bound)
-                if found is not None:
+                # in each dimension not read yet a vector gains no more than the next segment can
+                found = self._proven(query, k, rows, upper + unread * impact[segment])
+                if len(found) <= max(4 * k, len(rows) // 32):
                     return found
-        return self._proven(query, k, without, upper, upper, final=True)
-
-    def _proven(self, query: np.ndarray, k: int, without: np.ndarray, upper: np.ndarray, bound: np.ndarray, final: bool = False) -> np.ndarray | None:
-        """Candidates whose bound reaches the k-th best exact score of the most promising, if they are few or must do."""
-        open_ones = np.ones(len(upper), dtype=bool)
-        open_ones[without] = False
-        rows = np.flatnonzero(open_ones)
-        if len(rows) <= k:
-            return rows
-        first = rows[np.argpartition(-upper[rows], min(4 * k, len(rows) - 1))[: 4 * k]]
-        least = np.partition(self.values[first] @ query, len(first) - k)[len(first) - k]
-        possible = rows[bound[rows] >= least]
-        return possible if final or len(possible) <= len(rows) // 8 else None
+            members = self.members[segment]
+            upper[members] += gain
+            unread[members] -= 1
+        return self._proven(query, k, rows, upper)
+
+    def _proven(self, query: np.ndarray, k: int, rows: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """Rows whose bound reaches the k-th best exact score of the most promising ones."""
+        n = min(4 * k, len(rows))
+        first = rows[np.argpartition(-bound[rows], n - 1)[:n]]
+        least = np.partition(self.values[first] @ query, n - k)[n - k]
+        return rows[bound[rows] >= least]
 
 
 def quantised(vector: Column) -> Column:
     """floor(256 * x) of each component; null for a vector that is null or has a null or non-finite component."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("int")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -85,40 +96,56 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``vectors`` and ``queries`` have ``vec_id`` and ``values`` (an array of
     integers).  A query's own id is no candidate; ties go to the smaller id;
     rows without an id or values take no part, and vectors are compared with
-    queries of their own length only.  Repeated ids give repeated rows.
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer
-    than ``k`` rows where there are fewer candidates.
-
-    Blocks of queries meet blocks of vectors; each such pair returns ``k``
-    rows per query at most.
+    queries of their own length only (two empty ones have a score of 0).
+    Scores beyond the range of a long count as its end.  Repeated ids give
+    repeated rows.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    ``score``; fewer than ``k`` rows where there are fewer candidates.
+
+    Vectors are dealt to blocks once, and every query goes to every block.  A
+    task reads the vectors of a block first, then its queries one by one; each
+    block returns ``k`` rows per query at most.
     """
-    usable = lambda df: df.where("vec_id is not null and values is not null").select("vec_id", "values", F.size("values").alias("length"))
+    usable = lambda df: df.where("vec_id is not null and values is not null").select(
+        F.col("vec_id").cast("long"), F.col("values").cast("array<bigint>"), F.size("values").alias("length")
+    )
     vectors, queries = usable(vectors), usable(queries)
     blocks = 1 + vectors.count() // BLOCK_VECTORS
-    groups = 1 + queries.count() // BLOCK_QUERIES
-    block, group = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.select("*", group.alias("group"), every(blocks).alias("block"))
-    right = vectors.select("*", every(groups).alias("group"), block.alias("block"))
-
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            ids = held["vec_id"].to_numpy()
-            index = ImpactIndex(np.stack(held["values"].to_numpy()).astype(np.int64))
-            for query_id, values in zip(asked["vec_id"], asked["values"]):
-                query = values.astype(np.int64)
-                rows = index.search(query, k, np.flatnonzero(ids == query_id))
-                scores = index.values[rows] @ query
-                best = np.lexsort((ids[rows], -scores))[:k]
-                out += [(query_id, i, s) for i, s in zip(ids[rows[best]].tolist(), scores[best].tolist())]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    keys = ["length", "group", "block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
-    ordered = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k)
+    held = vectors.select("*", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    asked = queries.select("*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    dealt = held.union(asked).repartition(blocks, "block").sortWithinPartitions("length", "block", "asks")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, index, ids, parts = None, None, None, []
+        for batch in batches:
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("length", "block"))))
+            numbers, asks = batch.column("vec_id").to_numpy(), batch.column("asks").to_pylist()
+            cuts = batch.column("values").value_lengths().to_numpy().cumsum()
+            flat, out, row = batch.column("values").flatten().to_numpy(), [], 0
+            while row < len(keys):
+                if keys[row] != key:
+                    key, index, parts = keys[row], None, []
+                start = cuts[row] - key[0]
+                if asks[row]:
+                    if index is None and parts:
+                        ids, index = np.concatenate([i for i, _ in parts]), ImpactIndex(np.concatenate([v for _, v in parts]))
+                    if index is not None:
+                        query = int(numbers[row])
+                        out += [(query, *found) for found in index.best(flat[start : cuts[row]], k, ids, query)]
+                    row += 1
+                else:
+                    end = row + 1
+                    while end < len(keys) and keys[end] == key and not asks[end]:
+                        end += 1
+                    parts.append((numbers[row:end], flat[start : cuts[end - 1]].reshape(end - row, key[0])))
+                    row = end
+            columns = zip(*out) if out else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+
+    found = dealt.transform(map_batches, search, "query_id bigint, vec_id bigint, score bigint")
+    # the complement turns the order of scores around without overflow
+    ordered = F.slice(F.sort_array(F.collect_list(F.struct(F.bitwise_not("score").alias("s"), "vec_id"))), 1, k)
     return found.groupBy("query_id").agg(ordered.alias("best")).select("query_id", F.posexplode("best").alias("at", "b")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), "b.vec_id", (-F.col("b.s")).alias("score")
+        "query_id", (F.col("at") + 1).alias("rank"), "b.vec_id", F.bitwise_not("b.s").alias("score")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nimbus.llm.batches import map_batches
 from nimbus.llm.files import new_file, open_fs
+from nimbus.llm.hot_keys import join_with_hot_keys
 from nimbus.llm.storage import shared_path, stored
 from nimbus.operators.joins import broadcast_if_small
 from nimbus.sources.tables import read_table
@@ -130,9 +131,12 @@ def stored_payloads(records: DataFrame) -> DataFrame:
     own = stored(
         records.select("id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("digest")), "records"
     )
+    # only revisits have to find a response; one response may have very many
+    revisits = own.where("refers_to is not null")
     originals = own.where("record_type = 'response'").select(F.col("id").alias("refers_to"), F.col("bytes").alias("full"), F.col("digest").alias("same")).dropDuplicates(["refers_to"])
-    return own.join(originals, "refers_to", "left").select(
-        "id", F.coalesce("bytes", "full").alias("payload_bytes"), F.coalesce("digest", "same").alias("payload_digest"), "record_type", "refers_to"
+    found = join_with_hot_keys(revisits, originals, "refers_to").select("id", "full", "same", "record_type", "refers_to")
+    return own.where("refers_to is null").select("id", "bytes", "digest", "record_type", "refers_to").union(found).toDF(
+        "id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

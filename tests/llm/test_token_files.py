@@ -42,3 +42,10 @@ def test_no_files_and_broken_file(spark, scratch):
         f.write(b"abc")
     with pytest.raises(Exception, match="whole number of ids"):
         document_lengths(spark, [f"{scratch}/odd.bin"], 1)
+
+
+def test_a_block_of_very_many_documents(spark, scratch):
+    n = 1_000_000
+    np.tile(np.array([5, 7], dtype="<u2"), n).tofile(f"{scratch}/short.bin")
+    got = document_lengths(spark, [f"{scratch}/short.bin"], 7).selectExpr("count(*)", "sum(n_tokens)", "max(document)", "sum(first)", "every(closed)").first()
+    assert tuple(got) == (n, n, n - 1, n * (n - 1), True)

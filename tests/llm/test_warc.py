@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from nimbus.llm.warc import archived_pages, read_archives, stored_payloads, write_archives
 from nimbus.sources.tables import read_table
 
@@ -48,3 +50,14 @@ def test_no_records(spark, scratch):
     records = spark.createDataFrame([], "id long, url string, payload binary")
     assert read_archives(spark, write_archives(records, f"file://{scratch}/none")).collect() == []
     assert read_archives(spark, []).collect() == []
+
+
+def test_rows_stay_spread_over_tasks(spark):
+    names = ["id", "record_type", "url", "refers_to", "payload"]
+    responses = spark.range(4000).selectExpr("id", "'response'", "'u'", "cast(null as bigint)", "encode(string(id), 'utf-8')").toDF(*names)
+    revisits = spark.range(4000, 8000).selectExpr("id", "'revisit'", "'u'", "7L", "cast(null as binary)").toDF(*names)
+    for records in (responses, responses.union(revisits)):
+        got = stored_payloads(records.repartition(8))
+        assert got.where("payload_bytes is null or payload_digest is null").isEmpty()
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == records.count() and max(sizes) < 0.4 * sum(sizes)
