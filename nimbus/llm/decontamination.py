@@ -8,6 +8,7 @@ text is shuffled.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -20,10 +21,11 @@ from pyspark.sql import types as T
 
 from nimbus.llm.batches import map_batches
 from nimbus.llm.words import NOT_ALPHANUMERIC, Words, as_strings, covered, slices, split_words, text_bytes, whole, widen, without_words
+from nimbus.runtime import fresh_name
 from nimbus.sources.tables import read_table
 
-# Bytes of item text in one automaton; more items make further passes.
-ITEM_BYTES = 16 << 20
+# Bytes of item text in one automaton, which takes some 25 times as much memory; more items make further passes.
+ITEM_BYTES = 8 << 20
 
 OVERLAP = "struct<n_words:bigint,longest:bigint,spans:array<struct<first:bigint,last:bigint>>,items:array<string>>"
 
@@ -36,52 +38,80 @@ class ItemAutomaton:
     """
 
     def __init__(self, items: list[tuple[str | None, list[int]]], size: int):
-        self.size, self.steps, self.link, self.length = size, [{}], [-1], [0]
+        self.size = size
+        # nearly all states have one step on; the further ones of the others are in `more`
+        self.word, self.step, self.more = array("Q"), array("i"), {}
+        self.link, self.length = array("i"), array("i")
+        self._state(0, -1, None, -1, 0)
         for _, words in items:
             last = 0
             for word in words:
                 last = self._append(last, word)
-        self.windows: dict[int, set[str]] = {}
+        self.names = [name for name, _ in items]
+        # nearly all windows are of one item; states with several have them in `shared`
+        self.owner, self.shared = array("i", [-1]) * len(self.link), {}
         self.short: dict[int, dict[int, set[str]]] = {}
-        for name, words in items:
+        for item, (name, words) in enumerate(items):
             for _, state, length in self.matches(words):
                 if length >= size:
-                    self.windows.setdefault(self._holding(state, size), set()).add(name)
+                    held = self._holding(state, size)
+                    if self.owner[held] < 0:
+                        self.owner[held] = item
+                    elif self.owner[held] != item:
+                        self.shared.setdefault(held, {self.owner[held]}).add(item)
             if 0 < len(words) < size:
                 self.short.setdefault(self._holding(state, len(words)), {}).setdefault(len(words), set()).add(name)
         self.shortest = min([size, *(len(words) for _, words in items if words)])
 
+    def _next(self, state: int, word: int) -> int:
+        """The state after one more word, or -1."""
+        if self.step[state] >= 0 and self.word[state] == word:
+            return self.step[state]
+        more = self.more.get(state)
+        return -1 if more is None else more.get(word, -1)
+
+    def _set(self, state: int, word: int, to: int) -> None:
+        if self.step[state] < 0 or self.word[state] == word:
+            self.word[state], self.step[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
     def _append(self, last: int, word: int) -> int:
-        known = self.steps[last].get(word)
-        if known is not None and self.length[known] == self.length[last] + 1:
-            return known
-        if known is not None:
-            return self._split(last, word, known)
-        new = self._state({}, 0, self.length[last] + 1)
-        while last >= 0 and word not in self.steps[last]:
-            self.steps[last][word] = new
+        known = self._next(last, word)
+        if known >= 0:
+            return known if self.length[known] == self.length[last] + 1 else self._split(last, word, known)
+        new = self._state(0, -1, None, 0, self.length[last] + 1)
+        while last >= 0 and self._next(last, word) < 0:
+            self._set(last, word, new)
             last = self.link[last]
         if last >= 0:
-            known = self.steps[last][word]
+            known = self._next(last, word)
             exact = self.length[known] == self.length[last] + 1
             self.link[new] = known if exact else self._split(last, word, known)
         return new
 
-    def _state(self, steps: dict[int, int], link: int, length: int) -> int:
-        self.steps.append(steps)
+    def _state(self, word: int, step: int, more: dict[int, int] | None, link: int, length: int) -> int:
+        self.word.append(word)
+        self.step.append(step)
         self.link.append(link)
         self.length.append(length)
-        return len(self.steps) - 1
+        if more is not None:
+            self.more[len(self.link) - 1] = dict(more)
+        return len(self.link) - 1
 
     def _split(self, last: int, word: int, known: int) -> int:
         """Give the shorter sequences of state ``known`` a state of their own."""
-        half = self._state(dict(self.steps[known]), self.link[known], self.length[last] + 1)
+        half = self._state(self.word[known], self.step[known], self.more.get(known), self.link[known], self.length[last] + 1)
         self.link[known] = half
-        while last >= 0 and self.steps[last].get(word) == known:
-            self.steps[last][word] = half
+        while last >= 0 and self._next(last, word) == known:
+            self._set(last, word, half)
             last = self.link[last]
         return half
 
+    def _items(self, state: int) -> set[str | None]:
+        """The items with a window that ends in ``state``."""
+        return {self.names[item] for item in self.shared.get(state, (self.owner[state],))}
+
     def _holding(self, state: int, length: int) -> int:
         """The state of the last ``length`` words of what ``state`` matches."""
         while self.length[self.link[state]] >= length:
@@ -92,11 +122,11 @@ class ItemAutomaton:
         """After each word: its position, the state and the longest matching length."""
         state = length = 0
         for at, word in enumerate(words):
-            while state and word not in self.steps[state]:
+            while (to := self._next(state, word)) < 0 and state:
                 state = self.link[state]
                 length = self.length[state]
-            if word in self.steps[state]:
-                state, length = self.steps[state][word], length + 1
+            if to >= 0:
+                state, length = to, length + 1
             yield at, state, length
 
     def find(self, words: list[int]) -> tuple[list[tuple[int, int]], set[str], int]:
@@ -105,7 +135,7 @@ class ItemAutomaton:
         for at, state, length in self.matches(words):
             if length >= self.size:
                 ranges.append((at + 1 - self.size, at + 1))
-                items |= self.windows[self._holding(state, self.size)]
+                items |= self._items(self._holding(state, self.size))
                 longest = max(longest, length)
             while self.short and state:
                 for size, names in self.short.get(state, {}).items():
@@ -142,13 +172,24 @@ def mark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, text: str
     return marked
 
 
+_built: dict[str, ItemAutomaton] = {}
+
+
+def _automaton(key: str, items: Words, names: list[str | None], window: int) -> ItemAutomaton:
+    """Built once per Python worker and set of items, not for each task."""
+    if key not in _built:
+        _built.clear()
+        _built[key] = ItemAutomaton([(name, items.hashes[a:b].tolist()) for name, a, b in zip(names, items.offsets, items.offsets[1:])], window)
+    return _built[key]
+
+
 def _marker(items: Words, names: list[str | None], window: int, text: str, out: str) -> Callable:
-    cut = items.offsets
+    key = fresh_name("items")
     known = np.unique(items.hashes)
-    pairs = np.unique(widen(items.hashes, 1, 2)[whole(cut, 2)])
+    pairs = np.unique(widen(items.hashes, 1, 2)[whole(items.offsets, 2)])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton([(name, items.hashes[cut[k] : cut[k + 1]].tolist()) for k, name in enumerate(names)], window)
+        automaton = _automaton(key, items, names, window)
         for batch in batches:
             for rows in slices(batch, text):
                 words = split_words(rows.column(text), NOT_ALPHANUMERIC, lower=True)

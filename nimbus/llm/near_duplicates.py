@@ -26,8 +26,8 @@ from nimbus.sources.tables import read_table
 
 # Table keys that one task makes.
 TASK_KEYS = 1_000_000
-# Members that one task compares with their pivot, and shingles on either side of a block of comparisons.
-STAR_MEMBERS = 512
+# Members that one task compares with their pivot, and their shingles; shingles on either side of a block of comparisons.
+STAR_MEMBERS, STAR_SHINGLES = 512, 1_000_000
 LEFT_SHINGLES, RIGHT_SHINGLES = 250_000, 2_000_000
 
 
@@ -56,7 +56,7 @@ def near_duplicates(
     candidates = stored(_candidates(nodes, groups * groups), "candidates")
 
     texts = texts.where("doc is not null")
-    links = stored(_confirm_stars(texts, candidates, shingle, percent), "confirmed").where("linked").select("a", "b")
+    links = stored(_confirm_stars(texts, nodes, candidates, shingle, percent), "confirmed").where("linked").select("a", "b")
     classes = stored(connected_components(links), "classes")
     more = stored(_confirm_rest(texts, nodes, candidates, classes, shingle, percent), "confirmed")
     joined = connected_components(more)
@@ -112,9 +112,14 @@ def _common(own: np.ndarray, others: np.ndarray, owner: np.ndarray, n: int) -> n
     return np.bincount(owner[at], minlength=n)
 
 
-def _confirm_stars(texts: DataFrame, candidates: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``candidates`` with ``linked``: are the two full sets similar enough?"""
-    sizes = candidates.groupBy("b").agg(F.ceil(F.count("*") / STAR_MEMBERS).alias("parts"))
+def _confirm_stars(texts: DataFrame, nodes: DataFrame, candidates: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``candidates`` with ``linked``: are the two full sets similar enough?
+
+    The members of a bucket are dealt to as many tasks as their number and the
+    length of their texts ask for.
+    """
+    sized = candidates.join(nodes.select(F.col("doc").alias("a"), "n"), "a")
+    sizes = sized.groupBy("b").agg(F.ceil(F.greatest(F.count("*") / STAR_MEMBERS, F.sum("n") / STAR_SHINGLES)).alias("parts"))
     parts = candidates.join(sizes, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("parts")).alias("part"))
     places = parts.select(F.col("a").alias("doc"), "b", "part").union(parts.select("b", "b", "part").distinct())
 

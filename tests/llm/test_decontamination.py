@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
-from nimbus.llm.decontamination import benchmark_overlap, mark_overlap, remove_benchmark_text
+from nimbus.llm.decontamination import ITEM_BYTES, ItemAutomaton, benchmark_overlap, mark_overlap, remove_benchmark_text
 from nimbus.sources.tables import read_table
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -92,3 +93,15 @@ def test_short_items_are_cut_whole(spark):
     docs = spark.createDataFrame([(1, f"{own} who wrote this long book {own}"), (2, f"{own} yes or no or not {own}"), (3, f"{own} wrote this long book"), (4, "Yes or no")], "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in remove_benchmark_text(docs, items).collect()}
     assert got == {1: f"{own} {own}", 2: f"{own} yes or no or not {own}", 3: f"{own} wrote this long book"}
+
+
+def test_memory_of_the_largest_part():
+    # made-up items of 500 kB in all; the automaton's size grows with them
+    dice, size = random.Random(1), 500_000
+    items = [(f"i{k}", [dice.randrange(1 << 60) if dice.random() < 0.3 else dice.randrange(2000) for _ in range(100)]) for k in range(size // 600)]
+    tracemalloc.start()
+    automaton = ItemAutomaton(items, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert automaton.find(items[5][1])[1] == {"i5"}
+    assert peak * (ITEM_BYTES / size) < 300 << 20
