@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbus.operators.joins import broadcast_if_small
 from nimbus.operators.seasonal import EXACT_KELVIN, exact_mean
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
 
@@ -104,6 +105,32 @@ def _hours_between(first: Column, last: Column) -> Column:
     return F.date_diff(F.to_date(last), F.to_date(first)) * 24 + F.hour(last) - F.hour(first)
 
 
+def hourly_from_files(temperatures: DataFrame) -> DataFrame:
+    """``station, hour_utc, kelvin``: the last delivered valid reading of each UTC hour."""
+    ts = F.col("ts_utc")
+    full_hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    return last_delivered(valid_kelvin(temperatures).withColumn("hour_utc", full_hour), "hour_utc", ["kelvin"])
+
+
+def country_months(localized: DataFrame, countries: DataFrame) -> DataFrame:
+    """Mean, spread and extremes of all valid readings of a country in each local month.
+
+    ``countries`` has ``station, country``; readings without a country are
+    left out.  Returns ``country, year, month, stations, readings,
+    mean_kelvin, stddev_kelvin, min_kelvin, max_kelvin``.
+    """
+    placed = broadcast_if_small(countries.filter("country is not null").select("station", "country"))
+    k = F.col("kelvin")
+    return valid_kelvin(localized).join(placed, "station").groupBy("country", "year", "month").agg(
+        F.count_distinct("station").alias("stations"),
+        F.count("*").alias("readings"),
+        F.avg(k).alias("mean_kelvin"),
+        F.stddev_pop(k).alias("stddev_kelvin"),
+        F.min(k).alias("min_kelvin"),
+        F.max(k).alias("max_kelvin"),
+    )
+
+
 def complete_hourly(temperatures: DataFrame, feed_hours: DataFrame, longest_gap: int = 3) -> DataFrame:
     """``station, hour_utc, kelvin, source``: one temperature per station and hour.
 
@@ -112,9 +139,7 @@ def complete_hourly(temperatures: DataFrame, feed_hours: DataFrame, longest_gap:
     missing hours in a row lie on the straight line between their neighbours;
     longer gaps stay open.
     """
-    ts = F.col("ts_utc")
-    full_hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    from_files = last_delivered(valid_kelvin(temperatures).withColumn("hour_utc", full_hour), "hour_utc", ["kelvin"])
+    from_files = hourly_from_files(temperatures)
     known = from_files.join(feed_hours.select("station", "hour_utc", "mean_kelvin"), ["station", "hour_utc"], "full_outer").select(
         "station",
         "hour_utc",

@@ -143,3 +143,28 @@ def station_gaps(feed: DataFrame) -> DataFrame:
         F.timestamp_add("HOUR", F.col("h") - 1, epoch).alias("gap_end"),
         gap_hours.cast("bigint").alias("missing_hours"),
     )
+
+
+def condition_at_temperature(latest: DataFrame) -> DataFrame:
+    """Each valid temperature with the description that held at that moment.
+
+    ``latest`` are current readings (:func:`latest_readings`).  The description
+    is the station's last one that is not empty, observed no later; both it and
+    ``age_seconds`` are NULL where there is none.  Returns ``station,
+    observed_at, kelvin, description, age_seconds``.
+
+    Readings are compared within a station's day; the last description of the
+    days before comes from a table of one row per station and day.  So a busy
+    station is spread over as many tasks as it has days.
+    """
+    day = F.floor(F.unix_micros("observed_at") / F.lit(86_400_000_000))
+    words = F.when((F.col("kind") == "description") & (F.col("value") != ""), F.struct("observed_at", "value"))
+    rows = latest.filter(F.col("kind").isin("temperature", "description")).select("station", "kind", "observed_at", "value", day.alias("day"), words.alias("said"))
+    days = rows.groupBy("station", "day").agg(F.max("said").alias("last"))
+    earlier = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("station", "day", F.max("last").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("station", "day").orderBy("observed_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    heard = rows.withColumn("held", F.max("said").over(so_far))
+    paired = valid_temperatures(heard).join(carried, ["station", "day"]).withColumn("held", F.coalesce("held", "carried"))
+    age = (F.unix_micros("observed_at") - F.unix_micros("held.observed_at")) / F.lit(1_000_000)
+    return paired.select("station", "observed_at", "kelvin", F.col("held.value").alias("description"), age.alias("age_seconds"))

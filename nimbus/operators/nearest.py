@@ -26,7 +26,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.operators.joins import broadcast_if_small
@@ -217,3 +217,52 @@ def _nearest_in_cells(
         .agg(F.array_sort(F.collect_set(carry[0])).alias("_tied"))
     )
     return best.join(ties, "_lk", "left")
+
+
+def nearest_k(points: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest other points of every point on the sphere, ties by name.
+
+    ``points`` has ``station`` (unique), ``lat`` and ``lon``.  Returns
+    ``station``, ``neighbour`` and ``distance`` (km); fewer rows per station
+    where there are fewer others.
+
+    Points at the same place share one search, and no more than ``k + 1`` of
+    them can be anybody's neighbours, so a crowded place adds no pairs.  Places
+    search the adjacent cells of a grid that fits the number of places; those
+    whose ``k`` nearest may lie farther away search again with larger cells.
+    """
+    points = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station", "lat", "lon")
+    checkpoint_root(points.sparkSession)
+    first = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("station"))
+    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
+    named = points.withColumn("at", first).filter(F.col("at") <= k + 1).select("*", x.alias("x"), y.alias("y"), z.alias("z")).checkpoint()
+    pending = named.filter("at = 1").select("lat", "lon", "x", "y", "z")
+    size = min(SPHERE_CELLS[-1], 2 * math.sqrt((k + 1) / max(1, pending.count())))
+    grid, found = ["cx", "cy", "cz"], None
+    while True:
+        last = size >= SPHERE_CELLS[-1]
+        theirs = named.select(
+            "station", F.col("lat").alias("their_lat"), F.col("lon").alias("their_lon"),
+            *[F.floor(F.col(c) / size).alias(g) for c, g in zip("xyz", grid)],
+        )
+        away = great_circle_km(F.col("lat"), F.col("lon"), F.col("their_lat"), F.col("their_lon"))
+        pairs = theirs.join(broadcast_if_small(_block(pending, ["x", "y", "z"], size, grid)), grid).withColumn("distance", away)
+        order = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("distance", "station"))
+        near = pairs.withColumn("order", order).filter(F.col("order") <= k + 1).groupBy("lat", "lon").agg(
+            F.sort_array(F.collect_list(F.struct("distance", "station"))).alias("near")
+        )
+        if not last:
+            reach = 2 * EARTH_RADIUS_KM * math.asin(min(size, 2.0) / 2)
+            near = near.filter((F.size("near") == k + 1) & (F.element_at("near", -1)["distance"] < reach))
+        near = near.checkpoint()
+        found = near if found is None else found.unionByName(near)
+        if last:
+            break
+        pending = pending.join(near, ["lat", "lon"], "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+        size = min(SPHERE_CELLS[-1], 4 * size)
+    others = F.slice(F.filter("near", lambda n: n["station"] != F.col("station")), 1, k)
+    return points.join(found, ["lat", "lon"]).select("station", F.explode(others).alias("n")).select(
+        "station", F.col("n.station").alias("neighbour"), F.col("n.distance").alias("distance")
+    )

@@ -105,7 +105,8 @@ def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFr
     hdr = broadcast_if_small(hdr, size=4 * measured_bytes(header_lines))
     fields = split_fields("line")
     joined = lines.join(hdr, "file", "left").withColumn("fields", fields)
-    ts = parse_utc(F.get(F.col("fields"), 0))
+    # not fields[0]: filters on the time are pushed into the scan, where nothing is split yet
+    ts = parse_utc(F.substring_index("line", ",", 1))
     n_line = F.size("fields")
     reason = (
         F.when(F.col("line") == "", F.lit("blank"))
@@ -135,33 +136,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     and long lines still yield readings; lines with an unparsable time yield
     none.
     """
-    return quarantine_of(classified_lines(lines))
-
-
-def quarantine_of(classified: DataFrame) -> DataFrame:
-    """Quarantine report from already classified lines."""
-    return classified.filter(~F.col("is_header") & F.col("reason").isNotNull()).select(
+    return classified_lines(lines).filter(~F.col("is_header") & F.col("reason").isNotNull()).select(
         "file", "line_no", "reason", "line"
     )
 
 
-def _cells(
-    lines: DataFrame | None,
-    zones: DataFrame | None = None,
-    kelvin: bool = False,
-    classified: DataFrame | None = None,
-) -> DataFrame:
+def _cells(lines: DataFrame, zones: DataFrame | None = None, kelvin: bool = False) -> DataFrame:
     """Non-empty station cells of data lines with a valid time.
 
     Station and zone come from per-file arrays by field position (plain
     array lookups), so no join touches the readings.  With ``zones``, cells
     of stations without a zone are dropped and local time with its calendar
-    parts is added.  ``classified`` reuses lines already classified (without
-    zones) instead of classifying ``lines`` again.
+    parts is added.
     """
-    if classified is None:
-        classified = classified_lines(lines, zones)
-    data = classified.filter(~F.col("is_header") & F.col("ts_utc").isNotNull())
+    data = classified_lines(lines, zones).filter(~F.col("is_header") & F.col("ts_utc").isNotNull())
     # fields 1..n-1 of the header; absent fields are missing, extra ones ignored
     values = F.slice("fields", 2, F.col("n_fields") - 1)
     extra = ["tzs"] if zones is not None else []
@@ -181,8 +169,9 @@ def _cells(
     if zones is None:
         return exploded.select(*cols)
     tz = F.get(F.col("tzs"), F.col("i"))
-    local = exploded.select(*cols, tz.alias("tz")).filter(F.col("tz").isNotNull())
-    local = local.withColumn("ts_local", to_local_time(F.col("ts_utc"), F.col("tz")))
+    placed = exploded.select(*cols, tz.alias("tz")).filter(F.col("tz").isNotNull())
+    # generated, not computed: each filter on a part of the local time would convert it anew
+    local = placed.select("*", F.explode(F.array(to_local_time(F.col("ts_utc"), F.col("tz")))).alias("ts_local"))
     return local.select(
         "*",
         F.year("ts_local").alias("year"),
@@ -192,6 +181,31 @@ def _cells(
     )
 
 
+def ingested_parts(classified: DataFrame, kind: str, reasons: list[str]) -> DataFrame:
+    """Everything that ingestion keeps of classified lines, in one pass over them.
+
+    ``part`` tells what a row is: ``readings``; ``rejects``, for temperature
+    cells that are not numbers; or ``quarantine``, for lines malformed for one
+    of ``reasons`` (``value`` is then the line itself).
+    """
+    none = F.array().cast("array<string>")
+    has_cells = ~F.col("is_header") & F.col("ts_utc").isNotNull() & F.col("n_fields").isNotNull()
+    values = F.when(has_cells, F.slice("fields", 2, F.col("n_fields") - 1)).otherwise(none)
+    kept_line = F.when(~F.col("is_header") & F.col("reason").isin(reasons), F.array("line")).otherwise(none)
+    rows = classified.select(
+        "file", "line_no", "ts_utc", "names", "reason", F.size(values).alias("n"), F.posexplode(F.concat(values, kept_line)).alias("i", "value")
+    )
+    is_line = F.col("i") == F.col("n")
+    kelvin = parse_decimal("value") if kind == "temperature" else F.lit(None).cast("double")
+    cell = lambda c: F.when(~is_line, c)
+    rows = rows.filter(is_line | (F.col("value") != "")).select(
+        "file", "line_no", cell((F.col("i") + 1).cast("int")).alias("pos"), cell(F.get("names", F.col("i") + 1)).alias("station"),
+        "ts_utc", "value", cell(kelvin).alias("kelvin"), F.when(is_line, F.col("reason")).alias("reason"),
+    )
+    rejected = F.lit(kind == "temperature") & F.col("kelvin").isNull()
+    return rows.withColumn("part", F.when(F.col("pos").isNull(), "quarantine").when(rejected, "rejects").otherwise("readings"))
+
+
 def fail_on_malformed(lines: DataFrame, numeric: bool = False) -> None:
     """Raise when any line is malformed (or, with ``numeric``, a cell is not a number).
 
@@ -233,19 +247,6 @@ def temperature_cells(lines: DataFrame) -> DataFrame:
     return _cells(lines, kelvin=True)
 
 
-def readings_of(classified: DataFrame, kind: str) -> DataFrame:
-    """Readings of already classified lines: ``description`` or ``temperature``.
-
-    Temperature rows keep non-numeric cells with a NULL ``kelvin`` so that
-    the caller can count them; filter on ``kelvin`` for the readings table.
-    """
-    if kind == "description":
-        return _cells(None, classified=classified).select(*READING_COLUMNS)
-    if kind == "temperature":
-        return _cells(None, kelvin=True, classified=classified)
-    raise ValueError(f"unknown kind: {kind}")
-
-
 def temperature_readings(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Long temperature readings: numeric cells only, no range check.
 

@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 
 from nimbus.operators import climate as cl
 from nimbus.operators import feed as fd
+from nimbus.operators import forecast as fc
+from nimbus.operators import grouping as gr
 from nimbus.operators import persistence as ps
+from nimbus.operators import quality as ql
 from nimbus.operators import seasonal as sn
 from nimbus.operators import stations as st
 from nimbus.operators import wide
 from nimbus.operators.names import name_repairs
+from nimbus.operators.nearest import nearest_k
 from nimbus.runtime import folder_key, fresh_name, state_dir
 from nimbus.sources.sinks import write_result
-from nimbus.sources.tables import read_table
+from nimbus.sources.tables import read_table, spread_if_small
 
 
 # ---------------------------------------------------------------- inputs
 
 
 def _lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return read_table(spark, data_dir, f"{kind}_lines")
+    return spread_if_small(read_table(spark, data_dir, f"{kind}_lines"))
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,31 +99,39 @@ def _description_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.description_readings(_lines(spark, data_dir, "description"))
 
 
-def _without_time(lines: DataFrame) -> DataFrame:
-    return wide.malformed_lines(lines).filter(F.col("reason").isin("blank", "bad_time"))
+def ingested(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One part of what an ingestion job wrote to ``path``: ``readings``, ``rejects`` or ``quarantine``."""
+    columns = "file string, line_no bigint, pos int, station string, ts_utc timestamp_ntz, value string, kelvin double, reason string, part string"
+    rows = spark.read.schema(columns).parquet(path).filter(F.col("part") == part)
+    if part == "quarantine":
+        return rows.select("file", "line_no", "reason", F.col("value").alias("line"))
+    return rows.drop("part", "reason")
+
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str, output: str | None) -> str:
+    """Parse the lines of ``kind`` once and write all parts, each to its own partition; returns the path."""
+    path = output or state_dir(spark, "results", folder_key(data_dir), f"{kind}_readings", fresh_name("run"))
+    parts = wide.ingested_parts(wide.classified_lines(_lines(spark, data_dir, kind)), kind, ["blank", "bad_time"])
+    parts.write.partitionBy("part").parquet(path)
+    return path
 
 
 def description_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the long table of description readings, one row per non-empty cell.
 
-    Lines without a valid time go to a quarantine table beside it.
+    Lines without a valid time are kept in the table's part ``quarantine``
+    (see :func:`ingested`).
     """
-    quarantine = _without_time(_lines(spark, data_dir, "description"))
-    _written(quarantine, data_dir, "description_quarantine", output and f"{output}_quarantine")
-    return _written(_description_readings(spark, data_dir), data_dir, "description_readings", output)
+    return ingested(spark, _ingest(spark, data_dir, "description", output), "readings").select(*wide.READING_COLUMNS)
 
 
 def temperature_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the long table of numeric Kelvin readings.
 
-    Lines without a valid time and the counts of rejected cells per station
-    go to two tables beside it.
+    Lines without a valid time and cells that are not numbers are kept in the
+    parts ``quarantine`` and ``rejects`` (see :func:`ingested`).
     """
-    lines = _lines(spark, data_dir, "temperature")
-    _written(_without_time(lines), data_dir, "temperature_quarantine", output and f"{output}_quarantine")
-    rejects = wide.temperature_rejects(lines).filter(F.col("not_number") > 0).select("station", "not_number")
-    _written(rejects, data_dir, "temperature_rejects", output and f"{output}_rejects")
-    return _written(wide.temperature_readings(lines), data_dir, "temperature_readings", output)
+    return ingested(spark, _ingest(spark, data_dir, "temperature", output), "readings").select(*wide.TEMPERATURE_COLUMNS)
 
 
 def malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -417,6 +429,11 @@ def feed_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.hourly_temperatures(fd.latest_readings(_feed(spark, data_dir)))
 
 
+def feed_condition_at_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temperature of the feed with the weather description that held at that moment."""
+    return fd.condition_at_temperature(fd.latest_readings(_feed(spark, data_dir)))
+
+
 def feed_station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of UTC hours without any feed row, per station (outages)."""
     return fd.station_gaps(_feed(spark, data_dir))
@@ -500,3 +517,54 @@ def complete_hourly_temperatures(spark: SparkSession, data_dir: str, output: str
     temperatures = wide.temperature_readings(_lines(spark, data_dir, "temperature"))
     hours = cl.complete_hourly(temperatures, feed_hourly_temperatures(spark, data_dir))
     return _written(hours, data_dir, "complete_hourly_temperatures", output)
+
+
+def country_monthly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread and extremes of the temperature per country and local month."""
+    countries = _ranking_countries(spark, data_dir, _coords(spark, data_dir))
+    return cl.country_months(_localized_temperatures(spark, data_dir), countries)
+
+
+def climate_groups(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Stations divided into groups with similar temperatures over the year."""
+    return gr.climate_groups(gr.monthly_profiles(_localized_temperatures(spark, data_dir)), k)
+
+
+def afternoon_temperature_forecast(spark: SparkSession, data_dir: str, output: str | None = None, learned_year: int = 2016, year: int = 2017) -> DataFrame:
+    """Write forecasts of each afternoon of ``year`` by a model learned from ``learned_year``.
+
+    The model is stored beside the forecasts, for later dates, and so are the
+    mean errors of the forecasts and of repeating the previous day.
+    """
+    base = output or state_dir(spark, "results", folder_key(data_dir), "afternoon_forecast", fresh_name("run"))
+    means = _written(fc.afternoon_means(_localized_temperatures(spark, data_dir)), data_dir, "afternoon_means", f"{base}_means")
+    fc.learn(fc.with_history(means.filter(F.year("local_date") == learned_year)), f"{base}_model")
+    history = fc.with_history(means).filter(F.year("local_date") == year)
+    forecasts = _written(fc.forecast(history, f"{base}_model"), data_dir, "afternoon_forecast", base)
+    _written(fc.mean_errors(forecasts), data_dir, "forecast_errors", f"{base}_errors")
+    return forecasts
+
+
+# --------------------------------------------------------------- quality
+
+
+def _file_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.hourly_from_files(wide.temperature_readings(_lines(spark, data_dir, "temperature")))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
+    """Monthly offset of each thermometer from its nearest neighbours, and its change in a year."""
+    coords = _coords(spark, data_dir)
+    hours = _written(_file_hours(spark, data_dir).join(coords.select("station"), "station", "left_semi"), data_dir, "station_hours", None)
+    placed = coords.join(hours.select("station").distinct(), "station", "left_semi")
+    return ql.sensor_drift(hours, nearest_k(placed, neighbours))
+
+
+def station_breaks(spark: SparkSession, data_dir: str, min_shift: float = 3.0) -> DataFrame:
+    """Stations whose temperatures shifted for good against their neighbours."""
+    return ql.station_breaks(sensor_drift(spark, data_dir), min_shift)
+
+
+def suspect_temperatures(spark: SparkSession, data_dir: str, jump: float = 10.0, stuck_hours: int = 12) -> DataFrame:
+    """Temperatures in the valid range that jump for one hour or stay on one value."""
+    return ql.suspect_temperatures(_file_hours(spark, data_dir), jump, stuck_hours)

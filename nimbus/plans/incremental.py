@@ -42,9 +42,7 @@ from nimbus.sources.files import read_wide_csv_lines
 from nimbus.sources.tables import read_table
 
 _LOG = "_ingested"
-_READINGS = "readings"
-_QUARANTINE = "quarantine"
-_REJECTS = "rejects"
+_PARTS = "parts"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -79,29 +77,26 @@ def ingest_new_files(lines: DataFrame, table_dir: str, kind: str) -> str | None:
     # a file without its header line can't be read yet: it stays new, and
     # only its malformed lines are quarantined
     pinned = new.filter(F.col("first_line") == 1).select("file")
-    if pinned.isEmpty():
-        return None
-    run_id = fresh_name("run")
     # names of arrived files only, as many as Spark's driver lists for a scan
     names = [r["file"] for r in new.select("file").collect()]
+    if not names:
+        return None
+    run_id = fresh_name("run")
     classified = wide.classified_lines(lines.filter(F.col("file").isin(names)))
-    readings = wide.readings_of(classified, kind)
-    if kind == "temperature":
-        cells = readings
-        readings = cells.filter(F.col("kelvin").isNotNull()).select(*wide.TEMPERATURE_COLUMNS)
-        (
-            cells.filter(F.col("kelvin").isNull())
-            .groupBy("file", "station")
-            .agg(F.count(F.lit(1)).alias("rejected"))
-            .write.parquet(f"{table_dir}/{_REJECTS}/run_id={run_id}")
-        )
-    readings.write.parquet(f"{table_dir}/{_READINGS}/run_id={run_id}")
-    wide.quarantine_of(classified).write.parquet(f"{table_dir}/{_QUARANTINE}/run_id={run_id}")
-    # commit: one small file listing the run's files
-    pinned.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(
-        f"{table_dir}/{_LOG}"
-    )
-    return run_id
+    parts = wide.ingested_parts(classified, kind, ["blank", "bad_time", "short", "long"])
+    parts.write.partitionBy("part").parquet(f"{table_dir}/{_PARTS}/run_id={run_id}")
+    return run_id if _commit(pinned, table_dir, run_id) else None
+
+
+def _commit(files: DataFrame, table_dir: str, run_id: str) -> int:
+    """Make a run's rows visible by one small file that lists its ``files``, and return their number.
+
+    A run that only quarantined lines lists no name.
+    """
+    ingested = files.count()
+    log = files if ingested else files.sparkSession.createDataFrame([(None,)], "file string")
+    log.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(f"{table_dir}/{_LOG}")
+    return ingested
 
 
 def ingest_new_csv_files(spark: SparkSession, path: str | list[str], table_dir: str, kind: str) -> str | None:
@@ -118,42 +113,34 @@ def ingest_new_csv_files(spark: SparkSession, path: str | list[str], table_dir:
     return ingest_new_files(read_wide_csv_lines(spark, paths), table_dir, kind) if paths else None
 
 
-def _committed(spark: SparkSession, table_dir: str, part: str, columns: list[str], schema: str) -> DataFrame:
+def _committed(spark: SparkSession, table_dir: str, part: str) -> DataFrame:
+    """Rows of one part, of committed runs only."""
+    schema = (
+        "file string, line_no bigint, pos int, station string, ts_utc timestamp_ntz, value string, kelvin double, "
+        "reason string, run_id string, part string"
+    )
     runs = _committed_runs(spark, table_dir)
-    data = _read_or_none(spark, f"{table_dir}/{part}")
+    data = _read_or_none(spark, f"{table_dir}/{_PARTS}", schema)
     if runs is None or data is None:
         return spark.createDataFrame([], schema)
-    return data.join(runs.select("run_id").distinct(), "run_id", "left_semi").select(*columns)
+    return data.filter(F.col("part") == part).join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def ingested_readings(spark: SparkSession, table_dir: str, kind: str) -> DataFrame:
     """The readings table: rows of committed runs only."""
-    if kind == "description":
-        cols = wide.READING_COLUMNS
-        schema = "file string, line_no bigint, pos int, station string, ts_utc timestamp_ntz, value string"
-    else:
-        cols = wide.TEMPERATURE_COLUMNS
-        schema = "file string, line_no bigint, pos int, station string, ts_utc timestamp_ntz, kelvin double"
-    return _committed(spark, table_dir, _READINGS, cols, schema)
+    columns = wide.READING_COLUMNS if kind == "description" else wide.TEMPERATURE_COLUMNS
+    return _committed(spark, table_dir, "readings").select(*columns)
 
 
 def ingested_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantined lines of committed runs."""
-    rows = _committed(
-        spark, table_dir, _QUARANTINE, ["file", "line_no", "reason", "line"],
-        "file string, line_no bigint, reason string, line string",
-    )
     # lines of a file without a header come again with every run
-    return rows.distinct()
+    return _committed(spark, table_dir, "quarantine").select("file", "line_no", "reason", F.col("value").alias("line")).distinct()
 
 
 def ingested_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rejected (non-numeric) temperature cells per station, committed runs."""
-    per_file = _committed(
-        spark, table_dir, _REJECTS, ["file", "station", "rejected"],
-        "file string, station string, rejected bigint",
-    )
-    return per_file.groupBy("station").agg(F.sum("rejected").alias("rejected"))
+    return _committed(spark, table_dir, "rejects").groupBy("station").agg(F.count("*").alias("rejected"))
 
 
 def incremental_description_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

@@ -468,6 +468,64 @@ SELECT header_name, station, count(*) OVER (PARTITION BY header_name) AS candida
        (SELECT count(*) FROM cells c WHERE c.header_name = m.header_name) AS readings
 FROM matches m""")
 
+_FILE_HOURS = """
+fileh AS (
+  SELECT station, date_trunc('hour', ts_utc) AS hour_utc, kelvin FROM t_num WHERE kelvin BETWEEN 173.15 AND 373.15
+  QUALIFY row_number() OVER (PARTITION BY station, date_trunc('hour', ts_utc) ORDER BY file DESC, line_no DESC, pos DESC) = 1)"""
+
+_DRIFT = _TEMP + "," + _COORDS + "," + _FILE_HOURS + """,
+placed AS (SELECT station, radians(lat) AS phi, radians(lon) AS lam FROM coords WHERE station IN (SELECT station FROM fileh)),
+near AS (
+  SELECT a.station, b.station AS neighbour FROM placed a JOIN placed b ON a.station <> b.station
+  QUALIFY row_number() OVER (PARTITION BY a.station ORDER BY
+    asin(sqrt(least(1, pow(sin((b.phi - a.phi) / 2), 2) + cos(a.phi) * cos(b.phi) * pow(sin((b.lam - a.lam) / 2), 2)))), b.station) <= 5),
+months AS (
+  SELECT n.station, year(a.hour_utc) AS year, month(a.hour_utc) AS month, count(*) AS comparisons, avg(a.kelvin - b.kelvin) AS offset_kelvin
+  FROM near n JOIN fileh a ON a.station = n.station JOIN fileh b ON b.station = n.neighbour AND b.hour_utc = a.hour_utc GROUP BY ALL),
+drift AS (
+  SELECT m.*, m.offset_kelvin - p.offset_kelvin AS change_kelvin
+  FROM months m LEFT JOIN months p ON p.station = m.station AND p.month = m.month AND p.year = m.year - 1)"""
+
+NEIGHBOUR_OFFSETS_SQL = _q(_DRIFT, "SELECT * FROM drift")
+
+LASTING_SHIFTS_SQL = _q(_DRIFT + """,
+changes AS (SELECT station, year * 12 + month - 1 AS num, change_kelvin AS change FROM drift WHERE change_kelvin IS NOT NULL),
+starts AS (SELECT DISTINCT station, num - k AS start FROM changes, range(12) AS r(k)),
+shifts AS (
+  SELECT s.station, start, avg(change) AS shift, list(num ORDER BY num) AS affected
+  FROM starts s JOIN changes c ON c.station = s.station AND num BETWEEN start AND start + 11 GROUP BY ALL),
+misfits AS (
+  SELECT s.station, start, shift, sum(CASE WHEN list_contains(affected, num) THEN pow(change - shift, 2) ELSE pow(change, 2) END) AS misfit
+  FROM (SELECT * FROM shifts QUALIFY row_number() OVER (PARTITION BY station, affected ORDER BY start) = 1) s
+  JOIN changes c ON c.station = s.station GROUP BY ALL)""", """
+SELECT station, CAST(start // 12 AS INT) AS year, CAST(start % 12 + 1 AS INT) AS month, shift AS shift_kelvin
+FROM (SELECT * FROM misfits QUALIFY row_number() OVER (PARTITION BY station ORDER BY misfit, start) = 1) WHERE abs(shift) >= 3""")
+
+JUMPS_AND_STUCK_VALUES_SQL = _q(_TEMP + "," + _FILE_HOURS + """,
+jumps AS (
+  SELECT h.station, h.hour_utc, h.kelvin FROM fileh h
+  JOIN fileh a ON a.station = h.station AND a.hour_utc = h.hour_utc - INTERVAL 1 HOUR
+  JOIN fileh b ON b.station = h.station AND b.hour_utc = h.hour_utc + INTERVAL 1 HOUR
+  WHERE h.kelvin - greatest(a.kelvin, b.kelvin) > 10.000001 OR least(a.kelvin, b.kelvin) - h.kelvin > 10.000001),
+runs AS (
+  SELECT *, hour_utc - to_hours(CAST(row_number() OVER (PARTITION BY station, kelvin ORDER BY hour_utc) AS INT)) AS run FROM fileh)""", """
+SELECT station, hour_utc AS first_hour, hour_utc AS last_hour, 1 AS hours, 'jump' AS problem, kelvin FROM jumps
+UNION ALL
+SELECT station, min(hour_utc), max(hour_utc), count(*), 'stuck', kelvin FROM runs GROUP BY station, kelvin, run HAVING count(*) >= 12""")
+
+COUNTRY_MONTHS_SQL = _q(_RANKING.replace("SELECT DISTINCT station FROM means", "SELECT DISTINCT station FROM loct"), """
+SELECT country, year, month, count(DISTINCT station) AS stations, count(*) AS readings, avg(kelvin) AS mean_kelvin,
+       stddev_pop(kelvin) AS stddev_kelvin, min(kelvin) AS min_kelvin, max(kelvin) AS max_kelvin
+FROM loct JOIN rc USING (station) WHERE country IS NOT NULL AND kelvin BETWEEN 173.15 AND 373.15 GROUP BY country, year, month""")
+
+CONDITION_WHEN_MEASURED_SQL = _q(_LATEST + f""",
+temps AS (
+  SELECT station, observed_at, TRY_CAST(value AS DOUBLE) AS kelvin FROM latest
+  WHERE kind = 'temperature' AND regexp_full_match(value, '{_DEC_RE}') AND TRY_CAST(value AS DOUBLE) BETWEEN 173.15 AND 373.15),
+said AS (SELECT station, observed_at, value FROM latest WHERE kind = 'description' AND value <> '')""", """
+SELECT t.station, t.observed_at, kelvin, s.value AS description, (epoch_us(t.observed_at) - epoch_us(s.observed_at)) / 1e6 AS age_seconds
+FROM temps t ASOF LEFT JOIN said s ON s.station = t.station AND t.observed_at >= s.observed_at""")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "file_headers": FILE_HEADER_NAMES_SQL,
@@ -519,4 +577,9 @@ REFERENCE_SQL: dict[str, str] = {
     "condition_temperature_effect": CONDITION_WARMTH_SQL,
     "complete_hourly_temperatures": COMPLETE_HOURS_SQL,
     "station_name_repairs": NAME_REPAIRS_SQL,
+    "sensor_drift": NEIGHBOUR_OFFSETS_SQL,
+    "station_breaks": LASTING_SHIFTS_SQL,
+    "suspect_temperatures": JUMPS_AND_STUCK_VALUES_SQL,
+    "country_monthly_temperatures": COUNTRY_MONTHS_SQL,
+    "feed_condition_at_temperature": CONDITION_WHEN_MEASURED_SQL,
 }

@@ -19,7 +19,7 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 # Version of the on-disk layout of job state; a new layout starts afresh
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "layout-5"
+STATE_LAYOUT = "layout-6"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

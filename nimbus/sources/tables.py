@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LINES = "file string, line_no bigint, line string"
 
@@ -39,6 +40,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_if_small(df: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
+    """Deal the rows of a file table to all cores if it is too small to give each core a task.
+
+    Cells of wide lines take far longer to parse than lines take to move.  A
+    table with ``task_bytes`` or more for every core is read where it lies.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size = files.agg(F.sum("file_size")).first()[0] or 0
+    return df.repartition(cores) if size < cores * task_bytes else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, tasks: int | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 

@@ -57,6 +57,9 @@ def test_file_without_header_is_quarantined_and_stays_new(spark, scratch):
     assert incremental.ingest_new_files(table(a + [("b.csv", 1, "datetime,Y"), *b]), f"{scratch}/t", "description")
     assert read() == ["fog", "rain"]
     assert sorted(map(tuple, incremental.ingested_quarantine(spark, f"{scratch}/t").collect())) == bad
+    # alone, it is quarantined as well
+    assert incremental.ingest_new_files(table(b), f"{scratch}/u", "description") is None
+    assert sorted(map(tuple, incremental.ingested_quarantine(spark, f"{scratch}/u").collect())) == bad[1:]
 
 
 def test_strict_time_end_and_comments_around_replies(spark):
@@ -64,8 +67,9 @@ def test_strict_time_end_and_comments_around_replies(spark):
     assert [r[0] is None for r in times.select(parse_utc("t")).collect()] == [False, True, True]
     reply = "<geonames><geoname><countryName>X</countryName></geoname></geonames>"
     bodies = [f"<!-- a --><!-- > -->\n{reply}", f"{reply}\n<!-- b -->", f"<?xml version='1.0'?><!-- a -->{reply}<!-- b\n -->\n", f"<!-- {reply} -->"]
+    bodies[3:3] = [f"<?xml version='1.0'?><!DOCTYPE geonames [<!ELEMENT a (b)>]>\n<?style x?>{reply}<?end?>"]
     got = spark.createDataFrame([(b,) for b in bodies], "b string").select(country_from_xml("b")).collect()
-    assert [r[0] for r in got] == ["X", "X", "X", None]
+    assert [r[0] for r in got] == ["X", "X", "X", "X", None]
 
 
 def test_streamed_days_follow_the_zones(spark, scratch):

@@ -25,7 +25,7 @@ def test_description_ingest_survives_a_stopped_run(spark, sf0001, scratch, monke
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(wide, "quarantine_of", stop)
+    monkeypatch.setattr(inc, "_commit", stop)
     with pytest.raises(RuntimeError):
         inc.ingest_new_files(lines, table, "description")
     monkeypatch.undo()
