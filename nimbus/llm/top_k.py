@@ -20,13 +20,15 @@ from nimbus.llm.batches import map_batches
 from nimbus.sources.tables import read_table
 
 BLOCK_VECTORS = 8192
+# Shares of a query's segments after which it may be proven that no others matter.
+CHECKS = (0.4, 0.6, 0.8, 1)
 _LARGEST = (1 << 63) - 1
 
 
 class ImpactIndex:
     """Segments of one block of vectors (rows of ``values``)."""
 
-    def __init__(self, values: np.ndarray, segments: int = 64):
+    def __init__(self, values: np.ndarray, segments: int = 32):
         self.values = values
         self.largest = max(map(abs, (int(values.max(initial=0)), int(values.min(initial=0)))))
         self.members, low, high, dimension = [], [], [], []
@@ -39,14 +41,15 @@ class ImpactIndex:
                 low.append(values[rows[0], d])
                 high.append(values[rows[-1], d])
                 dimension.append(d)
+        self.sizes = np.array([len(rows) for rows in self.members])
         self.low, self.high, self.dimension = (np.array(x, dtype=np.int64) for x in (low, high, dimension))
 
     def best(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> list[tuple[int, int]]:
         """The ``k`` best (id, score) but for ``own``, ties to smaller ids."""
         open_ones = np.flatnonzero(ids != own)
         reach = self.largest * max(map(abs, (int(query.max(initial=0)), int(query.min(initial=0))))) * len(query)
-        if reach > _LARGEST // 4:
-            # too large for an index of longs: exact scores for all, cut to the range of a long
+        if reach > 1 << 50:
+            # too large for exact sums in the index: exact scores for all, cut to the range of a long
             scores = np.clip(self.values[open_ones].astype(object) @ query.astype(object), -_LARGEST - 1, _LARGEST).astype(np.int64)
             rows = open_ones
         else:
@@ -63,18 +66,18 @@ class ImpactIndex:
         most = np.maximum(weight * self.low, weight * self.high)
         impact = np.maximum(np.abs(weight * self.low), np.abs(weight * self.high))
         order = np.argsort(-impact, kind="stable")
-        upper, unread = np.zeros(len(self.values), dtype=np.int64), np.full(len(self.values), len(query))
-        checks = {int(len(order) * share) for share in (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)}
-        for step, (segment, gain) in enumerate(zip(order.tolist(), most[order].tolist())):
-            if step in checks:
-                # in each dimension not read yet a vector gains no more than the next segment can
-                found = self._proven(query, k, rows, upper + unread * impact[segment])
-                if len(found) <= max(4 * k, len(rows) // 32):
-                    return found
-            members = self.members[segment]
-            upper[members] += gain
-            unread[members] -= 1
-        return self._proven(query, k, rows, upper)
+        upper, unread, done = np.zeros(len(self.values)), np.full(len(self.values), len(query)), 0
+        for share in CHECKS:
+            ahead = order[done : (done := int(len(order) * share))]
+            members = np.concatenate([self.members[s] for s in ahead.tolist()] or [rows[:0]])
+            upper += np.bincount(members, np.repeat(most[ahead], self.sizes[ahead]), len(upper))
+            unread -= np.bincount(members, minlength=len(upper))
+            # in each dimension not read yet a vector gains no more than the next segment can
+            rest = impact[order[done]] if done < len(order) else 0
+            found = self._proven(query, k, rows, upper + unread * rest)
+            if len(found) <= max(4 * k, len(rows) // 16):
+                break
+        return found
 
     def _proven(self, query: np.ndarray, k: int, rows: np.ndarray, bound: np.ndarray) -> np.ndarray:
         """Rows whose bound reaches the k-th best exact score of the most promising ones."""
