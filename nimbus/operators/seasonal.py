@@ -59,8 +59,8 @@ def afternoon_readings(
 
     Local year in ``years``, local hour in ``hours`` (inclusive), kelvin in
     ``valid`` (inclusive; NaN never passes) and month in one of the seasons.
-    Lines outside these years and months by UTC, with a day to spare for the
-    zones, are dropped before their cells are split.
+    With ``ts_utc``, lines outside these years and months by UTC, with 14 hours
+    to spare for the zones, are dropped before their cells are split.
     """
     s = _months(summer, "summer")
     w = _months(winter, "winter")
@@ -68,12 +68,13 @@ def afternoon_readings(
         raise ValueError("summer and winter months must not overlap")
     lo, hi = hours
     years = [int(y) for y in years]
-    # no zone is more than 14 hours from UTC, so the local month is one of these two
-    ends = [F.timestamp_add("HOUR", F.lit(h), F.col("ts_utc")) for h in (-14, 14)]
-    near = lambda part, values: part(ends[0]).isin(values) | part(ends[1]).isin(values)
+    if "ts_utc" in localized.columns:
+        # no zone is more than 14 hours from UTC, so the local month is one of these two
+        ends = [F.timestamp_add("HOUR", F.lit(h), F.col("ts_utc")) for h in (-14, 14)]
+        near = lambda part, values: part(ends[0]).isin(values) | part(ends[1]).isin(values)
+        localized = localized.filter(near(F.year, years) & near(F.month, s + w))
     return (
-        localized.filter(near(F.year, years) & near(F.month, s + w))
-        .filter(F.col("kelvin").between(valid[0], valid[1]))
+        localized.filter(F.col("kelvin").between(valid[0], valid[1]))
         .filter(F.col("year").isin(years))
         .filter(F.col("hour").between(lo, hi))
         .filter(F.col("month").isin(s + w))
