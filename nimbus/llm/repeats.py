@@ -1,12 +1,13 @@
 """Removal of word sequences that occur more than once in a corpus.
 
-Windows are compared level by level.  Each window is first represented by one
-short sequence inside it, chosen by its content alone, so equal windows choose
-equal ones and neighbouring windows mostly share theirs.  Only where the short
-sequence repeats somewhere is it extended to the stretch of all windows that
-it stands for; stretches that repeat as a whole are settled, and only the
-others are resolved into single windows.  What is shuffled shrinks with every
-level, and everything that is counted is combined before the shuffle, so a
+Sequences grow level by level to twice their length, and only those that repeat
+at one length are looked at in the next.  Each window is first represented by a
+sequence of a quarter of its words, chosen by its content alone, so equal
+windows choose equal ones and neighbouring windows mostly share theirs.  Where
+that sequence repeats it is extended to double length inside the window, and
+where this repeats too, to the windows themselves; runs of neighbouring windows
+that are copied as a whole are settled together.  What is shuffled shrinks with
+every level, and everything that is counted is combined before the shuffle, so a
 passage in a third of all documents does not meet in one task.
 """
 
@@ -31,35 +32,49 @@ from nimbus.operators.joins import broadcast_if_small
 from nimbus.sources.tables import read_table
 
 
+# windows of one run, which are the bits of a long
+_RUN = 62
 
-def _representative_size(size: int) -> int:
-    # a stretch has at most size - short + 1 windows, which must fit the bits of a long
-    return max(-(-size // 4), size - 61)
 
+def _short(size: int) -> int:
+    """Words of the first level; doubled twice they reach ``size``."""
+    return -(-size // 4)
 
-def _stretches(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of neighbouring windows with the same representative.
 
-    Returns each stretch's first window (as a word index), its number of
-    windows, the hash of the representative and that of the whole stretch.
-    """
-    short = _representative_size(size)
-    hashes = windows = window_hashes(words, short)
-    length = short
-    while length < size:
-        to = min(size, 2 * length)
-        windows, length = widen(windows, length, to), to
+def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The short sequences' hashes, each window's first word, and that of the short sequence it chooses."""
+    short = _short(size)
+    hashes = window_hashes(words, short)
     at = np.flatnonzero(whole(words.offsets, size))
+    return hashes, at, sliding_first_min(hashes, size - short + 1)[at] if len(at) else at
+
+
+def _runs(words: Words, size: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows that share their sequence of double length.
+
+    Returns each run's first window (as a word index), its number of windows,
+    and the hashes of the short sequence, the doubled one and the whole run.
+    """
+    short = _short(size)
+    double = min(size, 2 * short)
+    hashes, at, chosen = _chosen(words, size)
     if not len(at):
-        return at, at, hashes[:0], hashes[:0]
-    chosen = sliding_first_min(hashes, size - short + 1)[at]
+        return at, at, hashes[:0], hashes[:0], hashes[:0]
+    doubled = widen(hashes, short, double)
+    windows = widen(doubled, double, size)
+    # extended to the right where the window has room there, else to the left
+    inside = chosen - at
+    left = inside > size - double
+    kind = 2 * (inside // _RUN) + left
     new = np.ones(len(at), dtype=bool)
-    new[1:] = chosen[1:] != chosen[:-1]
+    new[1:] = (chosen[1:] != chosen[:-1]) | (kind[1:] != kind[:-1])
     begin = np.flatnonzero(new)
     n = np.diff(np.append(begin, len(at)))
     first = at[begin]
+    sequence = doubled[np.where(left, chosen + short - double, chosen)[begin]] + kind[begin].astype(np.uint64)
     # the first and the last window overlap, so together they hold all words
-    return first, n, hashes[chosen[begin]], mix(windows[first] * np.uint64(3) + windows[first + n - 1] + n.astype(np.uint64))
+    run = mix(windows[first] * np.uint64(3) + windows[first + n - 1] + n.astype(np.uint64))
+    return first, n, hashes[chosen[begin]], mix(sequence), run
 
 
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
@@ -69,15 +84,22 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     with such windows: bit ``k`` stands for the window at word ``first + k``.
     """
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                hashes, _, chosen = _chosen(split_words(rows.column("text")), size)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(chosen)].view(np.int64))], names=["short"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
                 words = split_words(rows.column("text"))
-                first, n, anchor, stretch = _stretches(words, size)
+                first, n, short, double, run = _runs(words, size)
                 owner = np.searchsorted(words.offsets, first, side="right") - 1
                 place = pa.array((first - words.offsets[owner]).astype(np.int32))
-                columns = [pa.array(anchor.view(np.int64)), rows.column("doc").take(pa.array(owner)), place, pa.array(n.astype(np.int32)), pa.array(stretch.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc", "first", "n", "stretch"])
+                keys = [pa.array(k.view(np.int64)) for k in (short, double, run)]
+                columns = [*keys, rows.column("doc").take(pa.array(owner)), place, pa.array(n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["short", "double", "run", "doc", "first", "n"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,28 +112,27 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                 row = np.repeat(np.arange(len(n)), n)
                 bit = np.arange(len(row)) - (np.cumsum(n) - n)[row]
                 at = words.offsets[owner[row]] + wanted.field("first").to_numpy()[row] + bit
-                columns = [pa.array(hashes[at].view(np.int64)), wanted.field("stretch").take(pa.array(row)), pa.array(bit.astype(np.int32)), wanted.field("copies").take(pa.array(row))]
-                yield pa.RecordBatch.from_arrays(columns, names=["window", "stretch", "bit", "copies"])
-
-    every = texts.transform(map_batches, stretches, "anchor bigint, doc bigint, first int, n int, stretch bigint")
-    repeated = stored(
-        every.groupBy("anchor")
-        .agg(F.count("*").alias("places"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
-        .where("places > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("open")),
-        "repeated-anchors",
-    )
-    # most anchors are unique: where the others are few enough, no stretch is shuffled again
-    candidates = stored(every.join(broadcast_if_small(repeated), "anchor").drop("anchor"), "repeated-stretches")
-
-    # one place stands for all copies of a stretch
-    unsettled = candidates.where("open").groupBy("stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "n")).alias("at"))
-    wanted = unsettled.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(F.struct("stretch", "at.first", "at.n", "copies")).alias("wanted"))
+                columns = [pa.array(hashes[at].view(np.int64)), wanted.field("run").take(pa.array(row)), pa.array(bit.astype(np.int32)), wanted.field("copies").take(pa.array(row))]
+                yield pa.RecordBatch.from_arrays(columns, names=["window", "run", "bit", "copies"])
+
+    short = texts.transform(map_batches, short_sequences, "short bigint").groupBy("short").agg(F.count("*").alias("places"))
+    repeated = stored(short.where("places > 1").select("short"), "repeated-sequences")
+    # most sequences are unique: where the others are few enough, no run is shuffled
+    every = texts.transform(map_batches, runs, "short bigint, double bigint, run bigint, doc bigint, first int, n int")
+    extended = stored(every.join(broadcast_if_small(repeated), "short").drop("short"), "extended-sequences")
+
+    double = extended.groupBy("double").agg(F.count("*").alias("places"), F.min("run").alias("low"), F.max("run").alias("high"))
+    again = stored(double.where("places > 1").select("double", (F.col("low") != F.col("high")).alias("open")), "repeated-extensions")
+    candidates = stored(extended.join(broadcast_if_small(again), "double").drop("double"), "repeated-runs")
+
+    # one place stands for all copies of a run
+    unsettled = candidates.where("open").groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "n")).alias("at"))
+    wanted = unsettled.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(F.struct("run", "at.first", "at.n", "copies")).alias("wanted"))
     # a left join, like that of the caller, so that both read one shuffle of the texts
-    single = texts.join(wanted, "doc", "left").transform(map_batches, windows, "window bigint, stretch bigint, bit int, copies bigint")
-    again = single.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
-    bits = single.join(again, "window").groupBy("stretch").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    resolved = candidates.where("open").join(bits, "stretch").select("doc", "first", "bits")
+    single = texts.join(wanted, "doc", "left").transform(map_batches, windows, "window bigint, run bigint, bit int, copies bigint")
+    twice = single.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
+    bits = single.join(twice, "window").groupBy("run").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    resolved = candidates.where("open").join(bits, "run").select("doc", "first", "bits")
     settled = candidates.where("not open").select("doc", "first", F.expr("shiftleft(1L, n) - 1").alias("bits"))
     return settled.union(resolved).groupBy("doc").agg(F.collect_list(F.struct("first", "bits")).alias("found"))
 
@@ -122,7 +143,7 @@ def _removed(words: Words, found: pa.Array, size: int) -> np.ndarray:
     spans = found.flatten()
     first = spans.field("first").to_numpy() + np.repeat(words.offsets[:-1], counts)
     bits = spans.field("bits").to_numpy()
-    starts = np.concatenate([first[:0], *(first[(bits >> k) & 1 == 1] + k for k in range(62))])
+    starts = np.concatenate([first[:0], *(first[(bits >> k) & 1 == 1] + k for k in range(_RUN))])
     return covered(len(words.hashes), starts, starts + size)
 
 

@@ -56,7 +56,7 @@ def test_windows_of_small_texts(spark):
         texts.append(" ".join(dice.choice("abcde") for _ in range(dice.randrange(40))))
     passage = " ".join(f"w{k}" for k in range(30))
     texts += [f"n{k} {passage} m{k}" for k in range(20)] + ["word " * 3000, "é ü 東京 " * 4]
-    for size in (1, 2, 6, 13):
+    for size in (1, 2, 3, 6, 13, 100, 300):
         frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("text", "body")
         frame = frame.selectExpr("doc_id", "body", "'x' as text", "1 as doc", "2 as found")
         got = {r["doc_id"]: r["body"] for r in remove_repeats(frame.repartition(3), size, text="body").collect()}
