@@ -20,6 +20,7 @@ from nimbus.operators import stations as st
 from nimbus.runtime import folder_key, state_dir
 from nimbus.sources.tables import read_table
 from nimbus.streaming import feed as sf
+from nimbus.streaming import silence as sl
 
 
 def _state(spark: SparkSession, data_dir: str, name: str, state: str | None) -> str:
@@ -81,3 +82,10 @@ def stream_seasonal_contrast_top3(spark: SparkSession, data_dir: str, state: str
         use_known=True,
     )
     return sn.top_k_with_previous(sn.rank_in_country(means, countries), 2017, 2016, 3)
+
+
+def stream_silent_stations(spark: SparkSession, data_dir: str, state: str | None = None, silence_seconds: float = 7200) -> DataFrame:
+    """Stream alerts for stations that sent nothing for over two hours."""
+    state = _state(spark, data_dir, f"silence_{silence_seconds:g}", state)
+    sl.silent_stations_stream(sf.feed_stream(spark, feed_path(data_dir)), state, silence_seconds)
+    return sl.silent_stations_view(spark, state)

@@ -7,11 +7,13 @@ from nimbus.streaming.feed import (
     seasonal_partials_stream,
     upsert_stream,
 )
+from nimbus.streaming.silence import silent_stations_stream
 
 __all__ = [
     "clear_hours_stream",
     "feed_stream",
     "on_time_hourly_stream",
     "seasonal_partials_stream",
+    "silent_stations_stream",
     "upsert_stream",
 ]

@@ -92,6 +92,13 @@ def _table(spark: SparkSession, state: str, name: str) -> str:
     return f"{state}/{last['folder'] if last else name}"
 
 
+def _moved(spark: SparkSession, state: str, name: str, folder: str) -> None:
+    """Let later readers find table ``name`` in ``folder``."""
+    number = _read_results(spark, f"{state}/compactions", _COMPACTED_SCHEMA).count() + 1
+    log = spark.createDataFrame([(name, number, folder)], _COMPACTED_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{state}/compactions")
+
+
 def _write_winners(winners: DataFrame, log_dir: str, partition_by: str) -> None:
     """Append with few files per partition; a busy date is split."""
     winners.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(log_dir)
@@ -404,6 +411,4 @@ def compact(spark: SparkSession, state: str, partition_by: str = "obs_date") ->
             _write_winners(_dated(rows), f"{state}/{folder}", partition_by)
         else:
             rows.write.parquet(f"{state}/{folder}")
-        number = _read_results(spark, f"{state}/compactions", _COMPACTED_SCHEMA).count() + 1
-        log = spark.createDataFrame([(name, number, folder)], _COMPACTED_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(f"{state}/compactions")
+        _moved(spark, state, name, folder)
