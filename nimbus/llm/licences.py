@@ -34,7 +34,27 @@ SENTENCES = {
     "cc-by-4-named": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa-4-named": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc-by-nc-4-named": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "mpl-2-named": ["If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/"],
+    "mpl-2-named": ["If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/", "SPDX-License-Identifier: MPL-2.0"],
+    "bsd-3-named": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"],
+    "bsd-2-named": ["Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
+    "gpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "lgpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "version-2-or-later": ["either version 2 of the License, or (at your option) any later version"],
+    "version-2-1-or-later": ["either version 2.1 of the License, or (at your option) any later version"],
+    "version-3-or-later": ["either version 3 of the License, or (at your option) any later version"],
+    "gpl-2-or-later-named": ["Licensed under the GNU General Public License, version 2 or later", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "lgpl-2-1-only-named": ["Licensed under the GNU Lesser General Public License, version 2.1", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "lgpl-2-1-or-later-named": ["Licensed under the GNU Lesser General Public License, version 2.1 or later", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "lgpl-3-or-later": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version", "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "agpl-3-or-later": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version", "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "agpl-3-named": ["Licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0-only"],
+    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "free-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "author-disclaims": ['THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS'],
+    "isc-named": ["Licensed under the ISC License", "ISC License", "SPDX-License-Identifier: ISC"],
+    "cc0-dedication": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide", "Licensed under CC0 1.0", "SPDX-License-Identifier: CC0-1.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain", "SPDX-License-Identifier: Unlicense"],
+    "epl-2-terms": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/", "Licensed under the Eclipse Public License 2.0", "SPDX-License-Identifier: EPL-2.0"],
 }
 
 # A licence is recognised where these sentences follow each other; what a rule has used, later rules don't see.
@@ -53,6 +73,25 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-named"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-named"]),
     ("MPL-2.0", ["mpl-2-named"]),
+    ("BSD-3-Clause", ["bsd-3-named"]),
+    ("BSD-2-Clause", ["bsd-2-named"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "version-2-or-later"]),
+    ("GPL-2.0-or-later", ["gpl-2-or-later-named"]),
+    ("GPL-3.0-or-later", ["gpl-grant", "version-3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-grant", "version-2-1-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-1-or-later-named"]),
+    ("LGPL-2.1-only", ["lgpl-2-1-only-named"]),
+    ("LGPL-3.0-or-later", ["lgpl-grant", "version-3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-or-later"]),
+    ("AGPL-3.0-only", ["agpl-3-named"]),
+    ("ISC", ["isc-named", "isc-grant", "author-disclaims"]),
+    ("ISC", ["isc-grant", "author-disclaims"]),
+    ("ISC", ["isc-named"]),
+    ("0BSD", ["free-grant", "author-disclaims"]),
+    ("CC0-1.0", ["cc0-dedication"]),
+    ("Unlicense", ["unlicense"]),
+    ("EPL-2.0", ["epl-2-terms"]),
 ]
 
 
@@ -76,11 +115,13 @@ def with_licences(docs: DataFrame, text: str = "text", sentences: dict[str, list
 
     A sentence ends at a full stop, colon, semicolon, exclamation or question
     mark before a blank, at a line without letters and digits (empty, or only
-    comment marks) or at the end, but not inside a known sentence.  A sentence may run over several lines; each of its lines
-    counts as well where the whole isn't known.  Adds ``sentence_ids`` (known
+    comment marks) or at the end, but not inside a known sentence.  A sentence
+    may run over several lines; each of its lines counts as well where the
+    whole isn't known.  Adds ``sentence_ids`` (known
     sentences in order), ``licences`` (one per match of a rule, by the order
     of the rules) and ``unmatched`` (known sentences that no rule used).  All
-    are empty for null, empty and other texts.
+    are empty for null, empty and other texts.  Columns of ``docs`` with these
+    names are replaced.
     """
     known = {sub("[^a-z0-9]+", " ", s.lower()).strip(): name for name, forms in sentences.items() for s in forms}
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])

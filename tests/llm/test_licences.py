@@ -45,6 +45,24 @@ def test_headers_in_comment_blocks(spark):
         assert got == [(mit, ["MIT"], []), (apache, ["Apache-2.0"], [])]
 
 
+def test_free_software_headers(spark):
+    # the usual header, in which semicolons separate the sentences
+    header = """
+ * This {0} is free software; you can redistribute it and/or modify it under
+ * the terms of the GNU {1}General Public License as published by the Free
+ * Software Foundation; either version {2} of the License, or (at your option)
+ * any later version.
+ """
+    got = found(spark, [header.format(*x) for x in (("program", "", "2"), ("library", "Lesser ", "2.1"), ("program", "", "3"), ("program", "Other ", "2"))])
+    assert [licences for _, licences, _ in got] == [["GPL-2.0-or-later"], ["LGPL-2.1-or-later"], ["GPL-3.0-or-later"], []]
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    frame = spark.createDataFrame([("MIT License", 1, 2, 3)], "text string, licences int, sentence_ids int, unmatched int")
+    [row] = with_licences(frame).collect()
+    assert row.asDict() == {"text": "MIT License", "licences": ["MIT"], "sentence_ids": ["mit-named"], "unmatched": []}
+
+
 def test_notice_with_wide_margins(spark):
     grant, notice, warranty = (SENTENCES[s][0].replace(" ", "\n" + " " * 200 + "* ") for s in ("mit-grant", "mit-notice", "no-warranty"))
     assert found(spark, [f"{grant}:\n{notice}.\n{warranty}."]) == [(["mit-grant", "mit-notice", "no-warranty"], ["MIT"], [])]
