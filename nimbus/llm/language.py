@@ -144,8 +144,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lan
     else of 4, and so on.  The score is the language's probability as if the
     text had at most ten words.  Texts that are null or have no letter are
     ``und`` with score 0, and so is everything when no language was learned.
-    Ties go to the language first in the alphabet.
+    Ties go to the language first in the alphabet.  Columns that ``docs``
+    already has under the names ``lang`` and ``score`` are replaced.
     """
+    docs = docs.drop(lang, score)
     schema = T.StructType([*docs.schema.fields, T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,6 +67,7 @@ def mix_sources(
     document id, and the last one stops with the document that reaches the
     leaf's budget.  Documents that share an id share a place.  ``tokens``
     counts a row's tokens (default: words of ``text`` separated by blanks).
+    A column that ``docs`` already has under the name ``out`` is replaced.
 
     The table of leaves is handled on the driver: levels are categories, not
     keys of single documents.
@@ -97,7 +98,7 @@ def mix_sources(
     own = F.xxhash64(F.lit(seed), F.col("__epochs"), F.col(doc_id))
     copies = F.col("__epochs") + F.coalesce((own <= F.col("__end")).cast("int"), F.lit(0))
     chosen = docs.withColumn("__own", path).join(broadcast_if_small(table), F.col("__own") == F.col("__path"))
-    return chosen.withColumn("__copies", copies).where("__copies > 0").select(*docs.columns, F.col("__copies").alias(out))
+    return chosen.withColumn("__copies", copies).where("__copies > 0").select(*docs.drop(out).columns, F.col("__copies").alias(out))
 
 
 def source_levels() -> dict[str, Column]:

@@ -28,8 +28,10 @@ def test_odd_texts(spark):
     model = learn_languages(spark.createDataFrame(taught, "text string, lang string"), least=1)
     assert model.languages == ["de", "en"]
     rows = [(1, "THE cats!"), (2, "Die Hunde"), (3, None), (4, ""), (5, "12 % — 。"), (6, "東京"), (7, "katzen " * 50_000)]
-    frame = spark.createDataFrame(rows, "id long, body string").selectExpr("*", "'x' as text", "'y' as lang")
-    got = {r["id"]: (r["lang_pred"], r["score"]) for r in with_language(frame, model, text="body").collect()}
+    frame = spark.createDataFrame(rows, "id long, body string").selectExpr("*", "'x' as text", "'y' as lang", "'z' as Score")
+    found = with_language(frame, model, text="body")
+    assert found.columns == ["id", "body", "text", "lang", "lang_pred", "score"]
+    got = {r["id"]: (r["lang_pred"], r["score"]) for r in found.collect()}
     assert [got[k][0] for k in (1, 2, 3, 4, 5, 7)] == ["en", "de", "und", "und", "und", "de"]
     assert got[3] == ("und", 0.0) and got[6] == ("de", 0.5)
 

@@ -63,6 +63,12 @@ def test_empty_table(spark):
     assert mix_sources(docs, {"lang": F.col("lang")}, {}).collect() == []
 
 
+def test_a_former_count_of_copies_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "x")], "doc_id long, text string, lang string, copies string")
+    [row] = mix_sources(docs, {"lang": F.col("lang")}, {}, share=2.0).collect()
+    assert row.asDict() == {"doc_id": 1, "text": "a b", "lang": "en", "copies": 2}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_corpus_mix(spark, request, folder):
     rows = mixed_documents(spark, request.getfixturevalue(folder)).collect()
