@@ -86,13 +86,14 @@ def _with_totals(nodes: DataFrame, folder: str, limit: int) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue = SpillingQueue(folder, limit)
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("node", "parent", "depth", "n_children", "n_leaves", "saved_tokens")]
+            columns = [batch.column(c).to_pylist() for c in ("node", "parent", "shard", "depth", "n_children", "n_leaves", "saved_tokens")]
             out = []
-            for node, parent, depth, children, leaves, saved in zip(*columns):
+            for node, parent, shard, depth, children, leaves, saved in zip(*columns):
                 for more_leaves, more_saved in queue.take(-depth, node):
                     children, leaves, saved = children + 1, leaves + more_leaves, saved + more_saved
                 out.append((children, leaves, saved))
-                if parent is not None:
+                # the parent of a shard's top node is elsewhere: its message would never be taken, and block those behind it
+                if parent is not None and node != shard:
                     queue.push((1 - depth, parent, leaves, saved))
             for name, values in zip(("n_children", "n_leaves", "saved_tokens"), zip(*out)):
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, pa.int64()))

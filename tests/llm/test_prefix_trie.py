@@ -41,6 +41,15 @@ def test_equals_plain_trie(spark, shards, queue):
     assert sorted(map(tuple, got), key=lambda r: (r[0], r[1])) == expected(conversations)
 
 
+def test_shards_of_different_depths_share_a_task(spark):
+    """Many more shards than tasks: subtrees right below the root and below a long common beginning."""
+    common = [("user", "hello"), ("assistant", "how can I help?"), ("user", "a poem")]
+    conversations = {c: (common if c % 2 else []) + [("user", str(c))] + [("assistant", "ok")] * (c % 4) for c in range(120)}
+    frame = spark.createDataFrame([*conversations.items()], "conv_id long, turns array<struct<role:string,text:string>>")
+    got = conversation_trie(frame, shards=20).collect()
+    assert sorted(map(tuple, got), key=lambda r: (r[0], r[1])) == expected(conversations)
+
+
 def test_no_conversations(spark):
     frame = spark.createDataFrame([], "conv_id long, turns array<struct<role:string,text:string>>")
     assert conversation_trie(frame).collect() == []
