@@ -32,6 +32,17 @@ def parse_utc(text: Column | str) -> Column:
     )
 
 
+def line_time(line: Column | str) -> Column:
+    """The time in the first field of a wide line, NULL if it is none."""
+    return parse_utc(F.substring_index(line, ",", 1))
+
+
+def full_hour(ts: Column | str) -> Column:
+    """The hour that a ``timestamp_ntz`` lies in, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def to_local_time(ts_utc: Column | str, tz: Column | str) -> Column:
     """Wall-clock time in zone ``tz`` at the UTC instant ``ts_utc``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.text import parse_decimal, split_fields
-from nimbus.functions.time import parse_utc, to_local_time
+from nimbus.functions.time import line_time, to_local_time
 from nimbus.operators.joins import broadcast_if_small, measured_bytes
 
 # Valid Kelvin range for temperatures, inclusive at both ends.
@@ -93,7 +93,8 @@ def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFr
     ``is_header`` (the line equals its file's header, wherever it occurs),
     ``ts_utc`` (strictly parsed field 0) and ``reason``: NULL for a clean
     data line, else the first of ``blank``, ``bad_time``, ``short``, ``long``.
-    With ``zones``, also ``tzs`` (see :func:`zone_arrays`).
+    With ``zones``, also ``tzs`` (see :func:`zone_arrays`).  A column
+    ``ts_utc`` of ``lines`` is taken as it is.
     """
     hdr = headers(lines).select("file", "header", "names", "n_fields")
     if zones is not None:
@@ -106,7 +107,7 @@ def classified_lines(lines: DataFrame, zones: DataFrame | None = None) -> DataFr
     fields = split_fields("line")
     joined = lines.join(hdr, "file", "left").withColumn("fields", fields)
     # not fields[0]: filters on the time are pushed into the scan, where nothing is split yet
-    ts = parse_utc(F.substring_index("line", ",", 1))
+    ts = F.col("ts_utc") if "ts_utc" in lines.columns else line_time("line")
     n_line = F.size("fields")
     reason = (
         F.when(F.col("line") == "", F.lit("blank"))
