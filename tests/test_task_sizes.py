@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from nimbus.functions.time import full_hour
+from nimbus.plans import batch
 from nimbus.sources.tables import dealt_by_hour, read_table
 
 
@@ -29,3 +31,10 @@ def test_tasks_follow_the_size_of_the_table(spark, folder):
     assert lines.count() == 2902
     assert placed.select("task").distinct().count() > 2 * spark.sparkContext.defaultParallelism
     assert placed.count() == placed.select("hour").distinct().count()
+
+
+def test_a_task_writes_few_months(spark, folder, scratch):
+    table = f"{scratch}/table"
+    assert batch.localized_temperatures(spark, folder, table).count() == 2900 * 4
+    files = sum(f.endswith(".parquet") for _, _, names in os.walk(table) for f in names)
+    assert files <= spark.sparkContext.defaultParallelism + 4
