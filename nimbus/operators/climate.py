@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbus.functions.time import full_hour
 from nimbus.operators.joins import broadcast_if_small
 from nimbus.operators.seasonal import EXACT_KELVIN, exact_mean
 from nimbus.operators.wide import KELVIN_MAX, KELVIN_MIN
@@ -20,9 +21,13 @@ def valid_kelvin(readings: DataFrame) -> DataFrame:
 
 
 def last_delivered(readings: DataFrame, time: str, values: list[str]) -> DataFrame:
-    """One reading per station and ``time``: that of the greatest file, line and position."""
+    """One reading per station and ``time``: that of the greatest file, line and position.
+
+    Readings that already lie together by UTC hour are not shuffled.
+    """
     last = F.max(F.struct("file", "line_no", "pos", *values)).alias("last")
-    return readings.groupBy("station", time).agg(last).select("station", time, *[f"last.{v}" for v in values])
+    hour = [] if time == "hour_utc" else [full_hour(time).alias("_hour")]
+    return readings.groupBy("station", time, *hour).agg(last).select("station", time, *[f"last.{v}" for v in values])
 
 
 def heat_waves(localized: DataFrame, excess: float = 5.0, min_days: int = 3) -> DataFrame:
@@ -107,9 +112,7 @@ def _hours_between(first: Column, last: Column) -> Column:
 
 def hourly_from_files(temperatures: DataFrame) -> DataFrame:
     """``station, hour_utc, kelvin``: the last delivered valid reading of each UTC hour."""
-    ts = F.col("ts_utc")
-    full_hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    return last_delivered(valid_kelvin(temperatures).withColumn("hour_utc", full_hour), "hour_utc", ["kelvin"])
+    return last_delivered(valid_kelvin(temperatures).withColumn("hour_utc", full_hour("ts_utc")), "hour_utc", ["kelvin"])
 
 
 def country_months(localized: DataFrame, countries: DataFrame) -> DataFrame:

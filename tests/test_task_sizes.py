@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from nimbus.functions.time import full_hour
+from nimbus.operators import climate as cl
 from nimbus.plans import batch
 from nimbus.sources.tables import dealt_by_hour, read_table
 
@@ -38,3 +41,21 @@ def test_a_task_writes_few_months(spark, folder, scratch):
     assert batch.localized_temperatures(spark, folder, table).count() == 2900 * 4
     files = sum(f.endswith(".parquet") for _, _, names in os.walk(table) for f in names)
     assert files <= spark.sparkContext.defaultParallelism + 4
+
+
+def _shuffles(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return "\n".join(row for row in text.getvalue().splitlines() if "Exchange hashpartitioning" in row)
+
+
+CELLS_STAY = {
+    "last_delivered": lambda spark, d: cl.last_delivered(batch._localized_descriptions(spark, d), "ts_utc", ["value"]),
+}
+
+
+@pytest.mark.parametrize("case", CELLS_STAY)
+def test_cells_of_an_hour_meet_without_a_shuffle(spark, folder, case):
+    shuffles = _shuffles(CELLS_STAY[case](spark, folder))
+    assert "ts_utc" not in shuffles and "hour" not in shuffles
