@@ -53,6 +53,7 @@ def _shuffles(df) -> str:
 CELLS_STAY = {
     "last_delivered": lambda spark, d: cl.last_delivered(batch._localized_descriptions(spark, d), "ts_utc", ["value"]),
     "hours": batch._file_hours,
+    "coverage": batch.station_month_coverage,
 }
 
 
