@@ -33,12 +33,30 @@ from nimbus.operators.joins import broadcast_if_small
 from nimbus.runtime import checkpoint_root
 from nimbus.functions.geo import EARTH_RADIUS_KM, great_circle_km, planar_distance, unit_vector
 
-# Size of the grid's cells, then of the ever larger blocks in which occupied
-# cells are searched.  Planar: degrees; the last (512) exceeds any
-# latitude/longitude span.  Sphere: chord length on the unit sphere; the last
-# (4.0) exceeds the diameter 2.
+# Size of the grid's cells for few right rows, then of the ever larger blocks
+# in which occupied cells are searched.  Planar: degrees; the last (512) exceeds
+# any latitude/longitude span.  Sphere: chord length on the unit sphere; the
+# last (4.0) exceeds the diameter 2.
 PLANAR_CELLS = (32.0, 128.0, 512.0)
 SPHERE_CELLS = (0.01, 0.08, 0.64, 4.0)
+# Area of the domain, and the right rows that an evenly filled cell should hold.
+DOMAIN_AREA = {"planar": 180.0 * 360.0, "sphere": 4 * math.pi}
+ROWS_PER_CELL = 3
+
+
+def cell_sizes(metric: str, right_rows: int) -> tuple[float, ...]:
+    """Size of the grid's cells, then of ever larger blocks in which occupied cells are searched.
+
+    More right rows get smaller cells, so a left row meets about as many right
+    rows as before and the pairs don't grow with the product of both sides.
+    """
+    usual = PLANAR_CELLS if metric == "planar" else SPHERE_CELLS
+    sizes = [math.sqrt(ROWS_PER_CELL * DOMAIN_AREA[metric] / max(1, right_rows))]
+    if sizes[0] >= usual[0]:
+        return usual
+    while sizes[-1] < usual[-1]:
+        sizes.append(min(usual[-1], 8 * sizes[-1]))
+    return tuple(sizes)
 
 
 def _offsets(dims: int) -> Column:
@@ -67,7 +85,6 @@ def nearest_neighbour(
     """
     if metric not in ("planar", "sphere"):
         raise ValueError(f"unknown metric: {metric}")
-    sizes = tuple(cells or (PLANAR_CELLS if metric == "planar" else SPHERE_CELLS))
     dims = 2 if metric == "planar" else 3
     carry = [order_col] + [c for c in right_cols if c != order_col]
 
@@ -77,6 +94,7 @@ def nearest_neighbour(
     rhs = right.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         F.col("lat").alias("_rlat"), F.col("lon").alias("_rlon"), *carry
     )
+    sizes = tuple(cells or cell_sizes(metric, rhs.count()))
     if metric == "sphere":
         lx, ly, lz = unit_vector(F.col("_llat"), F.col("_llon"))
         lhs = lhs.select("*", lx.alias("_l0"), ly.alias("_l1"), lz.alias("_l2"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.time import full_hour
 from nimbus.operators import climate as cl
+from nimbus.operators import nearest
 from nimbus.plans import batch
 from nimbus.sources.tables import dealt_by_hour, read_table
 
@@ -61,3 +62,20 @@ CELLS_STAY = {
 def test_cells_of_an_hour_meet_without_a_shuffle(spark, folder, case):
     shuffles = _shuffles(CELLS_STAY[case](spark, folder))
     assert "ts_utc" not in shuffles and "hour" not in shuffles
+
+
+def test_cells_of_the_grid_fit_the_number_of_places():
+    """Places in reach of a station stay about as many, however large the gazetteer."""
+    for n in (10**6, 10**8):
+        size, *blocks = nearest.cell_sizes("sphere", n)
+        assert n * 9 * size**2 / nearest.DOMAIN_AREA["sphere"] < 30
+        assert blocks[-1] == nearest.SPHERE_CELLS[-1]
+
+
+@pytest.mark.parametrize("metric", ["planar", "sphere"])
+def test_small_cells_find_the_nearest(spark, metric):
+    right = spark.range(20_000).select(F.col("id").alias("n"), (F.rand(1) * 60).alias("lat"), (F.rand(2) * 90).alias("lon")).localCheckpoint()
+    left = spark.createDataFrame([("in", 30.0, 40.0), ("edge", 61.0, 91.0), ("far", -80.0, -170.0)], "k string, lat double, lon double")
+    find = lambda cells: sorted(map(tuple, nearest.nearest_neighbour(left, right, left_key="k", metric=metric, order_col="n", right_cols=[], cells=cells).collect()))
+    usual = nearest.PLANAR_CELLS if metric == "planar" else nearest.SPHERE_CELLS
+    assert find(nearest.cell_sizes(metric, 10**6)) == find(usual)
