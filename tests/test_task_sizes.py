@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import os
+import subprocess
+import sys
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from nimbus.operators import climate as cl
 from nimbus.operators import nearest
 from nimbus.plans import batch
 from nimbus.sources.tables import dealt_by_hour, read_table
+from tests.conftest import ROOT
 
 
 @pytest.fixture()
@@ -44,6 +49,29 @@ def test_a_task_writes_few_months(spark, folder, scratch):
     assert files <= spark.sparkContext.defaultParallelism + 4
 
 
+WRITE_WITH_LITTLE_MEMORY = """
+import sys
+from pyspark.sql import SparkSession
+from nimbus.plans import batch
+folder, table, events = sys.argv[1:]
+conf = {"spark.ui.enabled": "false", "spark.checkpoint.dir": f"{table}-checkpoints", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{events}",
+        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false", "spark.shuffle.spill.numElementsForceSpillThreshold": "1000"}
+spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
+batch.localized_temperatures(spark, folder, table)
+spark.stop()
+"""
+
+
+def test_writing_months_spills_no_cells(folder, scratch):
+    """Sorts here spill after 1000 rows; a task holds about 5800 cells."""
+    events = tempfile.mkdtemp(prefix="nimbus-test-events-")
+    subprocess.run([sys.executable, "-c", WRITE_WITH_LITTLE_MEMORY, folder, f"{scratch}/table", events], check=True, cwd=ROOT, timeout=300)
+    log = [json.loads(row) for name in os.listdir(events) for row in open(f"{events}/{name}", encoding="utf-8")]
+    tasks = [e["Task Metrics"] for e in log if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) >= 2900 * 4
+    assert sum(t["Disk Bytes Spilled"] for t in tasks) == 0
+
+
 def _shuffles(df) -> str:
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
