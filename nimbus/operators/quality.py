@@ -6,6 +6,8 @@ All of these start from one temperature per station and UTC hour
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from nimbus.operators.joins import broadcast_if_small
 # Differences of kelvin below this are rounding.
 TOLERANCE = 1e-6
 
+# Hourly temperatures whose days, and their visits to neighbours, a task can sort in memory.
+HOURS_PER_TASK = 1_000_000
+
 
 def sensor_drift(hours: DataFrame, neighbours: DataFrame) -> DataFrame:
     """How far each station is off its neighbours, month by month.
@@ -24,16 +29,22 @@ def sensor_drift(hours: DataFrame, neighbours: DataFrame) -> DataFrame:
     comparison, the offset is the mean of station minus neighbour, and the
     change is against the same month a year before.
 
-    The hours of a day share one row, so the join with the neighbours moves a
-    row per station, neighbour and day.
+    The hours of a day share one row, and all rows of a date share a task.
+    There a row visits its station's neighbours, so it moves between tasks
+    once, not once for each neighbour.
     """
     slots = [F.max(F.when(F.hour("hour_utc") == h, F.col("kelvin"))) for h in range(24)]
     days = hours.groupBy("station", F.to_date("hour_utc").alias("date")).agg(F.array(*slots).alias("own"))
-    theirs = days.select(F.col("station").alias("neighbour"), "date", F.col("own").alias("other"))
-    asked = days.join(broadcast_if_small(neighbours.select("station", "neighbour")), "station")
+    tasks = max(hours.sparkSession.sparkContext.defaultParallelism, math.ceil(hours.count() / HOURS_PER_TASK))
+    asked = broadcast_if_small(neighbours.groupBy("station").agg(F.collect_list("neighbour").alias("asked")))
+    # visit 0 is that of a station to itself: it brings what the others compare with
+    hosts = F.concat(F.array("station"), F.coalesce("asked", F.array().cast("array<string>")))
+    visits = days.repartitionByRange(tasks, "date").join(asked, "station", "left").select("station", "date", "own", F.posexplode(hosts).alias("visit", "host"))
+    other = F.first(F.when(F.col("visit") == 0, F.col("own")), ignorenulls=True).over(Window.partitionBy("date", "host"))
     gaps = F.filter(F.zip_with("own", "other", lambda a, b: a - b), lambda d: d.isNotNull())
     months = (
-        asked.join(theirs, ["neighbour", "date"])
+        visits.withColumn("other", other)
+        .filter("visit > 0 and other is not null and date is not null")
         .select("station", F.year("date").alias("year"), F.month("date").alias("month"), gaps.alias("gaps"))
         .groupBy("station", "year", "month")
         .agg(

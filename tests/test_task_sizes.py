@@ -9,6 +9,7 @@ import os
 import subprocess
 import sys
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from nimbus.functions.time import full_hour
 from nimbus.operators import climate as cl
 from nimbus.operators import nearest
+from nimbus.operators import quality as ql
 from nimbus.plans import batch
 from nimbus.sources.tables import dealt_by_hour, read_table
 from tests.conftest import ROOT
@@ -92,6 +94,17 @@ def test_cells_of_an_hour_meet_without_a_shuffle(spark, folder, case):
     assert "ts_utc" not in shuffles and "hour" not in shuffles
 
 
+def test_days_meet_their_neighbours_without_a_shuffle_of_pairs(spark):
+    """B is compared with but compares with nobody; C has no temperature."""
+    hours = spark.createDataFrame(
+        [(s, datetime(2016, 1, d, h), k + d) for d in (1, 2) for h in (0, 5) for s, k in (("A", 280.0), ("B", 277.0))] + [("A", datetime(2016, 1, 3), 300.0)],
+        "station string, hour_utc timestamp_ntz, kelvin double",
+    )
+    drift = ql.sensor_drift(hours, spark.createDataFrame([("A", "B"), ("A", "C"), ("C", "A")], "station string, neighbour string"))
+    assert [tuple(r) for r in drift.collect()] == [("A", 2016, 1, 4, 3.0, None)]
+    assert "neighbour" not in _shuffles(drift) and "host" not in _shuffles(drift)
+
+
 def test_cells_of_the_grid_fit_the_number_of_places():
     """Places in reach of a station stay about as many, however large the gazetteer."""
     for n in (10**6, 10**8):
