@@ -105,6 +105,18 @@ def test_days_meet_their_neighbours_without_a_shuffle_of_pairs(spark):
     assert "neighbour" not in _shuffles(drift) and "host" not in _shuffles(drift)
 
 
+def test_breaks_need_no_shuffle_of_pairs(spark, folder):
+    """Small tables would be broadcast, which hides how large ones are joined."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        shuffles = _shuffles(batch.station_breaks(spark, folder))
+    finally:
+        spark.conf.set(key, before)
+    assert "neighbour" not in shuffles and "host" not in shuffles
+
+
 def test_cells_of_the_grid_fit_the_number_of_places():
     """Places in reach of a station stay about as many, however large the gazetteer."""
     for n in (10**6, 10**8):
