@@ -136,7 +136,9 @@ def _common_letters(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     return sums[0] / np.maximum(sums[1], 1)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang_pred", score: str = "score") -> DataFrame:
+def with_language(
+    docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang_pred", score: str = "score", least_common: float = 0.0
+) -> DataFrame:
     """``docs`` with the most likely language of each text and a score from 0 to 1.
 
     Each word adds its log frequency per language.  An unseen word adds the
@@ -145,7 +147,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lan
     text had at most ten words.  Texts that are null or have no letter are
     ``und`` with score 0, and so is everything when no language was learned.
     Ties go to the language first in the alphabet.  Columns that ``docs``
-    already has under the names ``lang`` and ``score`` are replaced.
+    already has under the names ``lang`` and ``score`` are replaced.  Texts of
+    which a smaller share than ``least_common`` of the letters is common in a
+    learned language are left out.
     """
     docs = docs.drop(lang, score)
     schema = T.StructType([*docs.schema.fields, T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType())])
@@ -153,6 +157,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lan
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, text):
+                if least_common > 0:
+                    rows = rows.filter(pa.array(_common_letters(model, rows.column(text)) >= least_common))
                 words = _letters(rows.column(text))
                 lettered = pc.match_substring_regex(rows.column(text), r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
                 names, sure = np.full(len(rows), UNKNOWN, dtype=object), np.zeros(len(rows))
@@ -182,14 +188,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     which fewer than half the letters are common in one.  Other languages in
     a learned script are not told apart from the learned ones.
     """
-    model = learn_languages(docs)
-
-    def familiar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                yield rows.filter(pa.array(_common_letters(model, rows.column("text")) >= 0.5))
-
-    found = with_language(docs.transform(map_batches, familiar, docs.schema), model, lang="__lang", score="__score")
+    # one pass in Python: a second one would double the Python workers of an executor
+    found = with_language(docs, learn_languages(docs), lang="__lang", score="__score", least_common=0.5)
     return found.where(F.col("__lang") != UNKNOWN).select(*[F.col("__lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 

@@ -21,7 +21,8 @@ BLANKS = frozenset([0x20, *range(0x09, 0x0E)])
 # Every ASCII byte that is neither a letter nor a digit.
 NOT_ALPHANUMERIC = frozenset(b for b in range(128) if not chr(b).isalnum())
 
-_PIECE = 1 << 20
+# Bytes hashed at once: each takes several 8-byte numbers meanwhile, in every Python worker.
+_PIECE = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _ALL = (1 << 64) - 1

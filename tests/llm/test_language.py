@@ -51,6 +51,13 @@ def test_texts_in_unknown_scripts_go(spark):
     assert sorted(r["doc_id"] for r in keep_known_languages(docs).collect()) == [0, 1, 2, 3, 10, 11]
 
 
+def test_documents_pass_through_python_once(spark, capsys):
+    # made-up sentences; each further pass takes another Python worker for every running task
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en")], "doc_id long, text string, lang string")
+    keep_known_languages(docs).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_copies_teach_once(spark):
     # made-up sentences
     texts = [(f"the cat number {'abcdefghij'[k]} and the dog", "en") for k in range(10)]
