@@ -117,6 +117,19 @@ def test_breaks_need_no_shuffle_of_pairs(spark, folder):
     assert "neighbour" not in shuffles and "host" not in shuffles
 
 
+def test_hours_stay_where_they_are_when_stations_are_many(spark, folder):
+    """With no automatic broadcast, the list of stations counts as a long one."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        hours = batch._placed_hours(spark, folder, batch._coords(spark, folder))
+        assert "station" not in _shuffles(hours)
+    finally:
+        spark.conf.set(key, before)
+    assert hours.count() == 2900 * 4
+
+
 def test_cells_of_the_grid_fit_the_number_of_places():
     """Places in reach of a station stay about as many, however large the gazetteer."""
     for n in (10**6, 10**8):
